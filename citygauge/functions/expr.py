@@ -49,10 +49,11 @@ def trim_name(col) -> Column:
 def exact_mean(total: Column, count: Column, scale: int) -> Column:
     """``total / count`` for a decimal total, rounded half up to ``scale`` places.
 
-    The quotient is taken at 14 places before the single rounding step, which is
-    exact for groups of fewer than 10^(14 - scale) rows.
+    The total is held as decimal(30,8) (decimal arithmetic at precision 38
+    silently drops scale), so the quotient carries 16 places before the single
+    rounding step: exact for groups of fewer than 10^(16 - scale) rows.
     """
-    quotient = F.try_divide(total, count.cast(T.DecimalType(20, 0)))
+    quotient = F.try_divide(total.cast(T.DecimalType(30, 8)), count.cast(T.DecimalType(20, 0)))
     return F.round(quotient, scale).cast(T.DecimalType(38, scale))
 
 
