@@ -189,13 +189,17 @@ def touch_sensors(sensors: DataFrame, reporting: DataFrame, as_of) -> DataFrame:
 
 
 def score_and_alert(new: DataFrame, stored: DataFrame | None, alert_types: DataFrame, carry: list[str],
-                    threshold=None) -> tuple[DataFrame, DataFrame]:
+                    threshold=None, stage=None) -> tuple[DataFrame, DataFrame]:
     """Score new readings (reading_id, sensor_id, reading_at, reading_value + ``carry``) and raise alerts.
 
+    ``stage``, when given, materialises the scored rows (for example to a
+    staging table) so that everything derived from them reuses one computation.
     Returns (scored readings with is_anomaly and alert_raised, alerts).
     """
     carry = list(dict.fromkeys(["reading_id", *carry]))
     scored = score_new_readings(new, stored, carry)
+    if stage is not None:
+        scored = stage(scored, "scored")
     alerts = raise_alerts(scored, alert_types, threshold)
     has_type = anomaly_alert_type(alert_types).select(F.lit(True).alias("__typed"), F.lit(1).alias("__k"))
     with_flag = (scored.withColumn("__k", F.lit(1)).join(F.broadcast(has_type), "__k", "left")
@@ -228,15 +232,13 @@ def shred_bulk(payloads: DataFrame) -> DataFrame:
                            F.to_json(F.col("__e")).alias("raw_element"), "received_at")
 
 
-def bulk_outcomes(payloads: DataFrame, sensors: DataFrame, stored: DataFrame | None, alert_types: DataFrame,
-                  arrival_stamped: bool = False, threshold=None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Ingest bulk elements: outcome per element, new readings and alerts.
+def bulk_elements(payloads: DataFrame, sensors: DataFrame, arrival_stamped: bool = False) -> DataFrame:
+    """Shredded elements of non-blank payloads with reading_at, the resolved sensor and an outcome.
 
     skipped: null code or value; failed: no active sensor has the code;
     success otherwise. reading_at is the device time, else the receive time;
     with ``arrival_stamped`` it is the receive time plus the position in
     microseconds for every element.
-    Returns (outcomes, new readings, alerts).
     """
     elements = shred_bulk(payloads.where(~blank_body(F.col("body"))))
     if arrival_stamped:
@@ -247,11 +249,23 @@ def bulk_outcomes(payloads: DataFrame, sensors: DataFrame, stored: DataFrame | N
     resolved = resolve_codes(elements, sensors)
     skipped = F.col("sensor_code").isNull() | F.col("value").isNull()
     outcome = F.when(skipped, "skipped").when(F.col("sensor_id").isNull(), "failed").otherwise("success")
-    labelled = resolved.withColumn("outcome", outcome)
+    return resolved.withColumn("outcome", outcome)
+
+
+def bulk_outcomes(payloads: DataFrame, sensors: DataFrame, stored: DataFrame | None, alert_types: DataFrame,
+                  arrival_stamped: bool = False, threshold=None,
+                  stage=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ingest bulk elements: outcome per element, new readings and alerts.
+
+    Successful elements are scored against stored readings plus all other
+    successful elements. Returns (outcomes, new readings, alerts).
+    """
+    labelled = bulk_elements(payloads, sensors, arrival_stamped)
     new = (labelled.where(F.col("outcome") == "success")
            .select("payload_id", "position", bulk_reading_id(F.col("payload_id"), F.col("position")).alias("reading_id"),
                    "sensor_id", "reading_at", F.col("value").alias("reading_value"), "raw_element"))
-    scored, alerts = score_and_alert(new, stored, alert_types, ["payload_id", "position", "raw_element"], threshold)
+    scored, alerts = score_and_alert(new, stored, alert_types, ["payload_id", "position", "raw_element"], threshold,
+                                     stage)
     outcomes = (labelled.select("payload_id", "position", "outcome", "reading_at")
                 .join(scored.select("payload_id", "position", "reading_id", "sensor_id", "is_anomaly", "alert_raised"),
                       ["payload_id", "position"], "left")
@@ -283,7 +297,7 @@ def bulk_summary(payloads: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def message_outcomes(messages: DataFrame, sensors: DataFrame, stored: DataFrame | None, alert_types: DataFrame,
-                     threshold=None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+                     threshold=None, stage=None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Ingest queue messages: outcome per message, new readings, alerts and dead letters.
 
     dead_letter: malformed; rejected: missing value or unknown/inactive
@@ -295,7 +309,7 @@ def message_outcomes(messages: DataFrame, sensors: DataFrame, stored: DataFrame
     accepted = resolved.where(F.col("sensor_id").isNotNull())
     new = accepted.select("message_id", message_reading_id(F.col("message_id")).alias("reading_id"), "sensor_id",
                           "reading_at", "reading_value", "raw_payload")
-    scored, alerts = score_and_alert(new, stored, alert_types, ["message_id", "raw_payload"], threshold)
+    scored, alerts = score_and_alert(new, stored, alert_types, ["message_id", "raw_payload"], threshold, stage)
     outcome = (F.when(F.col("reject_reason") == REASON_MALFORMED, "dead_letter")
                .when(F.col("reject_reason").isNotNull(), "rejected")
                .when(F.col("reading_id").isNull(), "rejected")
