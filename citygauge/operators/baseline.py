@@ -47,25 +47,27 @@ def _zero(col: Column, part: str) -> Column:
     return F.coalesce(col.cast(PART_TYPES[part]), F.lit(0).cast(PART_TYPES[part]))
 
 
-def baseline_stats(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts: str = "reading_at",
-                   value: str = "reading_value", target: Column | None = None) -> DataFrame:
-    """Baseline count, mean and deviation for the target rows of ``rows``.
-
-    ``rows`` is the whole history that baselines may draw on; ``target`` marks
-    the rows to score (all rows when None). Returns the target rows with the
-    ``carry`` columns, ``key``, ``ts``, ``value`` and baseline_n, baseline_mean,
-    baseline_std.
+def baseline_sums(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts: str = "reading_at",
+                  value: str = "reading_value", target: Column | None = None,
+                  history: Column | None = None) -> DataFrame:
+    """Baseline count, sum and sum of squares for the target rows of ``rows``.
+
+    ``target`` marks the rows to score and ``history`` the rows that baselines
+    may draw on (both default to all rows). Returns the target rows with the
+    ``carry`` columns, ``key``, ``ts``, ``value`` and baseline_n, baseline_s,
+    baseline_q.
     """
     target = F.lit(True) if target is None else target
+    history = F.lit(True) if history is None else history
     micros = F.unix_micros(F.col(ts))
     base = rows.select(*carry, key, ts, value, micros.alias("__t"),
                        F.floor(micros / F.lit(MICROS_PER_MINUTE)).cast("bigint").alias("__m"),
-                       target.alias("__target"))
+                       target.alias("__target"), history.alias("__hist"))
     v = F.col(value)
     sq = v * v
 
     # Full minutes: running totals over one row per (sensor, minute).
-    per_minute = (base.groupBy(key, "__m")
+    per_minute = (base.where(F.col("__hist")).groupBy(key, "__m")
                   .agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("s"), F.sum(sq).alias("q")))
     timeline = Window.partitionBy(key).orderBy("__m")
     upto_prev = timeline.rangeBetween(Window.unboundedPreceding, -1)
@@ -76,11 +78,11 @@ def baseline_stats(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts
           .cast(PART_TYPES[c]).alias(f"full_{c}") for c in ("n", "s", "q")])
 
     # Partial minutes: minute m itself plus minute m-1440 shifted forward by 24 h.
-    own = base.select(key, "__m", "__t", v.alias("__v"), F.lit(True).alias("__own"), "__target",
+    own = base.select(key, "__m", "__t", v.alias("__v"), F.lit(True).alias("__own"), "__target", "__hist",
                       *carry, ts, value)
-    shifted = base.select(key, (F.col("__m") + MINUTES_PER_DAY).alias("__m"),
+    shifted = base.where(F.col("__hist")).select(key, (F.col("__m") + MINUTES_PER_DAY).alias("__m"),
                           (F.col("__t") + MICROS_PER_DAY).alias("__t"), v.alias("__v"),
-                          F.lit(False).alias("__own"), F.lit(False).alias("__target"),
+                          F.lit(False).alias("__own"), F.lit(False).alias("__target"), F.lit(True).alias("__hist"),
                           *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in carry + [ts, value]])
     minute = Window.partitionBy(key, "__m").orderBy("__t")
     before = minute.rangeBetween(Window.unboundedPreceding, -1)
@@ -89,7 +91,7 @@ def baseline_stats(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts
     parts = {"n": F.lit(1), "s": pv, "q": pv * pv}
     cols = []
     for name, expr in parts.items():
-        own_expr = F.when(F.col("__own"), expr)
+        own_expr = F.when(F.col("__own") & F.col("__hist"), expr)
         hist_expr = F.when(~F.col("__own"), expr)
         cols += [_zero(F.sum(own_expr).over(before), name).alias(f"own_{name}"),
                  (_zero(F.sum(hist_expr).over(whole), name) - _zero(F.sum(hist_expr).over(before), name))
@@ -101,11 +103,23 @@ def baseline_stats(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts
     n = (F.col("full_n") + F.col("own_n") + F.col("hist_n")).cast("bigint")
     s = (F.col("full_s") + F.col("own_s") + F.col("hist_s")).cast(T.DecimalType(32, 4))
     q = (F.col("full_q") + F.col("own_q") + F.col("hist_q")).cast(T.DecimalType(32, 8))
-    stats = joined.select(*carry, key, ts, value, n.alias("baseline_n"), s.alias("__s"), q.alias("__q"))
-    return stats.select(*carry, key, ts, value, "baseline_n",
-                        F.when(F.col("baseline_n") > 0, exact_mean(F.col("__s"), F.col("baseline_n"), 4))
-                        .cast(MEASURE).alias("baseline_mean"),
-                        _sample_std(F.col("baseline_n"), F.col("__s"), F.col("__q")).alias("baseline_std"))
+    return joined.select(*carry, key, ts, value, n.alias("baseline_n"), s.alias("baseline_s"),
+                         q.alias("baseline_q"))
+
+
+def with_baseline_figures(sums: DataFrame) -> DataFrame:
+    """Turn baseline_n, baseline_s, baseline_q into the rounded baseline_mean and baseline_std."""
+    n, s, q = F.col("baseline_n"), F.col("baseline_s"), F.col("baseline_q")
+    return (sums.withColumn("baseline_mean", F.when(n > 0, exact_mean(s, n, 4)).cast(MEASURE))
+            .withColumn("baseline_std", _sample_std(n, s, q))
+            .drop("baseline_s", "baseline_q"))
+
+
+def baseline_stats(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts: str = "reading_at",
+                   value: str = "reading_value", target: Column | None = None,
+                   history: Column | None = None) -> DataFrame:
+    """Baseline count, rounded mean and rounded sample deviation for the target rows of ``rows``."""
+    return with_baseline_figures(baseline_sums(rows, carry, key, ts, value, target, history))
 
 
 def _sample_std(n: Column, s: Column, q: Column) -> Column:

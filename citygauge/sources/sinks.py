@@ -7,8 +7,6 @@ replaces only the partitions it touches (dynamic partition overwrite).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +42,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     """
     spark = df.sparkSession
     if _exists(spark, path):
-        present = spark.read.parquet(path).select(*keys)
+        present = spark.read.schema(df.schema).parquet(path).select(*keys)
         df = df.join(present, keys, "left_anti")
     writer = df.write.mode("append")
     if partition_by:
@@ -96,11 +94,3 @@ def write_json_documents(df: DataFrame, path: str) -> None:
 def write_json_records(records: DataFrame, path: str, column: str = "record") -> None:
     """Write an already serialised JSON column as JSON lines."""
     records.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
-
-
-def local_path(path: str) -> str:
-    return path.removeprefix("file:") if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return os.path.isabs(local_path(path))
