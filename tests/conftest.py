@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 
+# Collected timestamps come back as naive local times; pin local time to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from citygauge.session import build_session  # noqa: E402
