@@ -62,8 +62,7 @@ MAX_LENGTH = {
 SEVERITY_RANGE = (1, 5)
 
 
-def _rows(df: DataFrame, table: str, constraint: str, column: str) -> DataFrame:
-    pk = df.columns[0]
+def _rows(df: DataFrame, table: str, constraint: str, column: str, pk: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
                      F.lit(column).alias("column_name"), F.col(pk).cast("bigint").alias("row_id"))
 
@@ -78,12 +77,12 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, cols in NOT_NULL.items():
         df = tables[table]
-        for col in cols:
-            parts.append(_rows(df.where(F.col(col).isNull()), table, "not_null", col))
         pk = df.columns[0]
+        for col in cols:
+            parts.append(_rows(df.where(F.col(col).isNull()), table, "not_null", col, pk))
         repeated = (df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("__n"))
                     .where(F.col("__n") > 1).select(pk))
-        parts.append(_rows(df.join(repeated, pk, "left_semi"), table, "primary_key", pk))
+        parts.append(_rows(df.join(repeated, pk, "left_semi"), table, "primary_key", pk, pk))
     for table, cols in UNIQUE.items():
         df = tables[table]
         keyed = df.select("*", *[_key_expr(df, c).alias(f"__u{i}") for i, c in enumerate(cols)])
@@ -91,18 +90,19 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
         repeated = (keyed.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
                     .where(F.col("__n") > 1).select(*keys))
-        parts.append(_rows(keyed.join(repeated, keys, "left_semi").select(*df.columns), table, "unique", cols[0]))
+        parts.append(_rows(keyed.join(repeated, keys, "left_semi"), table, "unique", cols[0], df.columns[0]))
     for table, col, ref_table, ref_col in FOREIGN_KEYS:
         df = tables[table]
         # Distinct referencing values first: the anti join then sees each value
         # once, however many rows (or how skewed) reference it.
         missing = (df.select(col).where(F.col(col).isNotNull()).distinct()
                    .join(tables[ref_table].select(F.col(ref_col).alias(col)), col, "left_anti"))
-        parts.append(_rows(df.join(missing, col, "left_semi"), table, "foreign_key", col))
+        parts.append(_rows(df.join(missing, col, "left_semi"), table, "foreign_key", col, df.columns[0]))
     for (table, col), limit in MAX_LENGTH.items():
         df = tables[table]
-        parts.append(_rows(df.where(F.length(col) > limit), table, "length", col))
+        parts.append(_rows(df.where(F.length(col) > limit), table, "length", col, df.columns[0]))
     alert_types = tables["alert_type"]
     lo, hi = SEVERITY_RANGE
-    parts.append(_rows(alert_types.where(~F.col("severity").between(lo, hi)), "alert_type", "range", "severity"))
+    parts.append(_rows(alert_types.where(~F.col("severity").between(lo, hi)), "alert_type", "range", "severity",
+                       "alert_type_id"))
     return reduce(DataFrame.unionByName, parts).distinct()
