@@ -67,8 +67,12 @@ def baseline_sums(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts:
     sq = v * v
 
     # Full minutes: running totals over one row per (sensor, minute).
-    per_minute = (base.where(F.col("__hist")).groupBy(key, "__m")
-                  .agg(F.count(F.lit(1)).alias("n"), F.sum(v).alias("s"), F.sum(sq).alias("q")))
+    # Every minute with any row gets an entry (targets need one even when no
+    # history row shares their minute); only history rows are counted.
+    hist = F.col("__hist")
+    per_minute = (base.groupBy(key, "__m")
+                  .agg(F.count_if(hist).alias("n"), F.sum(F.when(hist, v)).alias("s"),
+                       F.sum(F.when(hist, sq)).alias("q")))
     timeline = Window.partitionBy(key).orderBy("__m")
     upto_prev = timeline.rangeBetween(Window.unboundedPreceding, -1)
     upto_day_ago = timeline.rangeBetween(Window.unboundedPreceding, -MINUTES_PER_DAY)

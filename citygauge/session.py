@@ -65,3 +65,23 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, as ``--py-files`` would.
+
+    Needed only by the operators that run Python on executors (the pandas
+    stream operators). Skipped when ``citygauge.ship_package`` is ``false``,
+    for clusters where the package is installed on every node.
+    """
+    if spark.conf.get("citygauge.ship_package", "true") != "true":
+        return
+    if spark.conf.get("citygauge.package_shipped", "false") == "true":
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_root(spark)}/python/citygauge-{uuid.uuid4().hex}"
+    archive = shutil.make_archive(target.removeprefix("file:"), "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("citygauge.package_shipped", "true")

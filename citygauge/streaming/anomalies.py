@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from citygauge.session import ship_package
+
 MICROS_PER_DAY = 86_400_000_000
 SCALE = 10_000
 
@@ -97,6 +99,7 @@ def score_sensor(key, batches, state):
 
 def flag_anomalies_stream(readings: DataFrame) -> DataFrame:
     """A streaming DataFrame of (reading_id, sensor_id, reading_at, is_anomaly), one row per reading."""
+    ship_package(readings.sparkSession)
     prepared = readings.select(
         "reading_id", "sensor_id", "reading_at",
         F.unix_micros("reading_at").alias("t_us"),

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citygauge.operators import ingest as ing
 from citygauge.operators.baseline import anomaly_flag, baseline_sums, with_baseline_figures
+from citygauge.session import ship_package
 from citygauge.sources.sinks import append_new, table_exists
 from citygauge.sources.warehouse import Warehouse
 
@@ -87,6 +88,7 @@ def within_batch_sums(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def score_in_order(new: DataFrame, history: DataFrame | None) -> DataFrame:
     """Score new readings against ``history`` plus new readings with a lower message_id."""
+    ship_package(new.sparkSession)
     carry = ["message_id", "reading_id", "raw_payload"]
     rows = new.select(*carry, "sensor_id", "reading_at", "reading_value", F.lit(True).alias("__new"))
     if history is not None:
