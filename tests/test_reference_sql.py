@@ -38,6 +38,9 @@ JOBS = {
     "enrich_anomalies": documents.enrich_anomalies,
     "sensors_near": documents.sensors_near,
     "read_documents": documents.read_documents,
+    "active_sensors": documents.active_sensors,
+    "expire_events": documents.expire_events,
+    "search_sensors": documents.search_sensors,
     "refresh_hourly_snapshot": rollups.refresh_hourly_snapshot,
     "refresh_daily_summary": rollups.refresh_daily_summary,
     "daily_summary_history": rollups.daily_summary_history,
@@ -63,9 +66,9 @@ def _norm(value):
     if isinstance(value, (Decimal, int)) and not isinstance(value, bool):
         return ("n", Decimal(value).normalize())
     if hasattr(value, "asDict"):
-        return ("d", tuple((k, _norm(v)) for k, v in value.asDict().items()))
+        return ("d", tuple(sorted((k, _norm(v)) for k, v in value.asDict().items())))
     if isinstance(value, dict):
-        return ("d", tuple((k, _norm(v)) for k, v in value.items()))
+        return ("d", tuple(sorted((k, _norm(v)) for k, v in value.items())))
     if isinstance(value, (list, tuple)):
         return ("l", tuple(_norm(v) for v in value))
     return ("v", repr(value))
