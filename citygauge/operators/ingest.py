@@ -69,34 +69,41 @@ def decode(messages: DataFrame) -> DataFrame:
     """Decode queue messages, keeping every input column and a ``dropped`` marker.
 
     Keys match ignoring case; the code is ``sensor_code`` or ``sensorcode``.
+    Each inspection of the parsed document is its own projection, so every
+    variant lookup is evaluated once per row.
     """
     parsed = messages.withColumn("__v", F.try_parse_json(F.col("body")))
-    obj = F.try_variant_get(F.col("__v"), "$", "map<string,variant>")
-    with_obj = parsed.withColumn("__obj", obj)
-    code_v = _field(F.col("__obj"), "sensor_code", "sensorcode")
-    value_v = _field(F.col("__obj"), "value")
-    time_v = _field(F.col("__obj"), "timestamp")
-    fields = with_obj.select("*", _as_text(code_v).alias("__code"), value_v.alias("__value"),
-                             time_v.alias("__time"))
+    with_obj = parsed.withColumn("__obj", F.try_variant_get(F.col("__v"), "$", "map<string,variant>"))
+    fields = with_obj.select(
+        "*", F.is_variant_null(F.col("__v")).alias("__json_null"),
+        _as_text(_field(F.col("__obj"), "sensor_code", "sensorcode")).alias("__code"),
+        _field(F.col("__obj"), "value").alias("__value"),
+        _field(F.col("__obj"), "timestamp").alias("__time"))
+    kinds = fields.select(
+        "*", F.schema_of_variant(F.col("__value")).alias("__vkind"),
+        F.schema_of_variant(F.col("__time")).alias("__tkind"),
+        _as_text(F.col("__time")).alias("__ttext"),
+        (F.col("__value").isNull() | F.is_variant_null(F.col("__value"))).alias("__vabsent"),
+        (F.col("__time").isNull() | F.is_variant_null(F.col("__time"))).alias("__tabsent"))
+    typed = kinds.select(
+        "*", parse_iso_timestamp(F.col("__ttext")).alias("__device"),
+        (F.col("__vkind").isin(*NUMBER_TYPES) | F.col("__vkind").startswith("DECIMAL")).alias("__vnum"))
     is_object = F.col("__obj").isNotNull()
-    json_null = F.coalesce(F.is_variant_null(F.col("__v")), F.lit(False))
     code_missing = F.col("__code").isNull() | (F.trim(F.col("__code")) == "")
-    value_absent = F.col("__value").isNull() | F.is_variant_null(F.col("__value"))
-    time_absent = F.col("__time").isNull() | F.is_variant_null(F.col("__time"))
-    time_text = _as_text(F.col("__time"))
-    device_time = parse_iso_timestamp(time_text)
-    bad_value = ~value_absent & ~_is_number(F.col("__value"))
-    bad_time = ~time_absent & (~(F.schema_of_variant(F.col("__time")) == "STRING") | device_time.isNull())
+    bad_value = ~F.col("__vabsent") & ~F.col("__vnum")
+    bad_time = ~F.col("__tabsent") & (~(F.col("__tkind") == "STRING") | F.col("__device").isNull())
     reason = (F.when(~is_object, F.lit(REASON_MALFORMED))
               .when(bad_value | bad_time, F.lit(REASON_MALFORMED))
-              .when(value_absent, F.lit(REASON_MISSING_VALUE)))
-    dropped = json_null | (is_object & code_missing)
-    return fields.select(
+              .when(F.col("__vabsent"), F.lit(REASON_MISSING_VALUE)))
+    dropped = F.coalesce(F.col("__json_null"), F.lit(False)) | (is_object & code_missing)
+    return typed.select(
         *messages.columns,
         dropped.alias("dropped"),
         F.when(is_object, norm_code(F.col("__code"))).alias("sensor_code"),
-        F.when(is_object & ~value_absent & ~bad_value, _number_to_measure(F.col("__value"))).alias("reading_value"),
-        F.when(is_object, F.when(time_absent, F.col("enqueued_at")).otherwise(device_time)).alias("reading_at"),
+        F.when(is_object & ~F.col("__vabsent") & ~bad_value, _number_to_measure(F.col("__value")))
+        .alias("reading_value"),
+        F.when(is_object, F.when(F.col("__tabsent"), F.col("enqueued_at")).otherwise(F.col("__device")))
+        .alias("reading_at"),
         F.col("body").alias("raw_payload"),
         reason.alias("reject_reason"))
 
@@ -261,6 +268,8 @@ def bulk_outcomes(payloads: DataFrame, sensors: DataFrame, stored: DataFrame | N
     successful elements. Returns (outcomes, new readings, alerts).
     """
     labelled = bulk_elements(payloads, sensors, arrival_stamped)
+    if stage is not None:
+        labelled = stage(labelled, "elements")
     new = (labelled.where(F.col("outcome") == "success")
            .select("payload_id", "position", bulk_reading_id(F.col("payload_id"), F.col("position")).alias("reading_id"),
                    "sensor_id", "reading_at", F.col("value").alias("reading_value"), "raw_element"))
@@ -303,8 +312,9 @@ def message_outcomes(messages: DataFrame, sensors: DataFrame, stored: DataFrame
     dead_letter: malformed; rejected: missing value or unknown/inactive
     sensor; accepted otherwise. Returns (outcomes, readings, alerts, dead letters).
     """
-    decoded_all = decode(messages)
-    decoded = decoded_all.where(~F.col("dropped"))
+    decoded = decode(messages).where(~F.col("dropped"))
+    if stage is not None:
+        decoded = stage(decoded, "decoded")
     resolved = resolve_codes(decoded.where(F.col("reject_reason").isNull()), sensors)
     accepted = resolved.where(F.col("sensor_id").isNotNull())
     new = accepted.select("message_id", message_reading_id(F.col("message_id")).alias("reading_id"), "sensor_id",

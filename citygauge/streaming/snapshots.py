@@ -50,13 +50,24 @@ class HourlySnapshotStream:
                 .agg(F.max("watermark_us")).first()[0])
 
     def _emit(self, keys: DataFrame, lo_us: int | None, hi_us: int | None, computed_at) -> None:
-        """Recompute the snapshot rows of ``keys`` from silver and upsert them."""
+        """Recompute the snapshot rows of ``keys`` from silver and upsert them.
+
+        Silver is partitioned by reading_date; the semi join on the touched
+        dates lets dynamic partition pruning skip every other day, and the
+        semi join on touched hours drops rows before aggregation.
+        """
         spark = self.wh.spark
+        keys = self.wh.materialize(keys, "emit-keys")
         readings = spark.read.parquet(self.silver)
         if lo_us is not None:
             readings = readings.where(F.col("reading_at") >= F.timestamp_micros(F.lit(lo_us)))
         if hi_us is not None:
             readings = readings.where(F.col("reading_at") < F.timestamp_micros(F.lit(hi_us)))
+        dates = keys.select(F.to_date("snapshot_hour").alias("reading_date")).distinct()
+        hours = keys.select("snapshot_hour").distinct()
+        readings = (readings.join(dates, "reading_date", "left_semi")
+                    .withColumn("snapshot_hour", F.date_trunc("hour", "reading_at"))
+                    .join(hours, "snapshot_hour", "left_semi"))
         rows = hourly_rollup(readings, self.sensors).join(keys, KEYS, "left_semi")
         self.wh.upsert_snapshots(self.wh.materialize(rows, "emitted"), computed_at)
 
@@ -75,18 +86,21 @@ class HourlySnapshotStream:
         new = max(old, stats["hi"] - self.delay) if old is not None else stats["hi"] - self.delay
         hour = F.date_trunc("hour", "reading_at")
         hour_end_us = F.unix_micros(hour) + F.lit(MICROS_PER_HOUR)
-        computed_at = F.timestamp_micros(F.lit(new))
-        if old is not None:
-            late = keyed.where(hour_end_us <= F.lit(old)).select("city_id", "sensor_type_id",
-                                                                  hour.alias("snapshot_hour")).distinct()
-            self._emit(late, stats["lo"] - MICROS_PER_HOUR, old, computed_at)
+        key_cols = ["city_id", "sensor_type_id", hour.alias("snapshot_hour")]
+        # Hours the watermark passes in this batch, from everything landed so far ...
         silver = wh.spark.read.parquet(self.silver)
         if old is not None:
             silver = silver.where(F.col("reading_at") >= F.timestamp_micros(F.lit(old - MICROS_PER_HOUR)))
         closing = (silver.where(F.col("reading_at") < F.timestamp_micros(F.lit(new)))
                    .where((hour_end_us <= F.lit(new)) & ((hour_end_us > F.lit(old)) if old is not None else F.lit(True)))
-                   .select("city_id", "sensor_type_id", hour.alias("snapshot_hour")).distinct())
-        self._emit(closing, None if old is None else old - MICROS_PER_HOUR, new, computed_at)
+                   .select(*key_cols))
+        lo = None if old is None else old - MICROS_PER_HOUR
+        # ... plus hours already emitted that late readings of this batch touch, repaired in the same pass.
+        if old is not None:
+            late = keyed.where(hour_end_us <= F.lit(old)).select(*key_cols)
+            closing = closing.unionByName(late)
+            lo = min(lo, stats["lo"] - MICROS_PER_HOUR)
+        self._emit(closing.distinct(), lo, new, F.timestamp_micros(F.lit(new)))
         mark = wh.spark.createDataFrame([(batch_id, new)], "batch_id long, watermark_us long")
         append_new(mark, self.marks, ["batch_id"])
 
