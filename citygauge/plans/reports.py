@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from citygauge.functions.expr import (exact_mean, minutes_crossed, norm_code, pct, since, trim_name)
 from citygauge.operators.dimension import sensor_city_type
+from citygauge.operators.windows import sequence_blocks
 
 # English day names in dayofweek order (1 = Sunday).
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -85,29 +86,32 @@ def traffic_heatmap(readings: DataFrame, sensors: DataFrame, types: DataFrame, c
 
 
 def reading_context(readings: DataFrame, sensors: DataFrame, types: DataFrame, cities: DataFrame,
-                    as_of, hours: int = 24) -> DataFrame:
+                    as_of, hours: int = 24, block_rows: int = 100_000) -> DataFrame:
     """Each recent reading with its neighbours, rolling statistics, trend and z-score.
 
-    The time filter runs first, so the frames see only recent rows.
+    The time filter runs first, so the frames see only recent rows. Rows are
+    numbered per sensor and evaluated in blocks of ``block_rows`` with halo
+    rows (47 before, 1 after), so the busiest sensor is spread over many
+    tasks; the cumulative mean comes from running totals.
     """
     dim = sensor_city_type(sensors, types, cities)
     recent = (readings.where(F.col("reading_at") >= since(as_of, hours=hours))
               .select("reading_id", "sensor_id", "reading_at", "reading_value", "is_anomaly")
               .join(dim.select("sensor_id", "sensor_code", "city_name", F.col("type_code").alias("sensor_type")),
                     "sensor_id"))
-    ordered = Window.partitionBy("sensor_id").orderBy("reading_at", "reading_id")
+    blocked = sequence_blocks(recent, "sensor_id", "reading_at", "reading_id", "reading_value", block_rows)
+    ordered = Window.partitionBy("sensor_id", "__block").orderBy("__pos")
     value = F.col("reading_value")
     last3 = ordered.rowsBetween(-2, 0)
-    cumulative = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    with_frames = recent.select(
+    with_frames = blocked.select(
         "*",
         F.lag(value, 1).over(ordered).alias("prev_reading"),
         F.lag(value, 2).over(ordered).alias("prev2_reading"),
         F.lead(value, 1).over(ordered).alias("next_reading"),
         exact_mean(F.sum(value).over(last3), F.count(value).over(last3), 6).alias("rolling3_avg"),
-        exact_mean(F.sum(value).over(cumulative), F.count(value).over(cumulative), 6).alias("cumulative_avg"),
+        exact_mean(F.col("__cum_s"), F.col("__cum_n"), 6).alias("cumulative_avg"),
         F.stddev_samp(value).over(ordered.rowsBetween(-47, 0)).alias("rolling48_std"),
-    )
+    ).where(~F.col("__halo"))
     prev = F.col("prev_reading")
     std = F.col("rolling48_std")
     z = F.round((value - F.col("rolling3_avg")).cast("double") / std, 3)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from citygauge.functions.expr import as_timestamp, exact_mean, norm_code, since
 from citygauge.operators.dimension import sensor_city_type, sensor_dim
+from citygauge.operators.rollups import hourly_rollup
 from citygauge.plans.views import STATUS_COLUMNS
 from citygauge.sources.sinks import JSON_OPTIONS
 
@@ -93,7 +94,6 @@ def status_records(status: DataFrame) -> DataFrame:
 
 def hourly_rollup_for(readings: DataFrame, sensors: DataFrame, cutoff=None, city_id=None) -> DataFrame:
     """Hourly snapshot figures per (city, type, hour), optionally for one city and recent hours only."""
-    from citygauge.operators.rollups import hourly_rollup
     if city_id is not None:
         sensors = sensors.where(F.col("city_id") == F.lit(city_id))
     return hourly_rollup(readings, sensors, start=cutoff)
@@ -131,10 +131,44 @@ def _performance(readings: DataFrame, sensors: DataFrame, types: DataFrame, citi
         "peak_value", "total_packets", "anomalies", "unit")
 
 
+def recent_cutoff(perf_of, readings: DataFrame, needed: int, first_window_hours: int = 24):
+    """The latest hour H such that at least ``needed`` groups of ``perf_of(readings since H)`` exist.
+
+    Starts with the last ``first_window_hours`` before the newest reading and
+    doubles the window until enough groups are found (or the window covers
+    every reading). Each probe counts groups over a time-filtered scan, so
+    the full history is aggregated only when the recent tail is too thin.
+    Returns None when the whole table is needed.
+    """
+    bounds = readings.agg(F.max(F.unix_micros("reading_at")).alias("hi"),
+                          F.min(F.unix_micros("reading_at")).alias("lo")).first()
+    if bounds["hi"] is None:
+        return None
+    hour_us = 3_600_000_000
+    newest_hour = bounds["hi"] // hour_us * hour_us
+    window = first_window_hours
+    while True:
+        cutoff = newest_hour - (window - 1) * hour_us
+        if cutoff <= bounds["lo"]:
+            return None
+        cut = F.timestamp_micros(F.lit(cutoff))
+        if perf_of(readings.where(F.col("reading_at") >= cut)).count() >= needed:
+            return cut
+        window *= 2
+
+
 def sensor_performance(readings: DataFrame, sensors: DataFrame, types: DataFrame, cities: DataFrame,
                        countries: DataFrame, limit: int = 100) -> DataFrame:
-    """The ``limit`` most recent sensor-hours with mean, peak, packet and anomaly counts."""
-    perf = _performance(readings, sensors, types, cities, countries, F.date_trunc("hour", "reading_at"))
+    """The ``limit`` most recent sensor-hours with mean, peak, packet and anomaly counts.
+
+    Only the recent tail of the readings is aggregated: groups of hours at or
+    after the cutoff sort before all older ones, so the top ``limit`` is exact.
+    """
+    def perf_of(rows):
+        return _performance(rows, sensors, types, cities, countries, F.date_trunc("hour", "reading_at"))
+    cutoff = recent_cutoff(perf_of, readings, limit)
+    recent = readings if cutoff is None else readings.where(F.col("reading_at") >= cutoff)
+    perf = perf_of(recent)
     return (perf.orderBy(F.col("reading_hour").desc(), "sensor_code", "sensor_id").limit(limit)
             .select("sensor_id", "sensor_code", "metric_type", "city_name", "country_name", "reading_hour",
                     "avg_value", "peak_value", "total_packets", "anomalies", "unit"))

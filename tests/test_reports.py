@@ -107,3 +107,12 @@ def test_city_documents_nest(spark):
     assert [s.sensor_id for s in docs[1].sensors] == [1, 2]
     assert docs[1].sensors[0].latest_reading.reading_value == dec(6)
     assert docs[1].sensors[1].latest_reading is None and docs[2].sensors is None
+
+
+def test_reading_context_blocks_do_not_change_results(spark, small):
+    from citygauge.sources.tables import Tables
+    t = Tables(spark, small)
+    args = (t.sensor_reading, t.sensor, t.sensor_type, t.city, AS_OF, 24 * 30)
+    whole = {r.reading_id: tuple(r) for r in reports.reading_context(*args).collect()}
+    pieces = {r.reading_id: tuple(r) for r in reports.reading_context(*args, block_rows=48).collect()}
+    assert whole == pieces and len(whole) > 1000
