@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from decimal import Decimal
 
@@ -49,6 +50,12 @@ JOBS = {
     "sensor_time_grid": rollups.sensor_time_grid,
     "missing_readings": rollups.missing_readings,
     "flag_anomalies": ingest.flag_anomalies,
+    "decode_messages": ingest.decode_messages,
+    "dead_letter_messages": ingest.dead_letter_messages,
+    "resolve_sensors": ingest.resolve_sensors,
+    "conform_readings": ingest.conform_readings,
+    "shred_bulk": ingest.shred_bulk,
+    "bulk_ingest_summary": ingest.bulk_ingest_summary,
     "resolve_alert_requests": ingest.resolve_alert_requests,
     "resolve_alerts": ingest.resolve_alerts,
     "check_constraints": quality.check_constraints,
@@ -58,6 +65,11 @@ SQL = reference_sql()
 
 
 def _norm(value):
+    if isinstance(value, str) and value[:1] in "{[":
+        try:
+            return ("j", json.dumps(json.loads(value), sort_keys=True))
+        except ValueError:
+            return ("v", repr(value))
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
