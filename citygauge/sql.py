@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 _BASE = os.path.dirname(os.path.abspath(__file__))
-_FOLDERS = ("plans", "operators")
+_FOLDERS = ("plans", "operators", "streaming")
 
 
 def reference_sql() -> dict[str, str]:
