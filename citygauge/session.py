@@ -78,9 +78,14 @@ def ship_package(spark: SparkSession) -> None:
         return
     if spark.conf.get("citygauge.package_shipped", "false") == "true":
         return
+    root = shared_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # The archive is built with local file tools; on a cluster install the
+        # package on the nodes or pass it with --py-files instead.
+        return
     import shutil
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_root(spark)}/python/citygauge-{uuid.uuid4().hex}"
+    target = f"{root}/python/citygauge-{uuid.uuid4().hex}"
     archive = shutil.make_archive(target.removeprefix("file:"), "zip", os.path.dirname(package_dir),
                                   os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
