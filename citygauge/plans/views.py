@@ -61,12 +61,17 @@ def hourly_trend(readings: DataFrame, sensors: DataFrame, types: DataFrame, citi
               .withColumn("hourly_avg", exact_mean(F.col("total"), F.col("reading_count"), 6)))
     series = Window.partitionBy("city_id", "sensor_type_id").orderBy("hour_bucket")
     avg = F.col("hourly_avg")
+    # Rolling means from a running total minus the running total ``rows`` back:
+    # one pass per series instead of re-summing every frame.
+    running = F.sum(avg).over(series.rowsBetween(Window.unboundedPreceding, 0)).cast(T.DecimalType(30, 6))
+    position = F.row_number().over(series)
 
     def rolling(rows: int):
-        frame = series.rowsBetween(-(rows - 1), 0)
-        return exact_mean(F.sum(avg).over(frame), F.count(avg).over(frame), 6)
+        total = F.col("__run") - F.coalesce(F.lag("__run", rows).over(series), F.lit(0).cast(T.DecimalType(30, 6)))
+        return exact_mean(total, F.least(F.col("__pos"), F.lit(rows)), 6)
 
     day = Window.partitionBy("city_id", "sensor_type_id", F.to_date("hour_bucket")).orderBy("hourly_avg")
+    hourly = hourly.withColumn("__run", running).withColumn("__pos", position)
     return hourly.select(
         "city_id", "city_name", "sensor_type_id", "type_code", "unit", "hour_bucket", "hourly_avg",
         "hourly_min", "hourly_max", F.col("reading_count").cast("bigint").alias("reading_count"),
