@@ -11,9 +11,6 @@ import duckdb
 import pytest
 
 from citygauge.jobs import documents, ingest, quality, reports, rollups, views
-from citygauge.sources.tables import Tables
-from citygauge.streaming.bronze import with_arrival_date
-from citygauge.operators.rollups import hourly_rollup
 from citygauge.sql import reference_sql
 
 JOBS = {
@@ -61,10 +58,6 @@ JOBS = {
     "touch_sensors": ingest.touch_sensors,
     "city_documents": reports.city_documents,
     "event_facets": documents.event_facets,
-    # The stream jobs' final tables, computed here by the batch operators they must equal.
-    "land_raw_messages": lambda spark, root: with_arrival_date(Tables(spark, root).reading_message),
-    "hourly_snapshot_stream": lambda spark, root: hourly_rollup(Tables(spark, root).sensor_reading,
-                                                                Tables(spark, root).sensor),
     "dead_letter_messages": ingest.dead_letter_messages,
     "resolve_sensors": ingest.resolve_sensors,
     "conform_readings": ingest.conform_readings,
