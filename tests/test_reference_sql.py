@@ -23,6 +23,7 @@ JOBS = {
     "sensor_hierarchy": reports.sensor_hierarchy,
     "sensor_status": views.sensor_status,
     "filter_sensor_status": views.filter_sensor_status,
+    "export_status_json": views.export_status_json,
     "city_health_scorecard": views.city_health_scorecard,
     "alert_response": views.alert_response,
     "hourly_trend": views.hourly_trend,
@@ -53,6 +54,7 @@ JOBS = {
     "decode_messages": ingest.decode_messages,
     "ingest_messages": ingest.ingest_messages,
     "bulk_ingest": ingest.bulk_ingest,
+    "bulk_ingest_rollup": ingest.bulk_ingest_rollup,
     "bulk_ingest_arrival_stamped": ingest.bulk_ingest_arrival_stamped,
     "raise_alerts": ingest.raise_alerts,
     "touch_sensors": ingest.touch_sensors,
@@ -124,3 +126,7 @@ def test_matches_reference_sql(spark, small, duck, name):
     want = [tuple(_norm(v) for v in r) for r in expected]
     assert len(rows) == len(want)
     assert sorted(rows, key=repr) == sorted(want, key=repr)
+
+
+def test_every_statement_has_a_query():
+    assert set(SQL) <= set(JOBS)
