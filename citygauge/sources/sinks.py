@@ -37,13 +37,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``keys`` are not yet in the table at ``path``.
 
-    A replayed batch therefore adds nothing twice. The existing keys are read
-    with column pruning; the anti join shuffles only key columns.
+    A replayed batch therefore adds nothing twice. Keys must determine the
+    partition values, so only the partitions the batch writes are read (the
+    semi join on partition columns is pruned by dynamic partition pruning), and
+    only key columns are shuffled.
     """
     spark = df.sparkSession
     if _exists(spark, path):
-        present = spark.read.schema(df.schema).parquet(path).select(*keys)
-        df = df.join(present, keys, "left_anti")
+        present = spark.read.schema(df.schema).parquet(path)
+        if partition_by:
+            present = present.join(df.select(*partition_by).distinct(), partition_by, "left_semi")
+        df = df.join(present.select(*keys), keys, "left_anti")
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
