@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citygauge.operators.quality import NOT_NULL, check_constraints as check
+from citygauge.operators.quality import duplicate_readings as duplicates
 from citygauge.sources.tables import Tables
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return check({name: getattr(t, name) for name in NOT_NULL})
+
+
+def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated ingests of one message in the reading table."""
+    return duplicates(Tables(spark, root).sensor_reading)

@@ -78,3 +78,10 @@ def merge_snapshots(target: DataFrame, source: DataFrame, as_of) -> DataFrame:
                           F.lit(None).cast("bigint").alias("snapshot_id"))
     new_id = rollups.snapshot_id(F.col("city_id"), F.col("sensor_type_id"), F.col("snapshot_hour"))
     return merge_keyed(target, fresh.select(*target.columns), SNAPSHOT_KEYS, "snapshot_id", new_id)
+
+
+def sensor_uptime(spark: SparkSession, root: str, start=REPORT_AS_OF - dt.timedelta(days=7), end=REPORT_AS_OF,
+                  step: str = "15 minutes") -> DataFrame:
+    """Daily share of expected reading slots in which each active sensor reported."""
+    t = Tables(spark, root)
+    return rollups.sensor_uptime(t.sensor, t.sensor_reading, start, end, step)

@@ -106,3 +106,27 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     parts.append(_rows(alert_types.where(~F.col("severity").between(lo, hi)), "alert_type", "range", "severity",
                        "alert_type_id"))
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def duplicate_readings(readings: DataFrame) -> DataFrame:
+    """Readings that repeat an earlier ingest of the same message: same sensor, time, value and payload.
+
+    One row per repeat (every copy but the lowest reading_id), with the id of
+    the first copy and the number of copies. Candidates are found on the cheap
+    key (sensor, time, value) first; only those rows are grouped by payload too,
+    so payload text is shuffled for the few suspected repeats only.
+    """
+    key = ["sensor_id", "reading_at", "reading_value"]
+    candidates = (readings.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+                  .select(*key))
+    # Null payloads group together: the key is (payload is null, payload or '').
+    suspects = (readings.select("reading_id", *key, "raw_payload").join(candidates, key, "left_semi")
+                .withColumn("__no_payload", F.col("raw_payload").isNull())
+                .withColumn("__payload", F.coalesce(F.col("raw_payload"), F.lit(""))))
+    payload_key = [*key, "__no_payload", "__payload"]
+    groups = (suspects.groupBy(*payload_key)
+              .agg(F.min("reading_id").alias("first_reading_id"), F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") > 1))
+    return (suspects.join(groups, payload_key)
+            .where(F.col("reading_id") != F.col("first_reading_id"))
+            .select("reading_id", "sensor_id", "reading_at", "first_reading_id", "copies"))

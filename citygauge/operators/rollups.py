@@ -177,3 +177,21 @@ def missing_readings(sensors: DataFrame, readings: DataFrame, start, end, step:
                .select("sensor_id", slot.alias("tick_at")).distinct())
     return (grid.join(present, ["sensor_id", "tick_at"], "left_anti")
             .select("sensor_id", F.col("tick_at").alias("slot_start")))
+
+
+def sensor_uptime(sensors: DataFrame, readings: DataFrame, start, end, step: str = "15 minutes") -> DataFrame:
+    """Per active sensor and UTC date of the slot: expected slots, slots with a reading, uptime percent.
+
+    Built from the same grid and presence as missing_readings; uptime_pct is
+    100 * observed / expected rounded half up to 2 places.
+    """
+    grid = sensor_time_grid(sensors, start, end, step)
+    missing = missing_readings(sensors, readings, start, end, step).withColumn("__missing", F.lit(1))
+    marked = grid.join(missing.withColumnRenamed("slot_start", "tick_at"), ["sensor_id", "tick_at"], "left")
+    daily = (marked.groupBy("sensor_id", F.to_date("tick_at").alias("slot_date"))
+             .agg(F.count(F.lit(1)).alias("expected_slots"), F.count("__missing").alias("missing_slots"))
+             .withColumn("observed_slots", (F.col("expected_slots") - F.col("missing_slots")).cast("bigint")))
+    return daily.select("sensor_id", "slot_date", "expected_slots", "observed_slots",
+                        F.round(F.try_divide(F.col("observed_slots").cast(T.DecimalType(20, 0)) * 100,
+                                             F.col("expected_slots").cast(T.DecimalType(20, 0))), 2)
+                        .cast(T.DecimalType(5, 2)).alias("uptime_pct"))

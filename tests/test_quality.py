@@ -25,3 +25,13 @@ def test_violations(spark):
         ("alert", "not_null", "alert_raised_at", 1), ("alert", "length", "notes", 1),
         ("alert_type", "range", "severity", 8),
     }
+
+
+def test_duplicate_readings(spark):
+    from citygauge.operators.quality import duplicate_readings
+    rows = frame(spark, "sensor_reading", [
+        reading(1, 1, 5, "2024-04-01 00:00:00", payload="p"), reading(7, 1, 5, "2024-04-01 00:00:00", payload="p"),
+        reading(3, 1, 5, "2024-04-01 00:00:00", payload="q"), reading(4, 2, 5, "2024-04-01 00:00:00"),
+        reading(9, 2, 5, "2024-04-01 00:00:00"), reading(5, 2, 6, "2024-04-01 00:00:00")])
+    got = sorted((r.reading_id, r.first_reading_id, r.copies) for r in duplicate_readings(rows).collect())
+    assert got == [(7, 1, 2), (9, 4, 2)]

@@ -68,6 +68,8 @@ JOBS = {
     "resolve_alert_requests": ingest.resolve_alert_requests,
     "resolve_alerts": ingest.resolve_alerts,
     "check_constraints": quality.check_constraints,
+    "duplicate_readings": quality.duplicate_readings,
+    "sensor_uptime": rollups.sensor_uptime,
 }
 
 SQL = reference_sql()

@@ -63,3 +63,9 @@ def test_time_grid_and_missing(spark):
     missing = rollups.missing_readings(sensors, rows, ts("2024-04-30 10:00:00"), ts("2024-04-30 11:00:00"))
     slots = sorted((r.slot_start.hour, r.slot_start.minute) for r in missing.collect())
     assert slots == [(10, 15), (10, 30), (10, 45)]
+
+
+def test_uptime(spark):
+    sensors, rows = sample(spark)
+    out = rollups.sensor_uptime(sensors, rows, ts("2024-04-30 10:00:00"), ts("2024-04-30 10:45:00")).collect()
+    assert [(r.sensor_id, r.expected_slots, r.observed_slots, r.uptime_pct) for r in out] == [(1, 4, 1, dec("25.00"))]
