@@ -85,3 +85,28 @@ def test_new_readings_see_stored_and_each_other(spark):
     scored = {r.reading_id: r for r in score_new_readings(new, stored, ["reading_id"]).collect()}
     assert scored[4].baseline_mean == dec("10.0000") and scored[4].is_anomaly
     assert scored[3].baseline_mean == dec("9.5000")
+
+
+def test_dense_sensor_on_minute_and_day_edges(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(7)
+    base = dt.datetime(2024, 3, 1, 0, 0, 0)
+    rows, rid = [], 0
+    # One busy sensor: bursts inside single minutes, readings exactly on minute and 24 h boundaries,
+    # repeated instants; plus a sparse second sensor.
+    for minute in list(range(0, 30)) + list(range(1430, 1475)) + [2879, 2880, 2881]:
+        for k in range(rnd.randint(1, 6)):
+            micros = rnd.choice([0, 0, 999_999, rnd.randint(0, 59_999_999)])
+            at = base + dt.timedelta(minutes=minute, microseconds=micros)
+            rid += 1
+            value = 999 if rid % 37 == 0 else round(rnd.uniform(0, 50), 4)
+            rows.append(reading(rid, 1, value, at.isoformat(sep=" ")))
+    for h in range(0, 60, 7):
+        rid += 1
+        rows.append(reading(rid, 2, rnd.choice([5, 5, 80]), (base + dt.timedelta(hours=h)).isoformat(sep=" ")))
+    df = frame(spark, "sensor_reading", rows)
+    got = {r.reading_id: r.is_anomaly for r in flag_anomalies(df).collect()}
+    plain = [(r["reading_id"], r["sensor_id"], r["reading_value"], r["reading_at"].timestamp() * 1e6) for r in rows]
+    assert got == naive(plain)
+    assert any(got.values())

@@ -116,3 +116,21 @@ def test_reading_context_blocks_do_not_change_results(spark, small):
     whole = {r.reading_id: tuple(r) for r in reports.reading_context(*args).collect()}
     pieces = {r.reading_id: tuple(r) for r in reports.reading_context(*args, block_rows=48).collect()}
     assert whole == pieces and len(whole) > 1000
+
+
+def test_recent_tail_top_k_equals_full_sort(spark):
+    import datetime as dt
+    countries, cities, types, _ = lookups(spark)
+    sensors = frame(spark, "sensor", [sensor(i, f"s-{i}", 1 + i % 3, 1 + i % 2) for i in range(1, 7)])
+    start = dt.datetime(2024, 3, 1)
+    # Sparse readings over several weeks, so the first one-day window holds too few groups.
+    rows = [reading(i, 1 + i % 7, i % 11, (start + dt.timedelta(hours=17 * i)).isoformat(sep=" "))
+            for i in range(1, 60)]
+    readings = frame(spark, "sensor_reading", rows)
+    got = [tuple(r) for r in serving.sensor_performance(readings, sensors, types, cities, countries, 12).collect()]
+    everything = serving._performance(readings, sensors, types, cities, countries,
+                                      __import__("pyspark.sql.functions", fromlist=["F"]).date_trunc(
+                                          "hour", "reading_at"))
+    full = [tuple(r) for r in everything.orderBy(everything.reading_hour.desc(), "sensor_code", "sensor_id")
+            .limit(12).collect()]
+    assert got == full and len(got) == 12
