@@ -138,8 +138,15 @@ class QueueIngest:
         return out
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is re-read from its source files if a cached block is lost.
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
-        batch = wh.materialize(batch, f"batch-{batch_id}")
         append_new(batch.withColumn("arrival_date", F.to_date("enqueued_at")), wh.path("bronze_message"),
                    ["message_id"], ["arrival_date"])
         first = batch.agg(F.min("message_id")).first()[0]

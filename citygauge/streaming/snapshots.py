@@ -57,7 +57,14 @@ class HourlySnapshotStream:
         semi join on touched hours drops rows before aggregation.
         """
         spark = self.wh.spark
-        keys = self.wh.materialize(keys, "emit-keys")
+        keys = keys.persist()
+        try:
+            self._emit_keys(keys, lo_us, hi_us, computed_at)
+        finally:
+            keys.unpersist()
+
+    def _emit_keys(self, keys: DataFrame, lo_us: int | None, hi_us: int | None, computed_at) -> None:
+        spark = self.wh.spark
         readings = spark.read.parquet(self.silver)
         if lo_us is not None:
             readings = readings.where(F.col("reading_at") >= F.timestamp_micros(F.lit(lo_us)))
@@ -72,9 +79,15 @@ class HourlySnapshotStream:
         self.wh.upsert_snapshots(self.wh.materialize(rows, "emitted"), computed_at)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is re-read from its source files if a cached block is lost.
+        batch = batch.select("reading_id", "sensor_id", "reading_value", "reading_at", "is_anomaly").persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         wh = self.wh
-        batch = wh.materialize(batch.select("reading_id", "sensor_id", "reading_value", "reading_at", "is_anomaly"),
-                               f"snap-batch-{batch_id}")
         stats = batch.agg(F.max(F.unix_micros("reading_at")).alias("hi"),
                           F.min(F.unix_micros("reading_at")).alias("lo")).first()
         if stats["hi"] is None:
