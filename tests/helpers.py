@@ -36,7 +36,10 @@ def sensor(sid, code, type_id=1, city_id=1, active=True):
 
 
 def lookups(spark):
-    """Country, city, sensor_type and alert_type rows shaped like the operational lookups."""
+    """Country, city, sensor_type and alert_type rows shaped like the operational lookups.
+
+    The names and ids are made up for the tests.
+    """
     countries = frame(spark, "country", [
         {"country_id": 1, "country_code": "AA", "country_name": "Alpha"},
         {"country_id": 2, "country_code": "BB", "country_name": "Beta"}])

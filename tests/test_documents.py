@@ -1,4 +1,7 @@
-"""Document queries on a small registry and event sample, with the expected results worked out by hand."""
+"""Document queries on a small registry and event sample, with the expected results worked out by hand.
+
+The registry documents and events below are made up for the tests.
+"""
 
 from __future__ import annotations
 

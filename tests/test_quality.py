@@ -1,4 +1,4 @@
-"""Constraint checks over deliberately broken rows."""
+"""Constraint checks over deliberately broken rows, made up for the tests."""
 
 from __future__ import annotations
 
