@@ -48,6 +48,10 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
         if partition_by:
             present = present.join(df.select(*partition_by).distinct(), partition_by, "left_semi")
         df = df.join(present.select(*keys), keys, "left_anti")
+    if partition_by:
+        # Group rows by partition value before writing (few files per partition);
+        # adaptive execution splits partitions that are too large.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -83,7 +87,7 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, path: str, keys: l
     touched = source.select(partition_col).distinct()
     target_touched = target.join(touched, partition_col, "left_semi")
     merged = merge_keyed(target_touched, source.select(*schema.fieldNames()), keys, id_col, new_id)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
