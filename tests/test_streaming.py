@@ -97,3 +97,47 @@ def test_snapshot_stream_equals_rollup(spark, odd, scratch):
     streamed = {tuple(r) for r in wh.snapshots().select(*cols).collect()}
     batch = {tuple(r) for r in hourly_rollup(t.sensor_reading, t.sensor).select(*cols).collect()}
     assert streamed == batch
+
+
+def stream_rule(rows):
+    """Row-by-row statement of streaming scoring: readings in reading_id order; a reading more than 24 h
+    older than the newest time seen for its sensor is not scored; otherwise its baseline is the
+    earlier-arrived readings of the sensor in [t - 24 h, t)."""
+    import math
+    from decimal import ROUND_HALF_UP, Decimal
+    q = Decimal("0.0001")
+    day = 86_400_000_000
+    seen, newest, out = {}, {}, {}
+    for rid, sid, value, t in sorted(rows):
+        last = newest.get(sid)
+        if last is not None and t < last - day:
+            out[rid] = False
+        else:
+            window = [v for (t2, v) in seen.get(sid, []) if t - day <= t2 < t]
+            n = len(window)
+            flag = False
+            if n >= 2:
+                s = sum(window)
+                mean = (s / n).quantize(q, ROUND_HALF_UP)
+                scaled = [int(v * 10000) for v in window]
+                var = float(n * sum(x * x for x in scaled) - sum(scaled) ** 2) / (float(n) * float(n - 1)) / 1e8
+                std = Decimal(repr(math.sqrt(max(var, 0.0)))).quantize(q, ROUND_HALF_UP)
+                flag = std > 0 and abs(value - mean) > 3 * std
+            out[rid] = flag
+        seen.setdefault(sid, []).append((t, value))
+        newest[sid] = t if last is None else max(last, t)
+    return out
+
+
+def test_flag_stream_follows_arrival_order_rule(spark, odd, scratch):
+    readings = Tables(spark, odd).sensor_reading
+    src = os.path.join(scratch, "in")
+    split_into_files(readings, "reading_id", src, 3)
+    start_flagging(reading_stream(spark, src, 1), os.path.join(scratch, "out"),
+                   os.path.join(scratch, "ck")).awaitTermination()
+    streamed = {r.reading_id: r.is_anomaly for r in spark.read.parquet(os.path.join(scratch, "out")).collect()}
+    import datetime as dt
+    epoch = dt.datetime(1970, 1, 1)
+    rows = [(r.reading_id, r.sensor_id, r.reading_value, (r.reading_at - epoch) // dt.timedelta(microseconds=1))
+            for r in readings.select("reading_id", "sensor_id", "reading_value", "reading_at").collect()]
+    assert streamed == stream_rule(rows)
