@@ -16,7 +16,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -38,7 +37,11 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 
 
 def apply_settings(spark: SparkSession) -> None:
-    """Apply the runtime settings to an existing session."""
+    """Apply the runtime settings to an existing session (jobs do this on start).
+
+    Dates, hours and weekdays are UTC throughout, so the session time zone is
+    pinned to UTC; partition overwrites are dynamic per write, not per session.
+    """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
 

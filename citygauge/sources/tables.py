@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citygauge.session import apply_settings
 from citygauge.sources.schemas import SENSOR_REGISTRY, TABLES
 
 
@@ -29,9 +30,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, root).sensor``."""
+    """Lazy accessor for the tables of one folder: ``Tables(spark, root).sensor``.
+
+    Creating one applies the library's session settings (UTC session time).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_settings(spark)
         self.spark = spark
         self.root = root
 
