@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import apply_settings, run_folder
-from . import near_duplicates, packing, sharding, wavelet_files
+from . import decontamination, html_text, near_duplicates, packing, sharding, wavelet_files
 from .encoding import vocabulary
 
 
@@ -43,3 +43,17 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     names = [f"train-{n:03d}" for n in range(64)]
     written = sharding.write_shards(_table(spark, root, "documents"), run_folder(spark, "shards"), names)
     return written.select("doc_id", "shard")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page, with its number of characters."""
+    texts = html_text.extract_text(_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies inside passages of benchmark items, and of which items."""
+    found = decontamination.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
