@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import apply_settings, run_folder
-from . import decontamination, html_text, near_duplicates, packing, sharding, wavelet_files
+from . import (decontamination, html_text, near_duplicates, packing, quality_rules, sharding,
+               wavelet_files)
 from .encoding import vocabulary
 
 
@@ -57,3 +58,8 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word statistics of every document, and whether it passes the fixed rules and the outlier test."""
+    return quality_rules.quality_verdicts(_table(spark, root, "documents"))
