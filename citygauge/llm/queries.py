@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import apply_settings, run_folder
 from . import (decontamination, html_text, near_duplicates, packing, quality_rules, sharding,
-               wavelet_files)
+               toxicity, wavelet_files)
 from .encoding import vocabulary
 
 
@@ -63,3 +63,12 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Word statistics of every document, and whether it passes the fixed rules and the outlier test."""
     return quality_rules.quality_verdicts(_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the documents is never learnt from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = _table(spark, root, "labels").where(~held_out)
+    scores = toxicity.toxicity_scores(_table(spark, root, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"), "evidence")
