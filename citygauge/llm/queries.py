@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import apply_settings, run_folder
-from . import (decontamination, html_text, near_duplicates, packing, quality_rules, sharding,
-               toxicity, wavelet_files)
+from . import (decontamination, html_text, near_duplicates, packing, quality_model, quality_rules,
+               sharding, toxicity, wavelet_files)
 from .encoding import vocabulary
 
 
@@ -72,3 +72,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scores = toxicity.toxicity_scores(_table(spark, root, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"), "evidence")
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by a scorer that learns from overlapping heuristics."""
+    return quality_model.quality_scores(_table(spark, root, "documents"))
