@@ -67,20 +67,27 @@ class Encoder:
         if self.byte_level:
             self.model._resize_cache(0)  # this class keeps its own
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.blank = alphabet[ord(" ")]
+        self.marks = {m: self._merged(m) for m in ".,"} if self.byte_level else {}
         self.chunks = _Chunks(self._chunk, cached_chunks)
 
     def _whole(self, text: str) -> bytes:
         return b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def _merged(self, token: str) -> bytes:
+        if token.isascii() and token[1:].isalnum() and token[0] == " ":
+            return b"".join([self.packed[t.id] for t in self.model.tokenize(self.blank + token[1:])])
         spelled = token.encode().decode("latin-1").translate(self.spelling)
         return b"".join([self.packed[t.id] for t in self.model.tokenize(spelled)])
 
     def _chunk(self, text: str) -> bytes:
         if not text.isascii() and ODD_CHARACTER.search(text):
             return self._whole(text)
-        if text[0] == " " and text[1:].isalpha():
-            return self._merged(text)
+        if text[0] == " ":
+            if text[1:].isalpha():
+                return self._merged(text)
+            if text[-1] in self.marks and text[1:-1].isalpha():  # the word alone is often known already
+                return (self.chunks.get(text[1:-1]) or self._merged(text[:-1])) + self.marks[text[-1]]
         return b"".join([self._merged(token) for token in PRE_TOKENS.findall(text)])
 
     def ids(self, text: str | None) -> bytes:

@@ -49,11 +49,11 @@ class WaveletMatrix:
         current = ids.astype(np.uint16 if depth <= 16 else np.uint32)
         planes, zeros = [], []
         for level in range(depth - 1, -1, -1):
-            ones = (current >> level & 1).astype(bool)
+            ones = (current & current.dtype.type(1 << level)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
-            low = current[~ones]
+            low = current.take(np.flatnonzero(~ones))  # several times faster than a mask
             zeros.append(len(low))
-            current = np.concatenate([low, current[ones]])
+            current = np.concatenate([low, current.take(np.flatnonzero(ones))])
         return cls(len(ids), planes, zeros)
 
     def ids(self) -> np.ndarray:
@@ -61,10 +61,10 @@ class WaveletMatrix:
         depth = len(self.planes)
         current = np.zeros(self.size, np.uint16 if depth <= 16 else np.uint32)
         for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
-            ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
+            ones = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             before = np.empty_like(current)
-            before[~ones] = current[:zeros]
-            before[ones] = current[zeros:] | current.dtype.type(1 << level)
+            before[np.flatnonzero(~ones)] = current[:zeros]
+            before[np.flatnonzero(ones)] = current[zeros:] | current.dtype.type(1 << level)
             current = before
         return current.astype("<u4")
 
