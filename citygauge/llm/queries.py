@@ -34,9 +34,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     """Every document as read back from compressed token files: first token, number of tokens, checksum."""
-    read = wavelet_files.round_trip(spark, _table(spark, root, "documents"), vocabulary(), end_id=0)
-    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.crc32("ids").alias("ids_crc32"))
+    docs = _table(spark, root, "documents")
+    files = wavelet_files.write_token_files(docs, run_folder(spark, "wavelet"), vocabulary(), end_id=0)
+    return wavelet_files.checksums(files)
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:

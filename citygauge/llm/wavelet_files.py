@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import struct
 import uuid
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import run_folder
 from .encoding import encoder
 from .files import read_file, write_file
 from .support import map_batches, stage
@@ -205,31 +205,35 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     return written.select("path", "n_documents", "n_tokens", before.alias("start"))
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
-    """(doc_id, start, ids) of every document in the listed files; ``ids`` as little-endian unsigned 32-bit.
-
-    ``start`` is the number of tokens of all documents before.
-    """
+def _read(files: DataFrame, column: str, kind: str, values) -> DataFrame:
+    """(doc_id, start, n_tokens, ``column``) of every document; ``values`` takes a file's id bytes and document edges."""
     def batches(source):
         for batch in source:
             for row in batch.to_pylist():
                 matrix, doc_ids, known, lengths = load(read_file(row["path"]))
-                ids, edges = matrix.ids().tobytes(), np.concatenate([[0], np.cumsum(lengths)])
+                ids, edges = memoryview(matrix.ids()).cast("B"), np.concatenate([[0], np.cumsum(lengths)])
                 for at in range(0, len(lengths), 512):
-                    stop = min(at + 512, len(lengths))
-                    offsets = (4 * (edges[at:stop + 1] - edges[at])).astype(np.int64)
-                    body = pa.LargeBinaryArray.from_buffers(
-                        pa.large_binary(), stop - at,
-                        [None, pa.py_buffer(offsets), pa.py_buffer(ids[4 * edges[at]:4 * edges[stop]])])
+                    part = slice(at, min(at + 512, len(lengths)))
+                    own = edges[at:part.stop + 1]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids[at:stop], mask=~known[at:stop]), pa.array(edges[at:stop] + row["start"]),
-                         body.cast(pa.binary())], ["doc_id", "start", "ids"])
+                        [pa.array(doc_ids[part], mask=~known[part]), pa.array(own[:-1] + row["start"]),
+                         pa.array(lengths[part]), values(ids, 4 * own)], ["doc_id", "start", "n_tokens", column])
 
     listed = files.select("path", "start")
     return map_batches(listed.repartition(max(1, files.count()), "path"), batches,
-                       "doc_id long, start long, ids binary")
+                       f"doc_id long, start long, n_tokens long, {column} {kind}")
+
+
+def read_token_files(files: DataFrame) -> DataFrame:
+    """(doc_id, start, n_tokens, ids) of every document in the listed files; ``ids`` as little-endian unsigned 32-bit.
+
+    ``start`` is the number of tokens of all documents before.
+    """
+    return _read(files, "ids", "binary", lambda ids, edges: pa.array(
+        [bytes(ids[a:b]) for a, b in zip(edges, edges[1:], strict=False)], pa.binary()))
 
 
-def round_trip(spark: SparkSession, docs: DataFrame, vocabulary: str, end_id: int = 0) -> DataFrame:
-    """Write ``docs`` to token files in a new shared folder and read every document back."""
-    return read_token_files(write_token_files(docs, run_folder(spark, "wavelet"), vocabulary, end_id))
+def checksums(files: DataFrame) -> DataFrame:
+    """Like ``read_token_files`` with ``ids_crc32``, the checksum of the ids, in their place, so that they need not travel."""
+    return _read(files, "ids_crc32", "long", lambda ids, edges: pa.array(
+        [zlib.crc32(ids[a:b]) for a, b in zip(edges, edges[1:], strict=False)], pa.int64()))
