@@ -66,7 +66,7 @@ def touch_sensors(spark: SparkSession, root: str, as_of=REPORT_AS_OF, warehouse:
     resolved = ing.resolve_sensors(ing.decode_messages(t.reading_message), t.sensor)
     reporting = resolved.where(F.col("reject_reason").isNull())
     wh = _warehouse(spark, "touch_sensors", warehouse)
-    written = wh.write_sensors(ing.touch_sensors(t.sensor, reporting, as_of))
+    written = wh.write_sensors(ing.touch_sensors(wh.sensors(t.sensor), reporting, as_of))
     return written.select("sensor_id", "sensor_code", "sensor_type_id", "city_id", "is_active", "updated_at")
 
 
@@ -79,10 +79,10 @@ def ingest_messages(spark: SparkSession, root: str, as_of=REPORT_AS_OF, threshol
     outcomes, readings, alerts, letters = ing.message_outcomes(t.reading_message, t.sensor, stored, t.alert_type,
                                                                threshold, stage=wh.materialize)
     outcomes = wh.materialize(outcomes, "outcomes")
+    wh.append_alerts(alerts)  # first, so that a stored reading always has its alert
     wh.append_readings(readings)
-    wh.append_alerts(alerts)
     wh.append_dead_letters(letters)
-    wh.write_sensors(ing.touch_sensors(t.sensor, outcomes.where(F.col("outcome") == "accepted"), as_of))
+    wh.write_sensors(ing.touch_sensors(wh.sensors(t.sensor), outcomes.where(F.col("outcome") == "accepted"), as_of))
     return outcomes
 
 
@@ -93,9 +93,9 @@ def _bulk(spark: SparkSession, root: str, job: str, arrival_stamped: bool, as_of
     outcomes, readings, alerts = ing.bulk_outcomes(t.bulk_payload, t.sensor, stored, t.alert_type, arrival_stamped,
                                                    threshold, stage=wh.materialize)
     outcomes = wh.materialize(outcomes, "outcomes")
+    wh.append_alerts(alerts)  # first, so that a stored reading always has its alert
     wh.append_readings(readings)
-    wh.append_alerts(alerts)
-    wh.write_sensors(ing.touch_sensors(t.sensor, outcomes.where(F.col("outcome") == "success"), as_of))
+    wh.write_sensors(ing.touch_sensors(wh.sensors(t.sensor), outcomes.where(F.col("outcome") == "success"), as_of))
     return t, wh, outcomes, readings
 
 
@@ -119,7 +119,8 @@ def bulk_ingest_rollup(spark: SparkSession, root: str, as_of=REPORT_AS_OF, thres
                        warehouse: str | None = None) -> DataFrame:
     """Bulk ingest, then refresh the hourly snapshots of every (city, type, hour) the new readings touch."""
     t, wh, outcomes, readings = _bulk(spark, root, "bulk_ingest_rollup", False, as_of, threshold, warehouse)
-    snaps = wh.materialize(rollup_touched_hours(t.sensor_reading, readings, t.sensor), "touched_snapshots")
+    stored = wh.stored_readings(t.sensor_reading).join(readings.select("reading_id"), "reading_id", "left_anti")
+    snaps = wh.materialize(rollup_touched_hours(stored, readings, t.sensor), "touched_snapshots")
     wh.upsert_snapshots(snaps, as_of)
     return snaps
 
@@ -143,8 +144,9 @@ def resolve_alerts(spark: SparkSession, root: str, warehouse: str | None = None)
     """Apply resolution requests and rewrite only the alert partitions that change."""
     t = Tables(spark, root)
     wh = _warehouse(spark, "resolve_alerts", warehouse)
-    new_state = alert_ops.resolve_alerts(t.alert, t.alert_resolution)
-    wh.write_alerts_resolved(t.alert, new_state)
+    before = wh.materialize(wh.load_alerts(t.alert), "alerts-before")
+    new_state = wh.materialize(alert_ops.resolve_alerts(before, t.alert_resolution), "alerts-after")
+    wh.write_alerts_resolved(before, new_state)
     return new_state.select(*alert_ops.RESOLVED_COLUMNS)
 
 

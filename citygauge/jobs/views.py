@@ -33,6 +33,16 @@ def export_status_json(spark: SparkSession, root: str, as_of=REPORT_AS_OF, out:
                                            "value as record")
 
 
+def register_views(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> list[str]:
+    """Make the four views over ``root`` available by name to SQL queries of this session."""
+    found = {"sensor_status": sensor_status(spark, root, as_of), "hourly_trend": hourly_trend(spark, root),
+             "city_health_scorecard": city_health_scorecard(spark, root, as_of),
+             "alert_response": alert_response(spark, root)}
+    for name, view in found.items():
+        view.createOrReplaceTempView(name)
+    return list(found)
+
+
 def hourly_trend(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return views.hourly_trend(t.sensor_reading, t.sensor, t.sensor_type, t.city)

@@ -35,14 +35,19 @@ from citygauge.sources.schemas import MEASURE
 MINUTES_PER_DAY = 1440
 SIGMAS = 3
 
-# Working types of the running totals. Decimal arithmetic at precision 38
-# silently drops scale, so sums are held below it: up to 10^26 for sums and
-# 10^22 for sums of squares.
+# Working types of the running totals. Squares are taken of whole ten-thousandths,
+# so that their sums have all 38 digits and no scale to lose.
 SUM_TYPE = T.DecimalType(30, 4)
-SQ_TYPE = T.DecimalType(30, 8)
+SQ_TYPE = T.DecimalType(38, 0)
 PART_TYPES = {"n": T.LongType(), "s": SUM_TYPE, "q": SQ_TYPE}
 
 
+def _square(value: Column) -> Column:
+    """Square of a measure counted in ten-thousandths."""
+    whole = (value * F.lit(10_000)).cast(T.DecimalType(18, 0))
+    return whole * whole
+
+
 def _zero(col: Column, part: str) -> Column:
     return F.coalesce(col.cast(PART_TYPES[part]), F.lit(0).cast(PART_TYPES[part]))
 
@@ -64,7 +69,7 @@ def baseline_sums(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts:
                        F.floor(micros / F.lit(MICROS_PER_MINUTE)).cast("bigint").alias("__m"),
                        target.alias("__target"), history.alias("__hist"))
     v = F.col(value)
-    sq = v * v
+    sq = _square(v)
 
     # Full minutes: running totals over one row per (sensor, minute).
     # Every minute with any row gets an entry (targets need one even when no
@@ -92,7 +97,7 @@ def baseline_sums(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts:
     before = minute.rangeBetween(Window.unboundedPreceding, -1)
     whole = minute.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pv = F.col("__v")
-    parts = {"n": F.lit(1), "s": pv, "q": pv * pv}
+    parts = {"n": F.lit(1), "s": pv, "q": _square(pv)}
     cols = []
     for name, expr in parts.items():
         own_expr = F.when(F.col("__own") & F.col("__hist"), expr)
@@ -106,7 +111,7 @@ def baseline_sums(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts:
     joined = partial.join(full, [key, "__m"])
     n = (F.col("full_n") + F.col("own_n") + F.col("hist_n")).cast("bigint")
     s = (F.col("full_s") + F.col("own_s") + F.col("hist_s")).cast(T.DecimalType(32, 4))
-    q = (F.col("full_q") + F.col("own_q") + F.col("hist_q")).cast(T.DecimalType(32, 8))
+    q = (F.col("full_q") + F.col("own_q") + F.col("hist_q")).cast(SQ_TYPE)
     return joined.select(*carry, key, ts, value, n.alias("baseline_n"), s.alias("baseline_s"),
                          q.alias("baseline_q"))
 
@@ -127,21 +132,19 @@ def baseline_stats(rows: DataFrame, carry: list[str], key: str = "sensor_id", ts
 
 
 def _sample_std(n: Column, s: Column, q: Column) -> Column:
-    """Sample deviation from count, sum and sum of squares of 4-place decimals, rounded half up to 4 places.
+    """Sample deviation from count, sum and sum of squared ten-thousandths, rounded half up to 4 places.
 
-    With S = s * 10^4 and Q = q * 10^8 (integers), the variance is
-    (n*Q - S^2) / (n*(n-1)) / 10^8. The numerator is computed exactly in
-    decimal(38,0); only if it overflows does a double formula take over.
+    All values are first moved by a whole number close to their mean. The moved
+    sums are exact and small, so no digits cancel however large the values are.
     """
-    big_s = (s * F.lit(10_000)).cast(T.DecimalType(38, 0))
-    big_q = (q * F.lit(100_000_000)).cast(T.DecimalType(38, 0))
-    n_dec = n.cast(T.DecimalType(38, 0))
-    exact = F.try_subtract(F.try_multiply(n_dec, big_q), F.try_multiply(big_s, big_s))
-    approx = n.cast("double") * q.cast("double") * 1e8 - F.pow(s.cast("double") * 1e4, 2)
-    numerator = F.coalesce(exact.cast("double"), approx)
-    variance = numerator / (n.cast("double") * (n - 1).cast("double")) / 1e8
-    std = F.sqrt(F.greatest(variance, F.lit(0.0)))
-    return F.when(n >= 2, F.round(std, 4)).cast(MEASURE)
+    whole = T.DecimalType(38, 0)
+    total = (s * F.lit(10_000)).cast(whole)
+    near = F.round(total.cast("double") / n.cast("double")).cast(T.DecimalType(19, 0))
+    moved = (total - (near * n.cast(T.DecimalType(19, 0))).cast(whole)).cast(whole)
+    squares = (q - (near * (total + moved).cast(whole)).cast(whole)).cast(whole)
+    count = n.cast("double")
+    variance = (squares.cast("double") - F.pow(moved.cast("double"), 2) / count) / (count - 1) / 1e8
+    return F.when(n >= 2, F.round(F.sqrt(F.greatest(variance, F.lit(0.0))), 4)).cast(MEASURE)
 
 
 def anomaly_flag(value: Column, mean: Column, std: Column) -> Column:
@@ -177,8 +180,11 @@ def score_new_readings(new: DataFrame, stored: DataFrame | None, carry: list[str
         if bounds is not None and bounds["lo"] is not None:
             lo = F.timestamp_micros(F.lit(bounds["lo"] - MICROS_PER_DAY))
             hi = F.timestamp_micros(F.lit(bounds["hi"]))
-            history = (stored.where((F.col("reading_at") >= lo) & (F.col("reading_at") < hi))
-                       .select("sensor_id", "reading_at", "reading_value")
+            history = stored.where((F.col("reading_at") >= lo) & (F.col("reading_at") < hi))
+            if "reading_id" in new.columns and "reading_id" in stored.columns:
+                # A batch that is ingested again must not be its own history.
+                history = history.join(new.select("reading_id"), "reading_id", "left_anti")
+            history = (history.select("sensor_id", "reading_at", "reading_value")
                        .join(new.select("sensor_id").distinct(), "sensor_id", "left_semi"))
             rows = marked.unionByName(history.select(
                 *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in carry],

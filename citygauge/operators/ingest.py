@@ -54,6 +54,10 @@ def _as_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+# Nothing but white space.
+BLANK = r"^\s*$"
+
+
 def parse_iso_timestamp(text: Column) -> Column:
     """An ISO-8601 time (offsets honoured), or null when the text is not one."""
     return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(text))
@@ -87,10 +91,12 @@ def decode(messages: DataFrame) -> DataFrame:
         (F.col("__time").isNull() | F.is_variant_null(F.col("__time"))).alias("__tabsent"))
     typed = kinds.select(
         "*", parse_iso_timestamp(F.col("__ttext")).alias("__device"),
-        (F.col("__vkind").isin(*NUMBER_TYPES) | F.col("__vkind").startswith("DECIMAL")).alias("__vnum"))
+        (F.col("__vkind").isin(*NUMBER_TYPES) | F.col("__vkind").startswith("DECIMAL")).alias("__vnum"),
+        _number_to_measure(F.col("__value")).alias("__measure"))
     is_object = F.col("__obj").isNotNull()
-    code_missing = F.col("__code").isNull() | (F.trim(F.col("__code")) == "")
-    bad_value = ~F.col("__vabsent") & ~F.col("__vnum")
+    code_missing = F.col("__code").isNull() | F.col("__code").rlike(BLANK)
+    # A number that no measure can hold is as useless as a text.
+    bad_value = ~F.col("__vabsent") & (~F.col("__vnum") | F.col("__measure").isNull())
     bad_time = ~F.col("__tabsent") & (~(F.col("__tkind") == "STRING") | F.col("__device").isNull())
     reason = (F.when(~is_object, F.lit(REASON_MALFORMED))
               .when(bad_value | bad_time, F.lit(REASON_MALFORMED))
@@ -100,7 +106,7 @@ def decode(messages: DataFrame) -> DataFrame:
         *messages.columns,
         dropped.alias("dropped"),
         F.when(is_object, norm_code(F.col("__code"))).alias("sensor_code"),
-        F.when(is_object & ~F.col("__vabsent") & ~bad_value, _number_to_measure(F.col("__value")))
+        F.when(is_object & ~F.col("__vabsent") & ~bad_value, F.col("__measure"))
         .alias("reading_value"),
         F.when(is_object, F.when(F.col("__tabsent"), F.col("enqueued_at")).otherwise(F.col("__device")))
         .alias("reading_at"),
@@ -218,7 +224,7 @@ def score_and_alert(new: DataFrame, stored: DataFrame | None, alert_types: DataF
 # ---------------------------------------------------------------- bulk payloads
 
 def blank_body(body: Column) -> Column:
-    return body.isNull() | (F.trim(body) == "")
+    return body.isNull() | body.rlike(BLANK)
 
 
 def shred_bulk(payloads: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def truncate_hour(hour) -> dt.datetime:
         hour = dt.datetime.fromisoformat(hour.replace("Z", "+00:00"))
     if hour.tzinfo is None:
         hour = hour.replace(tzinfo=dt.timezone.utc)
-    return hour.replace(minute=0, second=0, microsecond=0)
+    return hour.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
 
 
 def refresh_hourly_snapshot(readings: DataFrame, sensors: DataFrame, hour, city_id=None,
@@ -182,10 +182,11 @@ def missing_readings(sensors: DataFrame, readings: DataFrame, start, end, step:
 def sensor_uptime(sensors: DataFrame, readings: DataFrame, start, end, step: str = "15 minutes") -> DataFrame:
     """Per active sensor and UTC date of the slot: expected slots, slots with a reading, uptime percent.
 
-    Built from the same grid and presence as missing_readings; uptime_pct is
+    Built from the same grid and presence as missing_readings, without the tick
+    that closes the grid, as no slot of the period starts there; uptime_pct is
     100 * observed / expected rounded half up to 2 places.
     """
-    grid = sensor_time_grid(sensors, start, end, step)
+    grid = sensor_time_grid(sensors, start, end, step).where(F.col("tick_at") < as_timestamp(end))
     missing = missing_readings(sensors, readings, start, end, step).withColumn("__missing", F.lit(1))
     marked = grid.join(missing.withColumnRenamed("slot_start", "tick_at"), ["sensor_id", "tick_at"], "left")
     daily = (marked.groupBy("sensor_id", F.to_date("tick_at").alias("slot_date"))

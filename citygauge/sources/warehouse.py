@@ -73,16 +73,24 @@ class Warehouse:
         rows = letters.withColumn("arrival_date", F.to_date("enqueued_at")).select(*DEAD_LETTER_COLUMNS)
         append_new(rows, self.path("dead_letter"), ["message_id"], ["arrival_date"])
 
+    def load_alerts(self, base: DataFrame) -> DataFrame:
+        """All alerts of this warehouse, after adding those of ``base`` that it lacks."""
+        self.append_alerts(base)
+        return read_or_empty(self.spark, self.path("alert"), _with_date(schemas.ALERT, "alert_date")).select(
+            *schemas.ALERT.fieldNames())
+
+    def sensors(self, base: DataFrame) -> DataFrame:
+        """The sensor table with the stamps of earlier ingests, or ``base`` before the first."""
+        path = self.path("sensor")
+        return self.spark.read.schema(base.schema).parquet(path) if table_exists(self.spark, path) else base
+
     def write_alerts_resolved(self, base: DataFrame, new_state: DataFrame) -> DataFrame:
         """Write the alert table partitioned by raise date, rewriting only partitions whose alerts changed.
 
-        The base alerts are loaded first when the warehouse has none; then the
-        changed rows are upserted by alert_id into their partitions.
+        ``base`` is the table before; the changed rows are upserted by alert_id
+        into their partitions.
         """
         path = self.path("alert")
-        if not table_exists(self.spark, path):
-            (base.withColumn("alert_date", F.to_date("alert_raised_at")).select(*ALERT_COLUMNS)
-             .write.mode("overwrite").partitionBy("alert_date").parquet(path))
         old = base.select("alert_id", F.col("is_resolved").alias("__was"))
         changed = (new_state.join(old, "alert_id")
                    .where(F.col("is_resolved") != F.col("__was")).drop("__was")

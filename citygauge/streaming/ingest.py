@@ -39,7 +39,7 @@ WITHIN_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
     T.StructField("w_n", T.LongType()),
     T.StructField("w_s", T.DecimalType(30, 4)),
-    T.StructField("w_q", T.DecimalType(30, 8)),
+    T.StructField("w_q", T.DecimalType(38, 0)),
 ])
 
 
@@ -81,7 +81,7 @@ def within_batch_sums(pdf: pd.DataFrame) -> pd.DataFrame:
         n_lo, s_lo, q_lo = tree.prefix(lo)
         ns.append(n_hi - n_lo)
         ss.append(Decimal(s_hi - s_lo).scaleb(-4))
-        qs.append(Decimal(q_hi - q_lo).scaleb(-8))
+        qs.append(Decimal(q_hi - q_lo))
         tree.add(bisect.bisect_left(times, t), v)
     return pd.DataFrame({"message_id": pdf["message_id"].tolist(), "w_n": ns, "w_s": ss, "w_q": qs})
 
@@ -103,7 +103,7 @@ def score_in_order(new: DataFrame, history: DataFrame | None) -> DataFrame:
         *carry, "sensor_id", "reading_at", "reading_value",
         (F.col("baseline_n") + F.col("w_n")).alias("baseline_n"),
         (F.col("baseline_s") + F.col("w_s")).cast(T.DecimalType(32, 4)).alias("baseline_s"),
-        (F.col("baseline_q") + F.col("w_q")).cast(T.DecimalType(32, 8)).alias("baseline_q"))
+        (F.col("baseline_q") + F.col("w_q")).cast(T.DecimalType(38, 0)).alias("baseline_q"))
     figures = with_baseline_figures(combined)
     return figures.withColumn("is_anomaly", anomaly_flag(F.col("reading_value"), F.col("baseline_mean"),
                                                          F.col("baseline_std")))

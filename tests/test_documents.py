@@ -11,59 +11,56 @@ from citygauge.operators import documents as docs
 from citygauge.sources.tables import registry_columns
 from helpers import frame, ts
 
-AS_OF = ts("2024-01-15 09:00:00")
+AS_OF = ts("2031-06-10 18:00:00")
 
 
 @pytest.fixture(scope="module")
 def registry(spark):
-    def doc(code, kind, desc, city, lng, lat, warn, crit):
+    def doc(code, kind, desc, city, lng, lat, critical):
         return {"sensor_code": code, "sensor_type": kind, "description": desc,
-                "city": {"code": city[:3].upper(), "name": city, "country": "ZA"},
+                "city": {"code": city[:2].upper(), "name": city, "country": "XX"},
                 "location": {"type": "Point", "coordinates": [lng, lat]}, "unit": "u",
-                "thresholds": {"warning": warn, "critical": crit}, "is_active": True,
-                "installed_at": ts("2023-01-01 00:00:00"), "tags": ["a"]}
-    rows = [doc("JHB-AQ-001", "AIR_QUALITY", "Air quality monitor — Sandton CBD", "Johannesburg", 28.0567,
-                -26.1076, 100.0, 150.0),
-            doc("CPT-AQ-001", "AIR_QUALITY", "Air quality monitor — Cape Town City Bowl", "Cape Town", 18.4232,
-                -33.9258, 100.0, 150.0),
-            doc("JHB-TR-001", "TRAFFIC", "Traffic counter — N1 Highway Midrand", "Johannesburg", 28.1326, -25.9976,
-                1500.0, 2000.0)]
-    return frame(spark, "sensor_registry", rows)
+                "thresholds": {"warning": critical / 2, "critical": critical}, "is_active": True,
+                "installed_at": ts("2030-02-02 00:00:00"), "tags": []}
+    # Places on the equator and the zero meridian, where a degree is 111.319 km.
+    return frame(spark, "sensor_registry", [
+        doc("ZED-N-7", "NOISE", "Microphone by the old mill", "Zedham", 0.1, 0.0, 60.0),
+        doc("ZED-H-2", "HUMIDITY", "Hygrometer in the mill garden, mill side", "Zedham", 0.0, 0.3, 95.0),
+        doc("ARK-N-1", "NOISE", "Microphone at the harbour", "Arkby", 5.0, 5.0, 80.0)])
 
 
 @pytest.fixture(scope="module")
 def events(spark):
-    def ev(at, code, value, anomaly, city="JHB", kind="AIR_QUALITY"):
-        return {"timestamp": ts(f"2024-01-15 {at}"), "metadata": {"sensor_code": code, "city": city, "type": kind},
-                "value": value, "is_anomaly": anomaly, "raw": {"k": 1.0}}
+    def event(at, code, value, odd, kind="NOISE"):
+        return {"timestamp": ts(f"2031-06-10 {at}"), "metadata": {"sensor_code": code, "city": code[:2], "type": kind},
+                "value": value, "is_anomaly": odd, "raw": {"k": 1.0}}
     return frame(spark, "sensor_event", [
-        ev("07:00:00", "JHB-AQ-001", 87.4, False), ev("08:00:00", "JHB-AQ-001", 142.6, True),
-        ev("07:00:00", "JHB-TR-001", 1820.0, False, kind="TRAFFIC"),
-        ev("07:00:00", "CPT-AQ-001", 45.2, False, city="CPT")])
+        event("15:10:00", "ZED-N-7", 64.0, True), event("15:50:00", "ZED-N-7", 40.0, False),
+        event("16:20:00", "ZED-H-2", 600.0, False, "HUMIDITY"), event("17:30:00", "ZED-H-2", 104.0, False, "HUMIDITY"),
+        event("17:40:00", "ARK-N-1", 12.0, True)])
 
 
 def test_hourly_stats(events):
     rows = docs.hourly_event_stats(events, AS_OF).collect()
     assert len(rows) == 4
-    assert [r.anomaly_rate_pct for r in rows if r.anomaly_count] == [100.0]
+    assert sorted(r.anomaly_rate_pct for r in rows) == [0.0, 0.0, 50.0, 100.0]
 
 
 def test_facets(events):
-    by_city = {r.city: (r["count"], r.avg) for r in docs.events_by_city(events, AS_OF).collect()}
-    assert by_city["JHB"][0] == 3 and by_city["JHB"][1] == pytest.approx(683.3333, 1e-4)
-    by_type = [(r.type, r["count"], r.anomalies) for r in docs.events_by_type(events, AS_OF).collect()]
-    assert by_type == [("AIR_QUALITY", 3, 1), ("TRAFFIC", 1, 0)]
-    hist = [(r.bucket, r["count"]) for r in docs.value_histogram(events, AS_OF).collect()]
-    assert hist == [("0", 1), ("50", 1), ("100", 1), ("500+", 1)]
+    assert [(r.city, r["count"], r.avg) for r in docs.events_by_city(events, AS_OF).collect()] == [
+        ("ZE", 4, 202.0), ("AR", 1, 12.0)]
+    assert [(r.type, r["count"], r.anomalies) for r in docs.events_by_type(events, AS_OF).collect()] == [
+        ("NOISE", 3, 2), ("HUMIDITY", 2, 0)]
+    histogram = [(r.bucket, r["count"]) for r in docs.value_histogram(events, AS_OF).collect()]
+    assert histogram == [("0", 2), ("50", 1), ("100", 1), ("500+", 1)]
     summary = docs.event_summary(events, AS_OF).first()
-    assert (summary.total_readings, summary.total_anomalies) == (4, 1)
-    assert summary.overall_avg == pytest.approx(523.8)
+    assert (summary.total_readings, summary.total_anomalies, summary.overall_avg) == (5, 2, 164.0)
     facets = docs.event_facets(events, AS_OF).first()
-    assert [(b.bucket, b["count"]) for b in facets.value_histogram] == hist
-    assert [t.type for t in facets.by_type] == ["AIR_QUALITY", "TRAFFIC"]
-    assert facets.by_city[0].city == "JHB" and facets.summary[0].total_readings == 4
-    assert docs.event_summary(events, ts("2025-01-01 00:00:00")).count() == 0
-    assert docs.event_facets(events, ts("2025-01-01 00:00:00")).first().summary == []
+    assert [(b.bucket, b["count"]) for b in facets.value_histogram] == histogram
+    assert [t.type for t in facets.by_type] == ["NOISE", "HUMIDITY"]
+    assert facets.by_city[0].city == "ZE" and facets.summary[0].total_readings == 5
+    later = ts("2032-01-01 00:00:00")
+    assert docs.event_summary(events, later).count() == 0 and docs.event_facets(events, later).first().summary == []
 
 
 def test_histogram_edges(spark):
@@ -75,21 +72,23 @@ def test_histogram_edges(spark):
 
 def test_registry_queries(events, registry):
     enriched = docs.enrich_anomalies(events, registry).collect()
-    assert [(e.value, e.exceeded_critical) for e in enriched] == [(142.6, False)]
-    assert docs.sensors_near(registry, 28.0473, -26.2041).count() == 0
-    near = [(r.sensor_code, round(r.distance_km, 3))
-            for r in docs.sensors_near(registry, 28.0473, -26.2041, 25_000).collect()]
-    assert [c for c, _ in near] == ["JHB-AQ-001", "JHB-TR-001"]
-    assert near[0][1] == pytest.approx(10.783, abs=0.002) and near[1][1] == pytest.approx(24.518, abs=0.002)
-    assert [r.sensor_code for r in docs.search_sensors(registry, "highway traffic N1").collect()] == ["JHB-TR-001"]
-    assert [r.sensor_code for r in docs.active_sensors(registry).collect()] == ["CPT-AQ-001", "JHB-AQ-001",
-                                                                               "JHB-TR-001"]
-    found = docs.find_events(events, ts("2024-01-01 00:00:00")).collect()
-    assert sorted(r.value for r in found) == [45.2, 87.4]
-    flat = registry_columns(registry).first()
-    assert (flat.lng, flat.lat, flat.critical) == (28.0567, -26.1076, 150.0)
+    assert sorted((e.value, e.exceeded_critical) for e in enriched) == [(12.0, False), (64.0, True)]
+    assert docs.sensors_near(registry, 0.0, 0.0, 11_000).count() == 0
+    near = [(r.sensor_code, r.distance_km) for r in docs.sensors_near(registry, 0.0, 0.0, 40_000).collect()]
+    assert near == [("ZED-N-7", pytest.approx(11.132, abs=0.002)), ("ZED-H-2", pytest.approx(33.396, abs=0.002))]
+    assert [r.sensor_code for r in docs.search_sensors(registry, "garden hygrometer").collect()] == ["ZED-H-2"]
+    assert [r.sensor_code for r in docs.active_sensors(registry).collect()] == ["ARK-N-1", "ZED-H-2", "ZED-N-7"]
+    flat = registry_columns(registry).where("sensor_code = 'ZED-H-2'").first()
+    assert (flat.lng, flat.lat, flat.critical) == (0.0, 0.3, 95.0)
+
+
+def test_find_events(spark):
+    rows = frame(spark, "sensor_event", [
+        {"timestamp": ts(f"2031-06-10 0{n}:00:00"), "metadata": {"sensor_code": "Q", "city": "Q", "type": "AIR_QUALITY"},
+         "value": value} for n, value in enumerate((31.0, 29.0, 4000.0))])
+    assert [r.value for r in docs.find_events(rows, ts("2031-06-01 00:00:00")).collect()] == [29.0, 31.0]
 
 
 def test_retention_split(events):
-    kept, expired = docs.split_expired(events, ts("2024-01-15 08:30:00"), seconds=3600)
-    assert kept.count() == 1 and expired.count() == 3
+    kept, expired = docs.split_expired(events, ts("2031-06-10 18:00:00"), seconds=3600)
+    assert sorted(r.value for r in kept.collect()) == [12.0, 104.0] and expired.count() == 3

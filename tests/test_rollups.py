@@ -68,4 +68,4 @@ def test_time_grid_and_missing(spark):
 def test_uptime(spark):
     sensors, rows = sample(spark)
     out = rollups.sensor_uptime(sensors, rows, ts("2024-04-30 10:00:00"), ts("2024-04-30 10:45:00")).collect()
-    assert [(r.sensor_id, r.expected_slots, r.observed_slots, r.uptime_pct) for r in out] == [(1, 4, 1, dec("25.00"))]
+    assert [(r.sensor_id, r.expected_slots, r.observed_slots, r.uptime_pct) for r in out] == [(1, 3, 1, dec("33.33"))]
