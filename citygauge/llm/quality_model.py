@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .support import map_batches, stage
+from .support import draw, map_batches, stage
 
 ABSTAIN, FINE, JUNK = 0, 1, 2
 BUCKETS = 4096
@@ -157,7 +157,7 @@ def quality_scores(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     voted = described.where("votes is not null")
     # At most three to the power of the number of heuristics rows.
     junk = junk_probabilities({r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()})
-    drawn = voted.orderBy(F.xxhash64("doc_id", "buckets"), "doc_id").limit(training_texts).collect() if junk else []
+    drawn = draw(voted, training_texts, "doc_id", "buckets").orderBy("doc_id", "votes").collect() if junk else []
     weights = fit_scorer([(r["buckets"], r["amounts"]) for r in drawn],
                          np.array([junk[r["votes"]] for r in drawn])) if drawn else np.zeros(BUCKETS + 1)
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import run_folder, ship_package
 
@@ -22,6 +23,15 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def draw(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has fewer, chosen by a hash of ``columns``.
+
+    Every task chooses for itself, so no more than the drawn rows are ever moved.
+    """
+    total = df.count()
+    return df if total <= rows else df.where(F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < int(1e6 * rows / total))
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable on the executors."""

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .support import map_batches, stage
+from .support import draw, map_batches, stage
 
 STEM_LENGTHS = (4, 6, 8)
 WORD = re.compile(r"[^\W\d_]+")
@@ -187,9 +187,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, settings: Settings = Set
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    drawn = stage(labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples), "toxicity-labels")
-    # At most max_examples narrow rows are broadcast.
+    usable = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    drawn = stage(draw(usable.where("doc_id is not null"), settings.max_examples, "doc_id"), "toxicity-labels")
+    # About max_examples narrow rows are broadcast.
     terms = _associated(docs.join(F.broadcast(drawn), "doc_id"), settings)
     vectors = stage(_vectors(docs, terms), "toxicity-vectors")
     total = vectors.count()
