@@ -35,7 +35,7 @@ class Settings:
     min_association: float = 24.0  # likelihood ratio of a stem and the label; chance alone exceeds it once in a million
     min_texts: int = 3  # toxic examples that a stem occurs in
     neighbours: int = 25
-    block: int = 64  # examples in a block of the index
+    block: int = 256  # examples in a block of the index
 
 
 def stems(text: str | None) -> Counter:
@@ -112,16 +112,12 @@ class BlockMaxIndex:
         terms = np.concatenate([weighted[i][0] for i in order] or [np.empty(0, np.int64)])
         weights = np.concatenate([weighted[i][1] for i in order] or [np.empty(0)])
         rows = np.repeat(np.arange(len(order)), [len(weighted[i][0]) for i in order])
-        by_term = np.argsort(terms, kind="stable")
-        self.rows, self.weights = rows[by_term], weights[by_term]
-        self.edges = np.searchsorted(terms[by_term], np.arange(len(rarity) + 1))
         self.blocks = -(-len(order) // block)
-        self.maxima = {}
-        for term in np.unique(terms):
-            part = slice(self.edges[term], self.edges[term + 1])
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, self.rows[part] // block, self.weights[part])
-            self.maxima[int(term)] = most
+        inverted = np.lexsort((terms, rows // block))  # within each block by term
+        self.terms, self.rows, self.weights = terms[inverted], rows[inverted] % block, weights[inverted]
+        self.edges = np.searchsorted(rows[inverted] // block, np.arange(self.blocks + 1))
+        self.maxima = np.zeros((len(rarity), self.blocks))
+        np.maximum.at(self.maxima, (terms, rows // block), weights)
 
     def weigh(self, terms, counts) -> tuple[np.ndarray, np.ndarray]:
         """Terms and their TF-IDF weights, scaled to length 1."""
@@ -130,36 +126,36 @@ class BlockMaxIndex:
         return terms, weights / (np.sqrt((weights**2).sum()) or 1.0)
 
     def nearest(self, terms, counts, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` nearest examples that share a term; equal cosines go by row."""
+        """Rows and cosines of the ``k`` nearest examples that share a term.
+
+        Of several examples with the cosine of the last place, those found first stay.
+        """
         terms, weights = self.weigh(terms, counts)
-        known = [(t, w) for t, w in zip(terms.tolist(), weights.tolist(), strict=True) if t in self.maxima]
-        if not known:
-            return np.empty(0, np.int64), np.empty(0)
-        bound = sum(w * self.maxima[t] for t, w in known)
-        rows, cosines, least = np.empty(0, np.int64), np.empty(0), 0.0
+        bound = weights @ self.maxima[terms]
+        query = np.zeros(len(self.rarity))
+        query[terms] = weights
+        rows, cosines = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(rows) == k and bound[block] < least - 1e-9:
+            if bound[block] <= 0 or len(rows) == k and bound[block] <= cosines[-1] + 1e-9:
                 break
-            first = block * self.block
-            score = np.zeros(self.block)
-            for term, weight in known:
-                start, stop = self.edges[term], self.edges[term + 1]
-                low, high = start + np.searchsorted(self.rows[start:stop], [first, first + self.block])
-                score[self.rows[low:high] - first] += weight * self.weights[low:high]
+            part = slice(self.edges[block], self.edges[block + 1])
+            score = np.bincount(self.rows[part], query[self.terms[part]] * self.weights[part])
             hit = np.flatnonzero(score)
-            rows, cosines = np.append(rows, hit + first), np.append(cosines, score[hit])
-            best = np.lexsort((rows, -cosines.round(9)))[:k]
+            rows, cosines = np.append(rows, hit + block * self.block), np.append(cosines, score[hit])
+            best = np.argsort(-cosines.round(9), kind="stable")[:k]
             rows, cosines = rows[best], cosines[best]
-            least = cosines[-1]
         return rows, cosines
 
-    def vote(self, terms, counts, k: int, without: int | None = None) -> float:
-        """Share of toxic neighbours, nearer ones counting more; ``without`` leaves one example out."""
-        rows, cosines = self.nearest(terms, counts, k + (without is not None))
-        if without is not None:
-            rows, cosines = rows[self.doc_ids[rows] != without], cosines[self.doc_ids[rows] != without]
+    def share(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """Share of toxic ones among the neighbours, nearer ones counting more."""
         weights = 1 / (1.1 - np.minimum(cosines, 1.0))
-        return float((weights * self.labels[rows]).sum() / weights.sum()) if len(rows) else 0.0
+        return round(float((weights * self.labels[rows]).sum() / weights.sum()), 2) if len(rows) else 0.0
+
+    def vote_without(self, terms, counts, k: int, doc_id: int) -> float:
+        """The vote on an example by the others."""
+        rows, cosines = self.nearest(terms, counts, k + 1)
+        others = self.doc_ids[rows] != doc_id
+        return self.share(rows[others], cosines[others])
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +199,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, settings: Settings = Set
     index = BlockMaxIndex([(r["terms"], r["counts"]) for r in telling], [r["toxic"] for r in telling],
                           [r["doc_id"] for r in telling], rarity, settings.block)
     k = settings.neighbours
-    votes = np.array([index.vote(r["terms"], r["counts"], k, r["doc_id"]) for r in telling]).round(2)
+    votes = np.array([index.vote_without(r["terms"], r["counts"], k, r["doc_id"]) for r in telling])
     steps, rates = _calibration(votes, np.array([r["toxic"] for r in telling], float))
     shared = spark.sparkContext.broadcast(index)
 
@@ -211,10 +207,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, settings: Settings = Set
         index, known = shared.value, {}
 
         def judge(terms, counts):
-            rows, cosines = index.nearest(terms, counts, k)
+            rows, cosines = index.nearest(terms, counts, k) if terms else ((), ())
             if not len(rows):
                 return plain, []
-            at = max(0, int(np.searchsorted(steps, round(index.vote(terms, counts, k), 2), "right")) - 1)
+            at = max(0, int(np.searchsorted(steps, index.share(rows, cosines), "right")) - 1)
             return float(rates[at]), [{"doc_id": int(index.doc_ids[r]), "cosine": float(c), "toxic": int(index.labels[r])}
                                       for r, c in zip(rows[:3], cosines[:3], strict=True)]
 
