@@ -55,10 +55,12 @@ def document_token_counts(spark: SparkSession, folder: str, end_id: int, width:
     carried = found.select("path", "block", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
         "path", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
         (F.coalesce(F.max("last").over(earlier), F.lit(-1)) + 1).alias("opened"))
-    ended = found.select("path", "block", "ends", F.posexplode("ends").alias("nth", "end")).join(
-        carried, ["path", "block"])
-    start = F.when(F.col("nth") == 0, F.col("opened")).otherwise(F.try_element_at("ends", F.col("nth")) + 1)
-    ended = ended.select("path", (F.col("before") + F.col("nth")).alias("document"), start.alias("start"), "end")
+    # Each end is paired with the one before it while they are still in one array, so that no row carries the array.
+    pairs = F.transform("ends", lambda end, n: F.struct(
+        n.alias("nth"), (F.get("ends", n - 1) + 1).alias("start"), end.alias("end")))
+    ended = found.select("path", "block", F.inline(pairs)).join(carried, ["path", "block"])
+    ended = ended.select("path", (F.col("before") + F.col("nth")).alias("document"),
+                         F.coalesce("start", "opened").alias("start"), "end")
     open_end = found.groupBy("path").agg(
         F.sum(F.size("ends")).alias("document"), (F.coalesce(F.max(F.array_max("ends")), F.lit(-1)) + 1).alias("start"),
         F.max("stop").alias("end")).where("end > start")
