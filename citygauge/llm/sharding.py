@@ -52,9 +52,12 @@ def place(rows: DataFrame, shards: list[str], key: str = "doc_id", slots: int =
 
 def write_shards(rows: DataFrame, folder: str, shards: list[str], key: str = "doc_id", slots: int = SLOTS,
                  rows_per_file: int = 1_000_000) -> DataFrame:
-    """Write ``rows`` to one subfolder ``shard=...`` of ``folder`` for each shard, and return them from there."""
+    """Write ``rows`` to one subfolder ``shard=...`` of ``folder`` for each shard, and return them from there.
+
+    A shard that one key fills with many rows is written by several tasks.
+    """
     placed = place(rows, shards, key, slots)
-    (placed.repartition(len(shards), "shard").write.option("maxRecordsPerFile", rows_per_file)
+    (placed.hint("rebalance", F.col("shard")).write.option("maxRecordsPerFile", rows_per_file)
      .partitionBy("shard").parquet(folder))
     spark: SparkSession = rows.sparkSession
     return spark.read.schema(placed.schema).parquet(folder)

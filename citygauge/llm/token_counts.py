@@ -19,9 +19,14 @@ from .support import map_batches, stage
 BLOCK_TOKENS = 1 << 22
 
 
-def document_token_counts(spark: SparkSession, folder: str, end_id: int, width: int = 2,
-                          block_tokens: int = BLOCK_TOKENS, pattern: str = "*") -> DataFrame:
-    """(path, document, start, n_tokens, ended) for every document of the flat files in ``folder``.
+def flat_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """(path, length) of all files below ``folder`` whose name fits ``pattern``; their contents are not read."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+            .load(folder).select("path", "length"))
+
+
+def document_token_counts(files: DataFrame, end_id: int, width: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """(path, document, start, n_tokens, ended) for every document of the flat ``files`` (path, length in bytes).
 
     ``document`` counts from 0 within its file and ``start`` is its first token
     there. ``n_tokens`` leaves out the end id, so an empty document has 0. Tokens
@@ -43,11 +48,9 @@ def document_token_counts(spark: SparkSession, folder: str, end_id: int, width:
                      pa.ListArray.from_arrays(pa.array([0, len(ends)], pa.int32()), pa.array(ends, pa.int64()))],
                     ["path", "block", "stop", "ends"])
 
-    # Only names and sizes are read here, not the contents.
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-             .load(folder).select("path", "length").where("length > 0"))
     tokens = F.ceil(F.col("length") / F.lit(width))
-    blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((tokens - 1) / block_tokens))))
+    last = F.floor((tokens - 1) / block_tokens)
+    blocks = files.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
     found = stage(map_batches(blocks.repartition(max(1, blocks.count()), "path", "block"), batches,
                               "path string, block long, stop long, ends array<long>"), "separators")
 

@@ -110,7 +110,8 @@ def test_token_counts_over_block_edges(spark, scratch):
     ids = [n for size in sizes for n in [5] * size + [9]] + [5, 5]
     np.array(ids, "<u2").tofile(f"{scratch}/a.bin")
     open(f"{scratch}/empty.bin", "wb").close()
-    rows = sorted(token_counts.document_token_counts(spark, scratch, 9, block_tokens=8).collect(), key=lambda r: r.document)
+    rows = sorted(token_counts.document_token_counts(token_counts.flat_files(spark, scratch), 9, block_tokens=8).collect(),
+                  key=lambda r: r.document)
     assert [(r.document, r.n_tokens, r.ended) for r in rows] == [*((n, s, True) for n, s in enumerate(sizes)), (6, 2, False)]
 
 
