@@ -9,6 +9,8 @@ new chunks reach the BPE model. Ids equal ``Tokenizer.encode`` on the whole text
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from string import punctuation
 
 import regex
 from tokenizers import Tokenizer
@@ -31,14 +33,23 @@ def _byte_alphabet() -> dict[int, str]:
 class _Chunks(dict):
     """Ids by chunk without its leading blank; None for a chunk that the cut does not cover."""
 
-    def __init__(self, encode, capacity: int):
+    def __init__(self, encode, word, marks, capacity: int):
         super().__init__()
-        self.encode, self.capacity = encode, capacity
+        self.encode, self.word, self.marks, self.capacity = encode, word, marks, capacity
 
     def __missing__(self, chunk: str) -> bytes | None:
         if len(self) >= self.capacity:
             self.clear()
         broken = chunk[:1] == "\n"
+        if chunk.isascii():  # most new chunks are one word, perhaps with marks behind it
+            bare = chunk.rstrip(punctuation)
+            word = bare[1:] if broken else bare
+            if word.isalpha():
+                ids = self.word(word, True) if broken else self.get(word) or self.word(word)
+                if len(bare) < len(chunk):
+                    ids += self.marks(chunk[len(bare):])
+                self[chunk] = ids
+                return ids
         first = chunk[1:2] if broken else chunk[:1]
         if not first or first.isspace() or chunk[-1].isspace():
             ids = None
@@ -64,30 +75,35 @@ class Encoder:
         alphabet = _byte_alphabet()
         self.spelling = {i: alphabet[i] for i in range(256)}
         self.model = self.tokenizer.model
+        self.tokenize = self.model.tokenize
         if self.byte_level:
             self.model._resize_cache(0)  # this class keeps its own
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.blank = alphabet[ord(" ")]
-        self.marks = {m: self._merged(m) for m in ".,"} if self.byte_level else {}
-        self.chunks = _Chunks(self._chunk, cached_chunks)
+        self.line_break = self._merged("\n") if self.byte_level else b""
+        self.chunks = _Chunks(self._chunk, self._word, lru_cache(4096)(self._merged), cached_chunks)
 
     def _whole(self, text: str) -> bytes:
         return b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
+    def _word(self, word: str, broken: bool = False) -> bytes:
+        """A word of ASCII letters or digits after a blank, or after a line break."""
+        packed = self.packed
+        if broken:
+            return self.line_break + b"".join([packed[t.id] for t in self.tokenize(word)])
+        return b"".join([packed[t.id] for t in self.tokenize(self.blank + word)])
+
     def _merged(self, token: str) -> bytes:
         if token.isascii() and token[1:].isalnum() and token[0] == " ":
-            return b"".join([self.packed[t.id] for t in self.model.tokenize(self.blank + token[1:])])
+            return self._word(token[1:])
         spelled = token.encode().decode("latin-1").translate(self.spelling)
-        return b"".join([self.packed[t.id] for t in self.model.tokenize(spelled)])
+        return b"".join([self.packed[t.id] for t in self.tokenize(spelled)])
 
     def _chunk(self, text: str) -> bytes:
         if not text.isascii() and ODD_CHARACTER.search(text):
             return self._whole(text)
-        if text[0] == " ":
-            if text[1:].isalpha():
-                return self._merged(text)
-            if text[-1] in self.marks and text[1:-1].isalpha():  # the word alone is often known already
-                return (self.chunks.get(text[1:-1]) or self._merged(text[:-1])) + self.marks[text[-1]]
+        if text[0] == " " and text[1:].isalpha():
+            return self._merged(text)
         return b"".join([self._merged(token) for token in PRE_TOKENS.findall(text)])
 
     def ids(self, text: str | None) -> bytes:

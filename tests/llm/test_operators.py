@@ -33,7 +33,7 @@ def test_encoder_equals_the_library():
     encoder, library = Encoder(vocabulary()), Tokenizer.from_file(vocabulary())
     library.encode_special_tokens = True
     rng = random.Random(3)
-    parts = ["a", "Bc", " ", " ", "\n", "\t", ".", ",", "'s", "9", "é", "½", "中", "🙂", "\x85", " ", "\x1c", "<|endoftext|>"]
+    parts = ["a", "Bc", "$#", "'", "_", " ", " ", "\n", "\t", ".", ",", "'s", "9", "é", "½", "中", "🙂", "\x85", " ", "\x1c", "<|endoftext|>"]
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
