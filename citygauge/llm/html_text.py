@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -31,7 +32,11 @@ DROPPED_WORDS = set("""ad ads advert adverts advertisement advertising banner br
     notice popup promo promotion related reply replies respond search share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split())
 HEADER_WORDS = {"header", "masthead", "banner"}
-WHOLE = {"html", "body", "article", "main"}
+# Words of parts that can be longer than the article itself.
+LONG_WORDS = set("comment comments consent cookie cookies disqus replies reply respond".split())
+ARTICLE = {"article", "main"}
+WHOLE = {"html", "body"} | ARTICLE
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # A start tag closes an open element of these kinds.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -42,18 +47,23 @@ BARRIERS = {"ul", "ol", "dl", "table", "article", "main", "section", "div", "bod
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _words(name: str) -> set[str] | frozenset[str]:
+    return {w.lower() for w in NAME_PARTS.findall(name)} if name.strip() else frozenset()
+
+
 class Element:
     """A tag with its texts and elements in page order, and the figures of everything below it."""
 
-    __slots__ = ("tag", "words", "hidden", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "words", "id_words", "hidden", "parent", "parts", "chars", "tags", "link_chars", "link_tags",
+                 "prose", "density")
 
     def __init__(self, tag: str, attributes: list, parent: Element | None):
         given = dict(attributes)
-        named = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
-        self.words = {w.lower() for w in NAME_PARTS.findall(named)} if named.strip() else frozenset()
+        self.words = _words(f"{given.get('class') or ''} {given.get('role') or ''}")
+        self.id_words = _words(given.get("id") or "")
         self.hidden = "hidden" in given or "display:none" in (given.get("style") or "").replace(" ", "")
         self.tag, self.parent, self.parts = tag, parent, []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.prose = 0
         self.density = 0.0
 
     def within(self, tags: set[str]) -> bool:
@@ -62,6 +72,12 @@ class Element:
             at = at.parent
         return at is not None
 
+    def above(self) -> Iterator[Element]:
+        at = self.parent
+        while at is not None:
+            yield at
+            at = at.parent
+
 
 class _Tree(HTMLParser):
     """Builds elements, closing what the page leaves open."""
@@ -105,17 +121,67 @@ class _Tree(HTMLParser):
         self.at.parts.append(data)
 
 
-def _dropped(element: Element) -> bool:
+def _never_text(element: Element) -> bool:
+    return element.tag not in WHOLE and (element.tag in DROPPED or element.hidden)
+
+
+def _names(element: Element) -> set[str] | frozenset[str]:
+    """Words that tell what an element is for. The id of a heading or section often just repeats its title."""
+    ids = element.id_words
+    if ids & (DROPPED_WORDS | HEADER_WORDS):
+        section = element.tag == "section" or "section" in element.words
+        if element.within(HEADINGS) or section and (element.within(ARTICLE) or not ids <= DROPPED_WORDS):
+            return element.words
+    return element.words | ids
+
+
+def _beside_article(element: Element) -> bool:
+    """Whether tag or names mark a menu, sidebar, notice, form or the like."""
     if element.tag in WHOLE:
         return False
-    if element.tag in DROPPED or element.hidden or element.words & DROPPED_WORDS:
+    names = _names(element)
+    if names & DROPPED_WORDS:
         return True
-    if element.tag == "header" or element.words & HEADER_WORDS:
-        return not element.within({"article", "main"})
+    if element.tag == "header" or names & HEADER_WORDS:
+        return not element.within(ARTICLE)
     return element.tag == "form" and not any(
         isinstance(p, Element) and p.tag in {"article", "main", "div", "section", "h1"} for p in element.parts)
 
 
+def _dropped(elements: list[Element], body: Element) -> set[Element]:
+    """Elements that are no part of the article, with all below them.
+
+    A name such as "has-sidebar" can also belong to a frame around the article.
+    An element that holds the marked article, or most of the text, is therefore kept.
+    """
+    never = set()
+    for element in elements:  # parents come before their children
+        if element.parent in never or _never_text(element):
+            never.add(element)
+    marked = [e for e in elements if e.tag in ARTICLE and e not in never and not e.words & DROPPED_WORDS]
+    article = max(marked, key=lambda e: e.prose, default=None)
+    frames = set(article.above()) if article else set()
+    titled = {up for e in elements if e.tag == "h1" for up in e.above()}
+    whole = article or body
+    for element in elements:  # comments and consent texts do not count as the page's text
+        if (element.parent in never or element not in never and element.tag not in WHOLE and element not in frames
+                and element not in titled and _names(element) & LONG_WORDS):
+            if element.parent not in never:
+                for up in element.above():
+                    up.prose -= element.prose
+            never.add(element)
+
+    def frame(element: Element) -> bool:
+        return element in frames or (2 * element.prose > whole.prose
+                                     and (article is None or article in element.above()))
+
+    dropped = set()
+    for element in elements:
+        if element.parent in dropped or element in never or _beside_article(element) and not frame(element):
+            dropped.add(element)
+    return dropped
+
+
 def _density(element: Element, body: Element) -> float:
     """Characters per tag, less for more link text and link tags compared with the body."""
     chars, links = element.chars, element.link_chars
@@ -128,14 +194,14 @@ def _density(element: Element, body: Element) -> float:
     return per_tag * max(0.0, math.log(max(share, 1e-9), base) if base > 1 else math.log(max(share, 1e-9)))
 
 
-def _texts(element: Element) -> str:
-    """Text of a subtree, with a blank wherever a block or line ends."""
+def _texts(element: Element, dropped: set[Element]) -> str:
+    """Text of a subtree without the dropped elements, with a blank wherever a block or line ends."""
     out, stack = [], [element]
     while stack:
         at = stack.pop()
         if isinstance(at, str):
             out.append(at)
-        elif not (at is not element and _dropped(at)):
+        elif at is element or at not in dropped:
             inline = at.tag in INLINE
             stack += [*([] if inline else [" "]), *reversed(at.parts), *([] if inline else [" "])]
     return " ".join("".join(out).split())
@@ -148,12 +214,11 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    dropped = set()
-    for element in tree.elements:  # parents come before their children
-        if element.parent in dropped or _dropped(element):
-            dropped.add(element)
     for element in reversed(tree.elements):
-        element.chars += sum(len(p.strip()) for p in element.parts if isinstance(p, str))
+        loose = sum(len(p.strip()) for p in element.parts if isinstance(p, str))
+        element.chars, element.prose = element.chars + loose, element.prose + loose
+        if element.tag == "a" or _never_text(element):
+            element.prose = 0
         if element.tag in {"script", "style", "head"}:
             element.chars = element.tags = 0
         if element.tag == "a":
@@ -161,8 +226,10 @@ def main_text(html: str | None) -> str:
         if element.parent is not None:
             up = element.parent
             up.chars, up.tags = up.chars + element.chars, up.tags + element.tags + 1
+            up.prose += element.prose
             up.link_chars, up.link_tags = up.link_chars + element.link_chars, up.link_tags + element.link_tags
     body = next((e for e in tree.elements if e.tag == "body"), tree.root)
+    dropped = _dropped(tree.elements, body)
     best, most = body, -1.0
     for element in tree.elements:
         element.density = _density(element, body)
@@ -176,10 +243,10 @@ def main_text(html: str | None) -> str:
     threshold = (best.density + body.density) / 2
     top = best
     while top.parent is not None and top.parent.tag not in {"body", "html"} and (
-            top.within({"article", "main"}) and top.tag not in {"article", "main"}
+            top.within(ARTICLE) and top.tag not in ARTICLE
             or top.parent.density >= threshold):
         top = top.parent
-    return _texts(top)
+    return _texts(top, dropped)
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -186,3 +186,12 @@ def test_main_text_leaves_out_surroundings(spark):
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (3, "v", "<p>a<p>b")],
                                   "page_id long, url string, html string")
     assert sorted((r.page_id, len(r.text)) for r in extract_text(pages).collect()) == [(1, 57), (2, 0), (3, 0), (3, 3)]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_looks_into_frames_with_telling_names(tag):
+    first, second = prose(1, 60), prose(2, 60)
+    page = f"""<body><div class="layout has-sidebar"><div class="content-sidebar-wrap"><{tag}><h1>Title</h1><p>{first}</p>
+        <h2 id="search-algorithms">Search</h2><section id="related-work"><p>{second}</p></section></{tag}></div>
+        <div class="sidebar"><p>{prose(3, 20)}</p></div><div id="comments"><p>{prose(4, 300)}</p></div></div></body>"""
+    assert main_text(page) == f"Title {first} Search {second}"
