@@ -3,7 +3,8 @@
 Every element of a page gets the number of characters per tag below it, adjusted
 for the share of link text. The container whose children's densities sum highest
 holds the article. Its surroundings are taken in as far up as they stay dense
-compared with the whole body.
+compared with the whole body, and, if no element is marked as the article, as far
+up as there is more running text beside it.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ LONG_WORDS = set("comment comments consent cookie cookies disqus replies reply r
 ARTICLE = {"article", "main"}
 WHOLE = {"html", "body"} | ARTICLE
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Characters outside links from which on a block beside the article counts as running text.
+RUNNING_TEXT = 40
 # A start tag closes an open element of these kinds.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -194,6 +197,20 @@ def _density(element: Element, body: Element) -> float:
     return per_tag * max(0.0, math.log(max(share, 1e-9), base) if base > 1 else math.log(max(share, 1e-9)))
 
 
+def _surroundings(best: Element, body: Element, dropped: set[Element]) -> tuple[Element, set[Element]]:
+    """The highest element with running text or a title beside ``best``, and the lists of links on the way there."""
+    top, at, menus = best, best, set()
+    while at is not body and at.parent is not None:
+        beside = [p for p in at.parent.parts if p is not at and p not in dropped]
+        lists = {p for p in beside if isinstance(p, Element) and p.link_tags > 1 and p.link_chars > p.prose}
+        if any(len(p.strip()) >= RUNNING_TEXT if isinstance(p, str) else p.tag == "h1" or p.prose >= RUNNING_TEXT
+               for p in beside if p not in lists):
+            top = at.parent
+        menus |= lists
+        at = at.parent
+    return top, menus
+
+
 def _texts(element: Element, dropped: set[Element]) -> str:
     """Text of a subtree without the dropped elements, with a blank wherever a block or line ends."""
     out, stack = [], [element]
@@ -246,6 +263,9 @@ def main_text(html: str | None) -> str:
             top.within(ARTICLE) and top.tag not in ARTICLE
             or top.parent.density >= threshold):
         top = top.parent
+    if not top.within(ARTICLE):
+        top, menus = _surroundings(top, body, dropped)
+        dropped |= menus
     return _texts(top, dropped)
 
 

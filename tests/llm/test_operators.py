@@ -188,6 +188,15 @@ def test_main_text_leaves_out_surroundings(spark):
     assert sorted((r.page_id, len(r.text)) for r in extract_text(pages).collect()) == [(1, 57), (2, 0), (3, 0), (3, 3)]
 
 
+def test_main_text_keeps_every_section_without_an_article_element():
+    sections = [[prose(10 * n + k, 45) for k in range(5 - n)] for n in range(3)]
+    menu = "<div><a href=x>First entry</a> <a href=y>Second entry</a></div>"
+    body = "".join(f"<section>{''.join(f'<p>{p}</p>' for p in s)}</section>" for s in sections)
+    expected = " ".join(p for s in sections for p in s)
+    assert main_text(f"<body>{menu}{body}<footer>f</footer></body>") == expected
+    assert main_text(f"<body><div>{body.replace('</section><section>', '</section></div><div><section>')}</div></body>") == expected
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_main_text_looks_into_frames_with_telling_names(tag):
     first, second = prose(1, 60), prose(2, 60)
