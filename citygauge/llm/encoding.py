@@ -3,7 +3,8 @@
 Byte-level BPE never merges across the boundary before a blank or line break
 that is followed by a visible character. A text is therefore cut there, and
 the ids of each distinct chunk are looked up in a bounded cache, so that only
-new chunks reach the BPE model. Ids equal ``Tokenizer.encode`` on the whole text.
+new chunks reach the BPE model. Ids equal ``Tokenizer.encode`` on the whole text;
+texts that contain an added token, such as "<|endoftext|>", are left to it.
 """
 
 from __future__ import annotations
@@ -62,13 +63,16 @@ class _Chunks(dict):
 class Encoder:
     """Token ids of whole texts, as bytes of little-endian unsigned 32-bit ids.
 
-    ``cached_chunks`` bounds the memory: about 180 bytes for each chunk. Text
-    that spells a special token is ordinary text.
+    ``cached_chunks`` bounds the memory: about 180 bytes for each chunk. With
+    ``spell_special``, text that spells a special token is ordinary text; else
+    it becomes that token, as the library has it by default.
     """
 
-    def __init__(self, path: str, cached_chunks: int = 1_000_000):
+    def __init__(self, path: str, cached_chunks: int = 1_000_000, spell_special: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = spell_special
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()
+                      if not (spell_special and t.special)]
         pre = self.tokenizer.pre_tokenizer
         self.byte_level = (type(pre).__name__ == "ByteLevel" and not pre.add_prefix_space and pre.use_regex
                            and self.tokenizer.normalizer is None)
@@ -112,6 +116,9 @@ class Encoder:
             return b""
         if not self.byte_level:
             return self._whole(text)
+        for token in self.added:
+            if token in text:
+                return self._whole(text)
         head, *rest = text.replace("\n", " \n").split(" ")
         try:
             if head and not head[-1].isspace():
@@ -121,14 +128,14 @@ class Encoder:
         return self._chunk(text)
 
 
-_encoders: dict[str, Encoder] = {}
+_encoders: dict[tuple[str, bool], Encoder] = {}
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, spell_special: bool = False) -> Encoder:
     """The encoder of a vocabulary file, loaded once in each Python worker."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    if (path, spell_special) not in _encoders:
+        _encoders[path, spell_special] = Encoder(path, spell_special=spell_special)
+    return _encoders[path, spell_special]
 
 
 def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:

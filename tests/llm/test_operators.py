@@ -29,9 +29,11 @@ ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "word"), (5, prose(5)), (5, prose(
        (8, "Ünïcode ½ 中文 🙂 <|endoftext|>")]
 
 
-def test_encoder_equals_the_library():
-    encoder, library = Encoder(vocabulary()), Tokenizer.from_file(vocabulary())
-    library.encode_special_tokens = True
+@pytest.mark.parametrize("spell_special", [False, True])
+def test_encoder_equals_the_library(spell_special):
+    encoder, library = Encoder(vocabulary(), spell_special=spell_special), Tokenizer.from_file(vocabulary())
+    if spell_special:
+        library.encode_special_tokens = True
     rng = random.Random(3)
     parts = ["a", "Bc", "$#", "'", "_", " ", " ", "\n", "\t", ".", ",", "'s", "9", "é", "½", "中", "🙂", "\x85", " ", "\x1c", "<|endoftext|>"]
     for _ in range(3000):
