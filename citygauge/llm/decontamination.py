@@ -18,7 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .support import stage
+from .support import leave_out, stage, with_row_key
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Windows in one broadcast; each takes a few hundred bytes.
@@ -124,10 +124,6 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, **c
 
 
 def uncontaminated(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows of ``docs`` without any window of an item, columns unchanged.
-
-    All rows of a doc_id go if one of them has a hit. Rows without doc_id stay
-    only if no such row has one.
-    """
-    hit = contamination(docs, items, window_words).where("n_hit > 0").select(F.col("doc_id").alias("hit id")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit id")), "left_anti")
+    """The rows of ``docs`` without any window of an item, each judged by its own text, columns unchanged."""
+    keyed = with_row_key(docs, "doc_id", "text")
+    return leave_out(keyed, contamination(keyed, items, window_words, doc_id="row key").where("n_hit > 0").select("doc_id"))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .support import draw, map_batches, stage
+from .support import draw, leave_out, map_batches, stage, with_row_key
 
 ABSTAIN, FINE, JUNK = 0, 1, 2
 BUCKETS = 4096
@@ -136,24 +136,28 @@ def fit_scorer(rows: list[tuple[list[int], list[float]]], target: np.ndarray, ro
 
 
 def quality_scores(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                   training_texts: int = TRAINING_TEXTS) -> DataFrame:
-    """(doc_id, quality, weak_junk, kept) for every row of ``docs``.
+                   training_texts: int = TRAINING_TEXTS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, quality, weak_junk, kept) and the columns ``keep`` for every row of ``docs``.
 
     ``quality`` is the scorer's probability that a text is no junk, ``weak_junk``
     what the heuristics alone say; ``kept`` marks a quality of at least 0.5. Null,
     empty and blank texts have quality 0 and no vote. Repeated rows each get a
     row; other columns are not used.
     """
+    carried = [f"`{name}`" for name in keep]
+    kept_schema = "".join(f", `{name}` {kind}" for name, kind in docs.select(*carried).dtypes)
+
     def batches(source):
         for batch in source:
             found = [describe(t.as_py()) or (None, None, None) for t in batch.column(1)]
             kinds = (pa.int32(), pa.list_(pa.int32()), pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds))],
-                ["doc_id", "votes", "buckets", "amounts"])
+                [batch.column(0), *(pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)),
+                 *batch.columns[2:]], ["doc_id", "votes", "buckets", "amounts", *keep])
 
-    described = stage(map_batches(docs.select(F.col(doc_id).cast("long"), F.col(text)), batches,
-                                  "doc_id long, votes int, buckets array<int>, amounts array<float>"), "quality-features")
+    described = stage(map_batches(docs.select(F.col(doc_id).cast("long"), F.col(text), *carried), batches,
+                                  f"doc_id long, votes int, buckets array<int>, amounts array<float>{kept_schema}"),
+                      "quality-features")
     voted = described.where("votes is not null")
     # At most three to the power of the number of heuristics rows.
     junk = junk_probabilities({r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()})
@@ -172,14 +176,15 @@ def quality_scores(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             quality = np.where(known, 1 / (1 + np.exp(np.clip(margin, -50, 50))), 0.0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(quality), pa.array([junk.get(v) for v in votes.to_pylist()], pa.float64()),
-                 pa.array(known & (quality >= THRESHOLD))], ["doc_id", "quality", "weak_junk", "kept"])
+                 pa.array(known & (quality >= THRESHOLD)), *batch.columns[4:]],
+                ["doc_id", "quality", "weak_junk", "kept", *keep])
 
     filled = described.select("doc_id", "votes", *[F.coalesce(c, F.array().cast(kind)).alias(c) for c, kind in (
-        ("buckets", "array<int>"), ("amounts", "array<float>"))])
-    return map_batches(filled, scored, "doc_id long, quality double, weak_junk double, kept boolean")
+        ("buckets", "array<int>"), ("amounts", "array<float>"))], *carried)
+    return map_batches(filled, scored, f"doc_id long, quality double, weak_junk double, kept boolean{kept_schema}")
 
 
 def good_quality(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps, columns unchanged; all rows of a doc_id go if one is rejected."""
-    rejected = quality_scores(docs).where("not kept").select(F.col("doc_id").alias("rejected id")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected id")), "left_anti")
+    """The rows of ``docs`` that the classifier keeps, each judged by its own text, columns unchanged."""
+    keyed = with_row_key(docs, "doc_id", "text")
+    return leave_out(keyed, quality_scores(keyed, keep=("row key",)).where("not kept").select("row key"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .support import stage
+from .support import leave_out, stage, with_row_key
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -204,6 +204,6 @@ def quality_verdicts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
 
 
 def acceptable(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass all rules, columns unchanged; all rows of a doc_id go if one fails."""
-    failed = quality_verdicts(docs).where("not kept").select(F.col("doc_id").alias("failed id")).distinct()
-    return docs.join(failed, F.col("doc_id").eqNullSafe(F.col("failed id")), "left_anti")
+    """The rows of ``docs`` that pass all rules, each judged by its own text, columns unchanged."""
+    keyed = with_row_key(docs, "doc_id", "text", *GROUP)
+    return leave_out(keyed, quality_verdicts(keyed, doc_id="row key").where("not kept").select("doc_id"))

@@ -32,6 +32,22 @@ def draw(df: DataFrame, rows: int, *columns: str) -> DataFrame:
     return df if total <= rows else df.where(F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < int(1e6 * rows / total))
 
 
+def with_row_key(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` with "row key", 128 bits from ``columns``: equal for rows that agree in all of them, nulls included.
+
+    A verdict that depends on these columns alone can be joined back to its rows by
+    this key, whether or not their ids are known and unique.
+    """
+    parts = [part for c in columns for part in (F.col(c), F.col(c).isNull())]
+    return docs.withColumn("row key", F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b")))
+
+
+def leave_out(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose "row key" is not in the only column of ``rejected``, without that key."""
+    keys = rejected.toDF("rejected key").distinct()
+    return keyed.join(keys, F.col("row key") == F.col("rejected key"), "left_anti").drop("row key")
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable on the executors."""

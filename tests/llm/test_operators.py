@@ -206,3 +206,16 @@ def test_main_text_looks_into_frames_with_telling_names(tag):
         <h2 id="search-algorithms">Search</h2><section id="related-work"><p>{second}</p></section></{tag}></div>
         <div class="sidebar"><p>{prose(3, 20)}</p></div><div id="comments"><p>{prose(4, 300)}</p></div></div></body>"""
     assert main_text(page) == f"Title {first} Search {second}"
+
+
+def test_filters_reject_rows_not_ids(spark, documents):
+    item = "one two three four five six seven eight nine ten eleven twelve"
+    clean = [(None, prose(1)), (None, prose(2)), (7, prose(3)), *((100 + n, prose(100 + n)) for n in range(60))]
+    expected = sorted(text for _, text in clean)
+    junk = " ".join(w.upper() + "!!***" for w in prose(4).split())
+    for filtered in (quality_model.good_quality(documents(*clean, (None, junk), (7, junk), (None, ""))),
+                     quality_rules.acceptable(documents(*clean, (None, "too short"), (7, "too short"), (None, None))),
+                     decontamination.uncontaminated(documents(*clean, (None, item), (7, item)), spark.createDataFrame(
+                         [(1, item)], "item_id long, text string"))):
+        assert filtered.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert sorted(r.text for r in filtered.collect()) == expected
