@@ -23,11 +23,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .support import map_batches, stage
+from .support import leave_out, map_batches, stage, with_row_key
 
 SEED = 42
 # Words are hashed in slices, so that a very long text needs little memory.
@@ -57,16 +57,20 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(ones * 2 > total, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """(doc_id, fingerprint) with the fingerprint as a signed long; a null text has no words."""
+def fingerprints(docs: DataFrame, shingle_words: int, text: str = "text", doc_id: str = "doc_id",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fingerprint) and the columns ``keep``, the fingerprint as a signed long; a null text has no words."""
+    carried = [f"`{name}`" for name in keep]
+    kept_schema = "".join(f", `{name}` {kind}" for name, kind in docs.select(*carried).dtypes)
+
     def batches(source):
         for batch in source:
             prints = [simhash(t, shingle_words) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64()), *batch.columns[2:]],
+                                             ["doc_id", "fingerprint", *keep])
 
-    return map_batches(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
-                       batches, "doc_id long, fingerprint long")
+    return map_batches(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), *carried),
+                       batches, f"doc_id long, fingerprint long{kept_schema}")
 
 
 class PivotTable:
@@ -179,6 +183,18 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     return map_batches(keys.repartition("key").sortWithinPartitions("key"), linked, "a long, b long")
 
 
+def _first_of_groups(prints: DataFrame, first: Column, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(fingerprint, group) of every distinct fingerprint, and (group, first) with the least ``first`` of its rows.
+
+    Fingerprints are linked whether or not their documents have ids.
+    """
+    nodes = stage(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    components = connected_components(links(nodes.select("fingerprint", F.col("fingerprint").alias("node")), max_bits))
+    grouped = nodes.join(components, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), "first")
+    return grouped.select("fingerprint", "group"), grouped.groupBy("group").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, text: str = "text",
                     doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
@@ -186,26 +202,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     Fingerprints that differ in at most ``max_bits`` bits are linked, and
     ``component_id`` is the smallest doc_id reachable over links, the document
     itself included. Null, empty and blank texts share fingerprint 0. Repeated
-    rows each get a row. A row without doc_id gets the component of its
-    fingerprint, or null if no document with an id has that fingerprint.
+    rows each get a row. Rows without doc_id link others as any row does;
+    ``component_id`` is null if no document of the component has an id.
     """
     prints = stage(fingerprints(docs, shingle_words, text, doc_id), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    components = connected_components(links(nodes.where("node is not null"), max_bits))
-    labelled = nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    groups, first = _first_of_groups(prints, F.col("doc_id"), max_bits)
+    labelled = groups.join(first, "group").select("fingerprint", F.col("first").alias("component_id"))
     return prints.join(labelled, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group of near duplicates, columns unchanged.
+    """One row of ``docs`` for each group of near duplicates, columns unchanged.
 
-    Rows without doc_id are kept: nothing shows that another row stands for
-    them. Repeated rows of a kept document are reduced to one.
+    It is the row with the smallest doc_id; rows without doc_id come last.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    keyed = with_row_key(docs, "doc_id", "text")
+    prints = stage(fingerprints(keyed, shingle_words, keep=("row key",)), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id"), F.col("row key").alias("key"))
+    first = _first_of_groups(prints, order, max_bits)[1].select(F.col("first.key").alias("first key"))
+    rows = prints.groupBy("row key").count()
+    others = rows.join(first, F.col("row key") == F.col("first key"), "left_anti").select("row key")
+    repeated = stage(rows.where("count > 1").select("row key"), "repeated-rows")
+    # Rows that agree in id and text are reduced to one; only these are grouped.
+    once = leave_out(keyed.join(repeated, "row key", "left_semi").dropDuplicates(["row key"]), others)
+    return leave_out(keyed, others.union(repeated)).unionByName(once)

@@ -219,3 +219,16 @@ def test_filters_reject_rows_not_ids(spark, documents):
                          [(1, item)], "item_id long, text string"))):
         assert filtered.columns == ["doc_id", "text", "lang", "source", "n_chars"]
         assert sorted(r.text for r in filtered.collect()) == expected
+
+
+def test_near_duplicates_do_not_depend_on_ids(documents, monkeypatch):
+    # Texts "0", "3", ... stand for fingerprints with these bits.
+    monkeypatch.setattr(near_duplicates, "fingerprints", lambda docs, *_, keep=(), **__: docs.select(
+        "doc_id", F.col("text").cast("long").alias("fingerprint"), *[F.col(f"`{c}`") for c in keep]))
+    far = str(0xFF00)
+    docs = documents((1, "0"), (None, "3"), (2, "15"), (1, far), (None, str(0xFF0000)), (None, str(0xFF0000)), (2, "15"))
+    groups = {(r.doc_id, r.fingerprint, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert groups == {(1, 0, 1), (None, 3, 1), (2, 15, 1), (1, 0xFF00, 1), (None, 0xFF0000, None)}
+    kept = near_duplicates.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, str(0xFF0000)), (1, "0"), (1, far)]
