@@ -23,13 +23,18 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_bound(rows: int, total: int) -> int:
+    """The signed 64-bit number below which ``rows`` of ``total`` evenly spread hashes lie."""
+    return 2**64 * rows // total - 2**63
+
+
 def draw(df: DataFrame, rows: int, *columns: str) -> DataFrame:
     """About ``rows`` rows of ``df``, or all if it has fewer, chosen by a hash of ``columns``.
 
     Every task chooses for itself, so no more than the drawn rows are ever moved.
     """
     total = df.count()
-    return df if total <= rows else df.where(F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < int(1e6 * rows / total))
+    return df if total <= rows else df.where(F.xxhash64(*columns) < hash_bound(rows, total))
 
 
 def with_row_key(docs: DataFrame, *columns: str) -> DataFrame:

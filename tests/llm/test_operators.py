@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citygauge.llm import (decontamination, near_duplicates, packing, quality_model, quality_rules, sharding, token_counts,
-                           toxicity, wavelet_files)
+from citygauge.llm import (decontamination, near_duplicates, packing, quality_model, quality_rules, sharding, support,
+                           token_counts, toxicity, wavelet_files)
 from citygauge.llm.encoding import Encoder, vocabulary
 from citygauge.llm.html_text import extract_text, main_text
 
@@ -232,3 +232,11 @@ def test_near_duplicates_do_not_depend_on_ids(documents, monkeypatch):
     kept = near_duplicates.one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, str(0xFF0000)), (1, "0"), (1, far)]
+
+
+def test_samples_keep_their_size_on_very_large_tables(spark, monkeypatch):
+    rows = spark.range(200_000)
+    monkeypatch.setattr(type(rows), "count", lambda _: 10**11)  # as if these were some of very many rows
+    drawn = len(support.draw(rows, 10**9, "id").collect())
+    assert 1800 < drawn < 2200
+    assert (support.hash_bound(20_000, 10**11) + 2**63) / 2**64 == pytest.approx(2e-7)
