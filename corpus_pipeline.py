@@ -3,8 +3,8 @@
 Every stage takes the documents that the one before kept, and all of them; each
 is written to the shared folder and read back, so a lost executor never repeats
 an earlier stage. The stages pass on the columns of the documents table, and the
-last one returns the pieces of the remaining documents with their places in
-training sequences.
+last one returns the pieces of the remaining documents, token ids included, with
+their places in training sequences; ``packing.sequences`` joins them.
 """
 
 from __future__ import annotations
@@ -44,8 +44,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the remaining documents and place them in sequences of 1024 tokens."""
     apply_settings(spark)
-    pieces = packing.token_pieces(docs, vocabulary(), end_id=2, tokens=1024)
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length"))
+    return packing.pack(packing.token_pieces(docs, vocabulary(), end_id=2, tokens=1024))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from citygauge.llm import (decontamination, near_duplicates, packing, quality_model, quality_rules, sharding, support,
                            token_counts, toxicity, wavelet_files)
 from citygauge.llm.encoding import Encoder, vocabulary
@@ -240,3 +241,14 @@ def test_samples_keep_their_size_on_very_large_tables(spark, monkeypatch):
     drawn = len(support.draw(rows, 10**9, "id").collect())
     assert 1800 < drawn < 2200
     assert (support.hash_bound(20_000, 10**11) + 2**63) / 2**64 == pytest.approx(2e-7)
+
+
+def test_pipeline_pieces_join_to_training_sequences(spark, documents):
+    docs = documents(*[(n, prose(n, 20 + 40 * n)) for n in range(40)])
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    whole = {r.sequence_id: r for r in packing.sequences(packed).collect()}
+    encode, pieces = Encoder(vocabulary()).ids, defaultdict(bytes)
+    for r in sorted(packed.collect(), key=lambda r: (r.doc_id, r.piece)):
+        pieces[r.doc_id] += whole[r.sequence_id].ids[4 * r.offset:4 * (r.offset + r.length)]
+    assert pieces == {r.doc_id: encode(r.text) + (2).to_bytes(4, "little") for r in docs.collect()}
+    assert all(len(r.ids) == 4 * r.n_tokens <= 4096 for r in whole.values())
