@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import apply_settings, run_folder
-from . import (decontamination, html_text, near_duplicates, packing, quality_model, quality_rules,
-               sharding, toxicity, wavelet_files)
+from . import (decontamination, exact_duplicates, html_text, near_duplicates, packing, quality_model, quality_rules,
+               resampling, sharding, toxicity, wavelet_files)
 from .encoding import vocabulary
 
 
@@ -77,3 +77,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document by a scorer that learns from overlapping heuristics."""
     return quality_model.quality_scores(_table(spark, root, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which document stands for each group of equal texts, with a checksum of every text."""
+    docs = _table(spark, root, "documents")
+    summed = docs.select("doc_id", "text", F.sha2(exact_duplicates.normalised("text"), 256).alias("text_sha256"))
+    found = exact_duplicates.exact_duplicates(summed)
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents by how much their words resemble the benchmark's."""
+    drawn = resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=10,
+                                features=resampling.Features(words=1, buckets=10_000), min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
