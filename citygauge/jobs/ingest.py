@@ -76,8 +76,8 @@ def ingest_messages(spark: SparkSession, root: str, as_of=REPORT_AS_OF, threshol
     t = Tables(spark, root)
     wh = _warehouse(spark, "ingest_messages", warehouse)
     stored = wh.stored_readings(t.sensor_reading)
-    outcomes, readings, alerts, letters = ing.message_outcomes(t.reading_message, t.sensor, stored, t.alert_type,
-                                                               threshold, stage=wh.materialize)
+    outcomes, readings, alerts, letters = ing.message_outcomes(
+        t.reading_message, t.sensor, stored, t.alert_type, threshold, wh.materialize, wh.appended_readings())
     outcomes = wh.materialize(outcomes, "outcomes")
     wh.append_alerts(alerts)  # first, so that a stored reading always has its alert
     wh.append_readings(readings)
@@ -91,7 +91,7 @@ def _bulk(spark: SparkSession, root: str, job: str, arrival_stamped: bool, as_of
     wh = _warehouse(spark, job, warehouse)
     stored = wh.stored_readings(t.sensor_reading)
     outcomes, readings, alerts = ing.bulk_outcomes(t.bulk_payload, t.sensor, stored, t.alert_type, arrival_stamped,
-                                                   threshold, stage=wh.materialize)
+                                                   threshold, wh.materialize, wh.appended_readings())
     outcomes = wh.materialize(outcomes, "outcomes")
     wh.append_alerts(alerts)  # first, so that a stored reading always has its alert
     wh.append_readings(readings)

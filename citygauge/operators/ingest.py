@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citygauge.functions.expr import as_timestamp, norm_code
-from citygauge.operators.baseline import score_new_readings
+from citygauge.operators.baseline import capped_measure, day_spans, score_new_readings, within_days
 from citygauge.sources.schemas import MEASURE
 
 # An ISO-8601 date, optionally with a time and a zone offset. Checked before the
@@ -185,7 +185,7 @@ def raise_alerts(flagged: DataFrame, alert_types: DataFrame, threshold=None) ->
     kind = F.broadcast(anomaly_alert_type(alert_types).withColumn("__k", F.lit(1)))
     hits = flagged.where(F.col("is_anomaly")).withColumn("__k", F.lit(1)).join(kind, "__k")
     limit = (F.lit(threshold).cast(MEASURE) if threshold is not None
-             else (F.col("baseline_mean") + F.lit(3) * F.col("baseline_std")).cast(MEASURE))
+             else capped_measure(F.col("baseline_mean") + F.lit(3) * F.col("baseline_std")))
     return hits.select(
         F.col("reading_id").alias("alert_id"), "reading_id", "sensor_id", "alert_type_id",
         F.col("reading_value").cast(MEASURE).alias("trigger_value"), limit.alias("threshold_value"),
@@ -202,22 +202,32 @@ def touch_sensors(sensors: DataFrame, reporting: DataFrame, as_of) -> DataFrame:
 
 
 def score_and_alert(new: DataFrame, stored: DataFrame | None, alert_types: DataFrame, carry: list[str],
-                    threshold=None, stage=None) -> tuple[DataFrame, DataFrame]:
+                    threshold=None, stage=None, ingested: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Score new readings (reading_id, sensor_id, reading_at, reading_value + ``carry``) and raise alerts.
 
-    ``stage``, when given, materialises the scored rows (for example to a
-    staging table) so that everything derived from them reuses one computation.
+    ``ingested`` holds the readings of earlier runs (a part of ``stored``). A
+    reading found there keeps its flag and raises no alert, so a batch can be
+    ingested again at any time, whatever has arrived since. ``stage``, when
+    given, materialises the scored rows (for example to a staging table) so that
+    everything derived from them reuses one computation.
     Returns (scored readings with is_anomaly and alert_raised, alerts).
     """
     carry = list(dict.fromkeys(["reading_id", *carry]))
-    scored = score_new_readings(new, stored, carry)
+    repeated = None
+    if ingested is not None:
+        flags = within_days(ingested, day_spans(new)).select("reading_id", "is_anomaly")
+        repeated = new.select(*carry, "sensor_id", "reading_at", "reading_value").join(flags, "reading_id")
+        new = new.join(flags, "reading_id", "left_anti")
+    scored = score_new_readings(new, stored, carry).withColumn("__stored", F.lit(False))
+    if repeated is not None:
+        scored = scored.unionByName(repeated.withColumn("__stored", F.lit(True)), allowMissingColumns=True)
     if stage is not None:
         scored = stage(scored, "scored")
-    alerts = raise_alerts(scored, alert_types, threshold)
+    alerts = raise_alerts(scored.where(~F.col("__stored")), alert_types, threshold)
     has_type = anomaly_alert_type(alert_types).select(F.lit(True).alias("__typed"), F.lit(1).alias("__k"))
     with_flag = (scored.withColumn("__k", F.lit(1)).join(F.broadcast(has_type), "__k", "left")
                  .withColumn("alert_raised", F.col("is_anomaly") & F.coalesce(F.col("__typed"), F.lit(False)))
-                 .drop("__k", "__typed"))
+                 .drop("__k", "__typed", "__stored"))
     return with_flag, alerts
 
 
@@ -266,12 +276,13 @@ def bulk_elements(payloads: DataFrame, sensors: DataFrame, arrival_stamped: bool
 
 
 def bulk_outcomes(payloads: DataFrame, sensors: DataFrame, stored: DataFrame | None, alert_types: DataFrame,
-                  arrival_stamped: bool = False, threshold=None,
-                  stage=None) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  arrival_stamped: bool = False, threshold=None, stage=None,
+                  ingested: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Ingest bulk elements: outcome per element, new readings and alerts.
 
     Successful elements are scored against stored readings plus all other
-    successful elements. Returns (outcomes, new readings, alerts).
+    successful elements; those among ``ingested`` keep their flag. Returns
+    (outcomes, new readings, alerts).
     """
     labelled = bulk_elements(payloads, sensors, arrival_stamped)
     if stage is not None:
@@ -280,7 +291,7 @@ def bulk_outcomes(payloads: DataFrame, sensors: DataFrame, stored: DataFrame | N
            .select("payload_id", "position", bulk_reading_id(F.col("payload_id"), F.col("position")).alias("reading_id"),
                    "sensor_id", "reading_at", F.col("value").alias("reading_value"), "raw_element"))
     scored, alerts = score_and_alert(new, stored, alert_types, ["payload_id", "position", "raw_element"], threshold,
-                                     stage)
+                                     stage, ingested)
     outcomes = (labelled.select("payload_id", "position", "outcome", "reading_at")
                 .join(scored.select("payload_id", "position", "reading_id", "sensor_id", "is_anomaly", "alert_raised"),
                       ["payload_id", "position"], "left")
@@ -312,11 +323,12 @@ def bulk_summary(payloads: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def message_outcomes(messages: DataFrame, sensors: DataFrame, stored: DataFrame | None, alert_types: DataFrame,
-                     threshold=None, stage=None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+                     threshold=None, stage=None,
+                     ingested: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Ingest queue messages: outcome per message, new readings, alerts and dead letters.
 
     dead_letter: malformed; rejected: missing value or unknown/inactive
-    sensor; accepted otherwise. Returns (outcomes, readings, alerts, dead letters).
+    sensor; accepted otherwise. Readings among ``ingested`` keep their flag. Returns (outcomes, readings, alerts, dead letters).
     """
     decoded = decode(messages).where(~F.col("dropped"))
     if stage is not None:
@@ -325,7 +337,8 @@ def message_outcomes(messages: DataFrame, sensors: DataFrame, stored: DataFrame
     accepted = resolved.where(F.col("sensor_id").isNotNull())
     new = accepted.select("message_id", message_reading_id(F.col("message_id")).alias("reading_id"), "sensor_id",
                           "reading_at", "reading_value", "raw_payload")
-    scored, alerts = score_and_alert(new, stored, alert_types, ["message_id", "raw_payload"], threshold, stage)
+    scored, alerts = score_and_alert(new, stored, alert_types, ["message_id", "raw_payload"], threshold, stage,
+                                     ingested)
     outcome = (F.when(F.col("reject_reason") == REASON_MALFORMED, "dead_letter")
                .when(F.col("reject_reason").isNotNull(), "rejected")
                .when(F.col("reading_id").isNull(), "rejected")

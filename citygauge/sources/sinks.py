@@ -34,19 +34,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def same_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The partitions of ``table`` that ``rows`` fall in, found before the scan is planned.
+
+    One value for each partition reaches the driver, as in the table's own file listing.
+    """
+    return table.where(F.col(column).isin([r[0] for r in rows.select(column).distinct().collect()]))
+
+
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``keys`` are not yet in the table at ``path``.
 
     A replayed batch therefore adds nothing twice. Keys must determine the
-    partition values, so only the partitions the batch writes are read (the
-    semi join on partition columns is pruned by dynamic partition pruning), and
-    only key columns are shuffled.
+    partition values, so only the partitions the batch writes are read, and only
+    key columns are shuffled.
     """
     spark = df.sparkSession
     if _exists(spark, path):
         present = spark.read.schema(df.schema).parquet(path)
-        if partition_by:
-            present = present.join(df.select(*partition_by).distinct(), partition_by, "left_semi")
+        for column in partition_by or []:
+            present = same_partitions(present, df, column)
         df = df.join(present.select(*keys), keys, "left_anti")
     if partition_by:
         # Group rows by partition value before writing (few files per partition);
@@ -84,9 +91,7 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, path: str, keys: l
     Returns the staged (merged) rows.
     """
     target = read_or_empty(spark, path, schema)
-    touched = source.select(partition_col).distinct()
-    target_touched = target.join(touched, partition_col, "left_semi")
-    merged = merge_keyed(target_touched, source.select(*schema.fieldNames()), keys, id_col, new_id)
+    merged = merge_keyed(same_partitions(target, source, partition_col), source.select(*schema.fieldNames()), keys, id_col, new_id)
     merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

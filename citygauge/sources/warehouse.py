@@ -54,12 +54,18 @@ class Warehouse:
         return read_or_empty(self.spark, self.path("sensor_reading"), _with_date(schemas.SENSOR_READING,
                                                                                   "reading_date"))
 
+    def appended_readings(self) -> DataFrame | None:
+        """Readings that earlier runs appended to this warehouse; None before the first."""
+        return self.readings() if table_exists(self.spark, self.path("sensor_reading")) else None
+
     def stored_readings(self, base: DataFrame | None) -> DataFrame | None:
-        """Readings of the base table plus those appended to this warehouse."""
-        if not table_exists(self.spark, self.path("sensor_reading")):
-            return base
-        appended = self.readings().select(*schemas.SENSOR_READING.fieldNames())
-        return appended if base is None else base.unionByName(appended)
+        """Readings of the base table plus those appended to this warehouse, with reading_date."""
+        appended = self.appended_readings()
+        if base is not None:
+            base = base.withColumn("reading_date", F.to_date("reading_at"))
+        if base is None or appended is None:
+            return base if appended is None else appended
+        return base.unionByName(appended)
 
     def append_readings(self, readings: DataFrame) -> None:
         rows = readings.withColumn("reading_date", F.to_date("reading_at")).select(*READING_COLUMNS)

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from citygauge.operators import ingest as ing
-from citygauge.operators.baseline import anomaly_flag, baseline_sums, with_baseline_figures
+from citygauge.operators.baseline import PART_TYPES, UNIT, anomaly_flag, baseline_sums, with_baseline_figures
 from citygauge.session import ship_package
 from citygauge.sources.sinks import append_new, table_exists
 from citygauge.sources.warehouse import Warehouse
@@ -39,7 +39,8 @@ WITHIN_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
     T.StructField("w_n", T.LongType()),
     T.StructField("w_s", T.DecimalType(30, 4)),
-    T.StructField("w_q", T.DecimalType(38, 0)),
+    T.StructField("w_q1", T.DecimalType(38, 0)),
+    T.StructField("w_q0", T.DecimalType(38, 0)),
 ])
 
 
@@ -81,9 +82,10 @@ def within_batch_sums(pdf: pd.DataFrame) -> pd.DataFrame:
         n_lo, s_lo, q_lo = tree.prefix(lo)
         ns.append(n_hi - n_lo)
         ss.append(Decimal(s_hi - s_lo).scaleb(-4))
-        qs.append(Decimal(q_hi - q_lo))
+        qs.append([Decimal(part) for part in divmod(q_hi - q_lo, UNIT)])
         tree.add(bisect.bisect_left(times, t), v)
-    return pd.DataFrame({"message_id": pdf["message_id"].tolist(), "w_n": ns, "w_s": ss, "w_q": qs})
+    return pd.DataFrame({"message_id": pdf["message_id"].tolist(), "w_n": ns, "w_s": ss,
+                         "w_q1": [q[0] for q in qs], "w_q0": [q[1] for q in qs]})
 
 
 def score_in_order(new: DataFrame, history: DataFrame | None) -> DataFrame:
@@ -101,9 +103,8 @@ def score_in_order(new: DataFrame, history: DataFrame | None) -> DataFrame:
                   .groupBy("sensor_id").applyInPandas(within_batch_sums, WITHIN_SCHEMA))
     combined = stored_part.join(batch_part, "message_id").select(
         *carry, "sensor_id", "reading_at", "reading_value",
-        (F.col("baseline_n") + F.col("w_n")).alias("baseline_n"),
-        (F.col("baseline_s") + F.col("w_s")).cast(T.DecimalType(32, 4)).alias("baseline_s"),
-        (F.col("baseline_q") + F.col("w_q")).cast(T.DecimalType(38, 0)).alias("baseline_q"))
+        *[(F.col(f"baseline_{c}") + F.col(f"w_{c}")).cast(kind).alias(f"baseline_{c}")
+          for c, kind in PART_TYPES.items()])
     figures = with_baseline_figures(combined)
     return figures.withColumn("is_anomaly", anomaly_flag(F.col("reading_value"), F.col("baseline_mean"),
                                                          F.col("baseline_std")))

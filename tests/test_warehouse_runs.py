@@ -35,6 +35,50 @@ def test_repeated_and_mixed_runs(spark, data_dir, scratch):
     assert set(state("alert")) == before | exported
 
 
+def test_messages_and_bulk_in_turns_change_nothing_twice(spark, data_dir, scratch):
+    """A batch that is ingested again keeps its flags and alerts, whatever was ingested in between."""
+    root = f"{data_dir}/sf0.001"
+    warehouse = Warehouse(spark, scratch)
+
+    def ingested():
+        found = [sorted(map(str, job(spark, root, warehouse=scratch).collect()))
+                 for job in (ingest.ingest_messages, ingest.bulk_ingest)]
+        tables = [sorted(map(str, spark.read.parquet(warehouse.path(name)).collect()))
+                  for name in ("sensor_reading", "alert", "dead_letter")]
+        return found + tables
+
+    assert ingested() == ingested()
+    alerts = {r.alert_id for r in spark.read.parquet(warehouse.path("alert")).collect()}
+    assert alerts == {r.reading_id for r in warehouse.readings().where("is_anomaly").collect()}
+
+
+def test_ten_thousand_largest_readings_of_one_sensor(spark):
+    top = "99999999999999.9999"
+    times = "timestamp'2031-01-01' + make_interval(0, 0, 0, 0, 0, 0, id * 8)"
+    rows = spark.range(10_000).selectExpr(
+        "id as reading_id", "1L as sensor_id", f"{times} as reading_at",
+        f"cast(case when id = 9999 then -{top} when id = 9998 then {top} - 1 else {top} end as decimal(18,4))"
+        " as reading_value")
+    found = {r.reading_id: r for r in baseline.flag_anomalies(rows).where("reading_id > 9996").collect()}
+    assert [found[n].is_anomaly for n in (9997, 9998, 9999)] == [False, False, True]
+    assert (found[9997].baseline_mean, found[9997].baseline_std) == (dec(top), dec("0.0000"))
+    assert found[9999].baseline_std == dec("0.0100")
+    # Half at either end of the range: the deviation is the largest that a measure can hold.
+    halves = rows.withColumn("reading_value", F.expr(f"cast(if(reading_id % 2 = 0, -{top}, {top}) as decimal(18,4))"))
+    last = baseline.flag_anomalies(halves.where("reading_id < 9999")).where("reading_id = 9998").first()
+    assert (last.baseline_mean, last.baseline_std) == (0, dec(top))
+
+
+def test_day_spans(spark):
+    days = ["2031-01-01", "2031-01-02", "2031-03-01"] + [f"{year}-06-01" for year in range(1900, 1980)]
+    rows = spark.createDataFrame([(ts(f"{d} 05:00:00"),) for d in days], "reading_at timestamp")
+    spans = baseline.day_spans(rows, before=1)
+    assert len(spans) == baseline.MAX_SPANS and baseline.within_days(rows, spans).count() == len(days)
+    assert [tuple(map(str, s)) for s in baseline.day_spans(rows.where("reading_at > '2030-01-01'"), before=1)] == [
+        ("2030-12-31", "2031-01-02"), ("2031-02-28", "2031-03-01")]
+    assert baseline.within_days(rows, []).count() == 0
+
+
 def test_largest_values_are_scored(spark):
     top = "99999999999999.9999"
     rows = frame(spark, "sensor_reading", [
