@@ -14,7 +14,8 @@ from citygauge.jobs import REPORT_AS_OF
 from citygauge.operators import alerts as alert_ops
 from citygauge.operators import ingest as ing
 from citygauge.operators.baseline import flag_anomalies as flag_stored
-from citygauge.operators.rollups import SNAPSHOT_COLUMNS, hourly_rollup
+from citygauge.operators.rollups import (SNAPSHOT_COLUMNS, daily_from_partials, hourly_from_partials, hourly_rollup,
+                                         merge_figures)
 from citygauge.session import run_folder
 from citygauge.sources.tables import Tables
 from citygauge.sources.warehouse import Warehouse
@@ -142,12 +143,59 @@ def rollup_touched_hours(stored: DataFrame, new: DataFrame, sensors: DataFrame)
 
 def resolve_alerts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Apply resolution requests and rewrite only the alert partitions that change."""
-    t = Tables(spark, root)
-    wh = _warehouse(spark, "resolve_alerts", warehouse)
+    return _resolve(_warehouse(spark, "resolve_alerts", warehouse), Tables(spark, root)).select(
+        *alert_ops.RESOLVED_COLUMNS)
+
+
+def _resolve(wh: Warehouse, t: Tables) -> DataFrame:
+    """All alerts of the warehouse after the resolution requests, which are written to it."""
     before = wh.materialize(wh.load_alerts(t.alert), "alerts-before")
     new_state = wh.materialize(alert_ops.resolve_alerts(before, t.alert_resolution), "alerts-after")
     wh.write_alerts_resolved(before, new_state)
-    return new_state.select(*alert_ops.RESOLVED_COLUMNS)
+    return new_state
+
+
+def refresh_warehouse(spark: SparkSession, root: str, as_of=REPORT_AS_OF, threshold=None,
+                      warehouse: str | None = None) -> DataFrame:
+    """Ingest messages and bulk payloads, resolve alerts, bring both rollups up to date and report every day.
+
+    Readings of both sources are scored together, so neither has to come first.
+    The rollups are merged from stored hourly figures; only days that gained
+    readings are read again.
+    """
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "refresh_warehouse", warehouse)
+    decoded = wh.materialize(ing.decode(t.reading_message).where(~F.col("dropped")), "decoded")
+    columns = ["reading_id", "sensor_id", "reading_at", "reading_value", "raw_payload"]
+    elements = ing.element_readings(ing.bulk_elements(t.bulk_payload, t.sensor))
+    new = wh.materialize(ing.message_readings(decoded, t.sensor).select(*columns).unionByName(
+        elements.withColumnRenamed("raw_element", "raw_payload").select(*columns)), "new-readings")
+    scored, alerts = ing.score_and_alert(new, wh.stored_readings(t.sensor_reading), t.alert_type, ["raw_payload"],
+                                         threshold, wh.materialize, wh.appended_readings())
+    wh.append_alerts(alerts)  # first, so that a stored reading always has its alert
+    wh.append_readings(scored.withColumn("reading_hour", F.hour("reading_at")))
+    wh.append_dead_letters(ing.malformed(decoded))
+    wh.write_sensors(ing.touch_sensors(wh.sensors(t.sensor), new, as_of))
+    alerts_now = _resolve(wh, t)
+
+    changed = wh.refresh_partials(t.sensor_reading, t.sensor)
+    wh.upsert_snapshots(hourly_from_partials(changed), as_of)
+    wh.upsert_daily(daily_from_partials(changed, as_of))
+    return daily_report(wh.partials(), alerts_now, t.sensor)
+
+
+def daily_report(partials: DataFrame, alerts: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Figures per (city, UTC date, type) with the new readings among them and the alerts of that date still open."""
+    keys = ["city_id", "summary_date", "sensor_type_id"]
+    days = merge_figures(partials.withColumnRenamed("day", "summary_date"), keys, ("flagged", "appended"))
+    still_open = (alerts.where(~F.col("is_resolved"))
+                  .groupBy("sensor_id", F.to_date("alert_raised_at").alias("summary_date")).count()
+                  .join(sensors.select("sensor_id", "city_id", "sensor_type_id"), "sensor_id")
+                  .groupBy(*keys).agg(F.sum("count").alias("open_alerts")))
+    return days.join(still_open, keys, "left").select(
+        *keys, "avg_value", "min_value", "max_value", F.col("n").alias("total_readings"),
+        F.col("appended").alias("new_readings"), F.col("flagged").alias("total_anomalies"),
+        F.coalesce("open_alerts", F.lit(0).cast("long")).alias("open_alerts"))
 
 
 def resolve_alert_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citygauge.jobs import REPORT_AS_OF
-from citygauge.plans import serving, views
+from citygauge.plans import history, serving, views
 from citygauge.session import run_folder
 from citygauge.sources.sinks import write_json_records
 from citygauge.sources.tables import Tables
@@ -85,3 +85,16 @@ def sensor_performance(spark: SparkSession, root: str, limit: int = 100) -> Data
 def sensor_performance_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return serving.sensor_performance_hour_of_day(t.sensor_reading, t.sensor, t.sensor_type, t.city, t.country)
+
+
+def alert_backlog(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Alerts still open per city and severity at the end of each day."""
+    t = Tables(spark, root)
+    return history.alert_backlog(t.alert, t.alert_type, t.sensor, t.city, as_of)
+
+
+def sensor_status_history(spark: SparkSession, root: str, as_of=REPORT_AS_OF, stale_minutes: int = 15) -> DataFrame:
+    """Sensors of each city by status at the end of each day."""
+    t = Tables(spark, root)
+    return history.sensor_status_history(t.sensor, t.sensor_type, t.city, t.sensor_reading, t.alert, as_of,
+                                         stale_minutes)

@@ -122,7 +122,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, unchanged, with their reason."""
-    return (decode(messages).where(~F.col("dropped") & (F.col("reject_reason") == REASON_MALFORMED))
+    return malformed(decode(messages).where(~F.col("dropped")))
+
+
+def malformed(decoded: DataFrame) -> DataFrame:
+    return (decoded.where(F.col("reject_reason") == REASON_MALFORMED)
             .select("message_id", "enqueued_at", "dequeue_count", "body", F.col("reject_reason").alias("reason")))
 
 
@@ -275,6 +279,13 @@ def bulk_elements(payloads: DataFrame, sensors: DataFrame, arrival_stamped: bool
     return resolved.withColumn("outcome", outcome)
 
 
+def element_readings(labelled: DataFrame) -> DataFrame:
+    """The readings of successful bulk elements, not yet scored."""
+    return labelled.where(F.col("outcome") == "success").select(
+        "payload_id", "position", bulk_reading_id(F.col("payload_id"), F.col("position")).alias("reading_id"),
+        "sensor_id", "reading_at", F.col("value").alias("reading_value"), "raw_element")
+
+
 def bulk_outcomes(payloads: DataFrame, sensors: DataFrame, stored: DataFrame | None, alert_types: DataFrame,
                   arrival_stamped: bool = False, threshold=None, stage=None,
                   ingested: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -287,11 +298,8 @@ def bulk_outcomes(payloads: DataFrame, sensors: DataFrame, stored: DataFrame | N
     labelled = bulk_elements(payloads, sensors, arrival_stamped)
     if stage is not None:
         labelled = stage(labelled, "elements")
-    new = (labelled.where(F.col("outcome") == "success")
-           .select("payload_id", "position", bulk_reading_id(F.col("payload_id"), F.col("position")).alias("reading_id"),
-                   "sensor_id", "reading_at", F.col("value").alias("reading_value"), "raw_element"))
-    scored, alerts = score_and_alert(new, stored, alert_types, ["payload_id", "position", "raw_element"], threshold,
-                                     stage, ingested)
+    scored, alerts = score_and_alert(element_readings(labelled), stored, alert_types, ["payload_id", "position", "raw_element"],
+                                     threshold, stage, ingested)
     outcomes = (labelled.select("payload_id", "position", "outcome", "reading_at")
                 .join(scored.select("payload_id", "position", "reading_id", "sensor_id", "is_anomaly", "alert_raised"),
                       ["payload_id", "position"], "left")
@@ -322,6 +330,14 @@ def bulk_summary(payloads: DataFrame, outcomes: DataFrame) -> DataFrame:
                          status.alias("status"))
 
 
+def message_readings(decoded: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The readings of decoded messages that name an active sensor, not yet scored."""
+    resolved = resolve_codes(decoded.where(F.col("reject_reason").isNull()), sensors)
+    return resolved.where(F.col("sensor_id").isNotNull()).select(
+        "message_id", message_reading_id(F.col("message_id")).alias("reading_id"), "sensor_id", "reading_at",
+        "reading_value", "raw_payload")
+
+
 def message_outcomes(messages: DataFrame, sensors: DataFrame, stored: DataFrame | None, alert_types: DataFrame,
                      threshold=None, stage=None,
                      ingested: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -333,12 +349,8 @@ def message_outcomes(messages: DataFrame, sensors: DataFrame, stored: DataFrame
     decoded = decode(messages).where(~F.col("dropped"))
     if stage is not None:
         decoded = stage(decoded, "decoded")
-    resolved = resolve_codes(decoded.where(F.col("reject_reason").isNull()), sensors)
-    accepted = resolved.where(F.col("sensor_id").isNotNull())
-    new = accepted.select("message_id", message_reading_id(F.col("message_id")).alias("reading_id"), "sensor_id",
-                          "reading_at", "reading_value", "raw_payload")
-    scored, alerts = score_and_alert(new, stored, alert_types, ["message_id", "raw_payload"], threshold, stage,
-                                     ingested)
+    scored, alerts = score_and_alert(message_readings(decoded, sensors), stored, alert_types,
+                                     ["message_id", "raw_payload"], threshold, stage, ingested)
     outcome = (F.when(F.col("reject_reason") == REASON_MALFORMED, "dead_letter")
                .when(F.col("reject_reason").isNotNull(), "rejected")
                .when(F.col("reading_id").isNull(), "rejected")
@@ -350,6 +362,4 @@ def message_outcomes(messages: DataFrame, sensors: DataFrame, stored: DataFrame
                         F.coalesce(F.col("alert_raised"), F.lit(False)).alias("alert_raised")))
     readings = scored.select("reading_id", "sensor_id", "reading_value", "reading_at", "raw_payload", "is_anomaly",
                              F.hour("reading_at").alias("reading_hour"), F.to_date("reading_at").alias("reading_date"))
-    letters = (decoded.where(F.col("reject_reason") == REASON_MALFORMED)
-               .select("message_id", "enqueued_at", "dequeue_count", "body", F.col("reject_reason").alias("reason")))
-    return outcomes, readings, alerts, letters
+    return outcomes, readings, alerts, malformed(decoded)

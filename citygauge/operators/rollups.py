@@ -23,16 +23,40 @@ DAILY_COLUMNS = ["city_id", "summary_date", "sensor_type_id", "avg_value", "min_
                  "total_readings", "total_anomalies", "health_score", "computed_at"]
 
 
-def _rollup(readings: DataFrame, sensors: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
+def _figures(flags: dict[str, str]) -> dict[str, tuple]:
+    """Figures that merge: name -> (aggregate over readings, aggregate that merges partial ones)."""
+    return {"total": (F.sum("reading_value"), F.sum), "n": (F.count(F.lit(1)), F.sum),
+            "min_value": (F.min("reading_value"), F.min), "max_value": (F.max("reading_value"), F.max),
+            **{name: (F.count_if(column), F.sum) for name, column in flags.items()}}
+
+
+def merge_figures(partials: DataFrame, keys: list[str], flags: tuple[str, ...] = ("flagged",)) -> DataFrame:
+    """Partial figures added up by ``keys``, with the mean avg_value rounded half up to 4 places."""
+    merged = partials.groupBy(*keys).agg(*[merge(name).alias(name)
+                                           for name, (_, merge) in _figures(dict.fromkeys(flags, "")).items()])
+    return merged.withColumn("avg_value", exact_mean(F.col("total"), F.col("n"), 4).cast(MEASURE))
+
+
+def _rollup(readings: DataFrame, sensors: DataFrame, bucket: Column, bucket_name: str,
+            flags: dict[str, str] | None = None) -> DataFrame:
+    """Figures per (city, type, bucket); ``flags`` names boolean columns to count."""
+    flags = flags or {"flagged": "is_anomaly"}
     per_sensor = (readings.groupBy("sensor_id", bucket.alias(bucket_name))
-                  .agg(F.sum("reading_value").alias("total"), F.count(F.lit(1)).alias("n"),
-                       F.min("reading_value").alias("lo"), F.max("reading_value").alias("hi"),
-                       F.count_if("is_anomaly").alias("flagged")))
+                  .agg(*[figure.alias(name) for name, (figure, _) in _figures(flags).items()]))
     keyed = per_sensor.join(sensors.select("sensor_id", "city_id", "sensor_type_id"), "sensor_id")
-    return (keyed.groupBy("city_id", "sensor_type_id", bucket_name)
-            .agg(F.sum("total").alias("total"), F.sum("n").alias("n"), F.min("lo").alias("min_value"),
-                 F.max("hi").alias("max_value"), F.sum("flagged").alias("flagged"))
-            .withColumn("avg_value", exact_mean(F.col("total"), F.col("n"), 4).cast(MEASURE)))
+    return merge_figures(keyed, ["city_id", "sensor_type_id", bucket_name], tuple(flags))
+
+
+def hourly_partials(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Figures per (city, type, hour) that can be merged into any longer period.
+
+    ``readings`` has a boolean column ``appended``; how many have it set is counted too.
+    """
+    rolled = _rollup(readings, sensors, F.date_trunc("hour", "reading_at"), "snapshot_hour",
+                     {"flagged": "is_anomaly", "appended": "appended"})
+    return rolled.select("city_id", "sensor_type_id", "snapshot_hour", F.to_date("snapshot_hour").alias("day"),
+                         F.col("total").cast(T.DecimalType(38, 4)).alias("total"), "n", "min_value", "max_value",
+                         "flagged", "appended")
 
 
 def _time_filter(readings: DataFrame, start=None, end=None) -> DataFrame:
@@ -57,8 +81,16 @@ def hourly_rollup(readings: DataFrame, sensors: DataFrame, start=None, end=None,
 
     alert_count counts readings flagged anomalous, not alerts.
     """
-    rolled = _rollup(_time_filter(readings, start, end), _sensor_filter(sensors, city_id, sensor_type_id),
-                     F.date_trunc("hour", "reading_at"), "snapshot_hour")
+    return _snapshot_rows(_rollup(_time_filter(readings, start, end), _sensor_filter(sensors, city_id, sensor_type_id),
+                                  F.date_trunc("hour", "reading_at"), "snapshot_hour"))
+
+
+def hourly_from_partials(partials: DataFrame) -> DataFrame:
+    """Snapshot figures from those of ``hourly_partials``."""
+    return _snapshot_rows(merge_figures(partials, ["city_id", "sensor_type_id", "snapshot_hour"]))
+
+
+def _snapshot_rows(rolled: DataFrame) -> DataFrame:
     return rolled.select("city_id", "sensor_type_id", "snapshot_hour", "avg_value", "min_value", "max_value",
                          F.col("n").cast("bigint").alias("reading_count"),
                          F.col("flagged").cast("bigint").alias("alert_count"))
@@ -100,8 +132,17 @@ def with_snapshot_meta(snaps: DataFrame, computed_at) -> DataFrame:
 def daily_rollup(readings: DataFrame, sensors: DataFrame, computed_at, start=None, end=None,
                  city_id=None) -> DataFrame:
     """Daily summary rows per (city, UTC date, type) over readings in [start, end)."""
-    rolled = _rollup(_time_filter(readings, start, end), _sensor_filter(sensors, city_id),
-                     F.to_date("reading_at"), "summary_date")
+    return _daily_rows(_rollup(_time_filter(readings, start, end), _sensor_filter(sensors, city_id),
+                               F.to_date("reading_at"), "summary_date"), computed_at)
+
+
+def daily_from_partials(partials: DataFrame, computed_at) -> DataFrame:
+    """Daily summary rows from the figures of ``hourly_partials``."""
+    keys = ["city_id", "summary_date", "sensor_type_id"]
+    return _daily_rows(merge_figures(partials.withColumnRenamed("day", "summary_date"), keys), computed_at)
+
+
+def _daily_rows(rolled: DataFrame, computed_at) -> DataFrame:
     return rolled.select(
         "city_id", "summary_date", "sensor_type_id", "avg_value", "min_value", "max_value",
         F.col("n").cast("bigint").alias("total_readings"), F.col("flagged").cast("bigint").alias("total_anomalies"),

@@ -221,16 +221,19 @@ def sensor_hierarchy(countries: DataFrame, cities: DataFrame, sensors: DataFrame
             .orderBy("path", "depth"))
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
+def latest_readings(readings: DataFrame, *within: str) -> DataFrame:
     """Each sensor's latest reading: greatest reading_at, ties to the greatest reading_id.
 
-    A max over a struct is an ordinary aggregate with a map-side partial step,
-    so a sensor with billions of readings never lands whole in one task.
+    With columns ``within``, the latest for each of their values. Time and id are
+    packed into one number, so this is a hash aggregate with a map-side step: a
+    sensor with billions of readings is neither sorted nor gathered in one task.
     """
-    latest = F.max(F.struct("reading_at", "reading_id", "reading_value", "is_anomaly")).alias("latest")
-    return (readings.groupBy("sensor_id").agg(latest)
-            .select("sensor_id", "latest.reading_id", "latest.reading_value", "latest.reading_at",
-                    "latest.is_anomaly"))
+    digits = F.lit(str(10**19)).cast(T.DecimalType(20, 0))
+    place = (F.unix_micros("reading_at").cast(T.DecimalType(18, 0)) * digits + F.col("reading_id")).cast(
+        T.DecimalType(38, 0))
+    figures = [F.max_by(c, place).alias(c) for c in ("reading_id", "reading_value", "is_anomaly")]
+    return (readings.groupBy("sensor_id", *within).agg(F.max("reading_at").alias("reading_at"), *figures)
+            .select("sensor_id", *within, "reading_id", "reading_value", "reading_at", "is_anomaly"))
 
 
 def city_documents(cities: DataFrame, sensors: DataFrame, types: DataFrame, readings: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ CITY_DAILY_SUMMARY = _struct(("city_id", ID), ("summary_date", T.DateType()), ("
                              ("total_readings", ID), ("total_anomalies", ID), ("health_score", T.ShortType()),
                              ("computed_at", TS))
 
+# Hourly figures that merge into any longer period.
+ROLLUP_PARTIAL = _struct(("city_id", ID), ("sensor_type_id", ID), ("snapshot_hour", TS), ("total", T.DecimalType(38, 4)),
+                         ("n", ID), ("min_value", MEASURE), ("max_value", MEASURE), ("flagged", ID), ("appended", ID),
+                         ("day", T.DateType()))
+
 TABLES = {
     "country": COUNTRY,
     "sensor_type": SENSOR_TYPE,

@@ -8,6 +8,7 @@ Layout under one root (a folder shared by the cluster):
 * ``dead_letter/arrival_date=...``      messages that could not be decoded
 * ``analytics_snapshot/snapshot_date=...`` hourly gold rollups (keyed upsert)
 * ``city_daily_summary/summary_date=...`` daily gold rollups (keyed upsert)
+* ``rollup_partial/day=...``            mergeable hourly figures, kept for ``refresh_partials``
 * ``_stage/...``                        materialised intermediate results
 
 Every write is idempotent: appends skip keys already present and upserts
@@ -21,7 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygauge.operators.rollups import SNAPSHOT_COLUMNS, snapshot_id
+from citygauge.operators.baseline import day_spans, within_days
+from citygauge.operators.rollups import SNAPSHOT_COLUMNS, hourly_partials, snapshot_id
 from citygauge.sources import schemas
 from citygauge.sources.sinks import append_new, read_or_empty, table_exists, upsert_partitions
 
@@ -58,19 +60,47 @@ class Warehouse:
         """Readings that earlier runs appended to this warehouse; None before the first."""
         return self.readings() if table_exists(self.spark, self.path("sensor_reading")) else None
 
-    def stored_readings(self, base: DataFrame | None) -> DataFrame | None:
-        """Readings of the base table plus those appended to this warehouse, with reading_date."""
+    def stored_readings(self, base: DataFrame | None, allow_missing: bool = False) -> DataFrame | None:
+        """Readings of the base table plus those appended to this warehouse, with reading_date.
+
+        With ``allow_missing``, columns that only the base table has are null for appended readings.
+        """
         appended = self.appended_readings()
         if base is not None:
             base = base.withColumn("reading_date", F.to_date("reading_at"))
         if base is None or appended is None:
             return base if appended is None else appended
-        return base.unionByName(appended)
+        return base.unionByName(appended, allowMissingColumns=allow_missing)
 
     def append_readings(self, readings: DataFrame) -> None:
         rows = readings.withColumn("reading_date", F.to_date("reading_at")).select(*READING_COLUMNS)
         append_new(rows, self.path("sensor_reading"), ["reading_id"], ["reading_date"])
 
+    def partials(self) -> DataFrame:
+        """Mergeable figures per (city, type, hour) over all readings, as of the last ``refresh_partials``."""
+        return self.spark.read.schema(schemas.ROLLUP_PARTIAL).parquet(self.path("rollup_partial"))
+
+    def refresh_partials(self, base: DataFrame, sensors: DataFrame) -> DataFrame:
+        """Bring the stored partial figures up to date and return those of the days that were computed anew.
+
+        A day is out of date if it has gained or lost appended readings since its
+        figures were stored, whichever job wrote them. Only such days are read;
+        the first call reads all. Days are replaced whole, so a call that was cut
+        off is made good by the next.
+        """
+        stored = self.stored_readings(base.withColumn("is_base", F.lit(True)), allow_missing=True)
+        if table_exists(self.spark, self.path("rollup_partial")):
+            counted = self.partials().groupBy("day").agg(F.sum("appended").alias("appended"))
+            present = self.readings().groupBy(F.col("reading_date").alias("day")).agg(F.count("*").alias("present"))
+            changed = counted.join(present, "day", "full").where(
+                F.coalesce("present", F.lit(0)) != F.coalesce("appended", F.lit(0)))
+            stored = within_days(stored, day_spans(changed, "day"))
+        fresh = self.materialize(hourly_partials(stored.withColumn("appended", F.col("is_base").isNull()), sensors),
+                                 "partials")
+        (fresh.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(self.path("rollup_partial")))
+        return fresh
+
     def append_alerts(self, alerts: DataFrame) -> None:
         rows = alerts.withColumn("alert_date", F.to_date("alert_raised_at")).select(*ALERT_COLUMNS)
         append_new(rows, self.path("alert"), ["alert_id"], ["alert_date"])

@@ -26,6 +26,8 @@ JOBS = {
     "export_status_json": views.export_status_json,
     "city_health_scorecard": views.city_health_scorecard,
     "alert_response": views.alert_response,
+    "alert_backlog": views.alert_backlog,
+    "sensor_status_history": views.sensor_status_history,
     "hourly_trend": views.hourly_trend,
     "search_readings": views.search_readings,
     "search_readings_total": views.search_readings_total,
