@@ -23,7 +23,7 @@ DAILY_COLUMNS = ["city_id", "summary_date", "sensor_type_id", "avg_value", "min_
                  "total_readings", "total_anomalies", "health_score", "computed_at"]
 
 
-def _figures(flags: dict[str, str]) -> dict[str, tuple]:
+def figures(flags: dict[str, str]) -> dict[str, tuple]:
     """Figures that merge: name -> (aggregate over readings, aggregate that merges partial ones)."""
     return {"total": (F.sum("reading_value"), F.sum), "n": (F.count(F.lit(1)), F.sum),
             "min_value": (F.min("reading_value"), F.min), "max_value": (F.max("reading_value"), F.max),
@@ -33,7 +33,7 @@ def _figures(flags: dict[str, str]) -> dict[str, tuple]:
 def merge_figures(partials: DataFrame, keys: list[str], flags: tuple[str, ...] = ("flagged",)) -> DataFrame:
     """Partial figures added up by ``keys``, with the mean avg_value rounded half up to 4 places."""
     merged = partials.groupBy(*keys).agg(*[merge(name).alias(name)
-                                           for name, (_, merge) in _figures(dict.fromkeys(flags, "")).items()])
+                                           for name, (_, merge) in figures(dict.fromkeys(flags, "")).items()])
     return merged.withColumn("avg_value", exact_mean(F.col("total"), F.col("n"), 4).cast(MEASURE))
 
 
@@ -42,7 +42,7 @@ def _rollup(readings: DataFrame, sensors: DataFrame, bucket: Column, bucket_name
     """Figures per (city, type, bucket); ``flags`` names boolean columns to count."""
     flags = flags or {"flagged": "is_anomaly"}
     per_sensor = (readings.groupBy("sensor_id", bucket.alias(bucket_name))
-                  .agg(*[figure.alias(name) for name, (figure, _) in _figures(flags).items()]))
+                  .agg(*[figure.alias(name) for name, (figure, _) in figures(flags).items()]))
     keyed = per_sensor.join(sensors.select("sensor_id", "city_id", "sensor_type_id"), "sensor_id")
     return merge_figures(keyed, ["city_id", "sensor_type_id", bucket_name], tuple(flags))
 

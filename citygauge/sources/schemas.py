@@ -45,6 +45,9 @@ ALERT_RESOLUTION = _struct(("request_id", ID), ("alert_id", ID), ("requested_at"
 READING_MESSAGE = _struct(("message_id", ID), ("enqueued_at", TS), ("dequeue_count", T.IntegerType()),
                           ("body", STR))
 
+# Records of a partitioned queue: partition and offset identify a record.
+QUEUE_RECORD = _struct(("value", STR), ("timestamp", TS), ("partition", T.IntegerType()), ("offset", ID))
+
 BULK_PAYLOAD = _struct(("payload_id", ID), ("received_at", TS), ("body", STR))
 
 CITY_REF = _struct(("code", STR), ("name", STR), ("country", STR))

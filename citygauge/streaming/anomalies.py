@@ -1,111 +1,165 @@
 """Streaming anomaly scoring with per-sensor state.
 
-Readings arrive in reading_id order. Each sensor keeps, across micro-batches,
-the (time, value) pairs of its last 48 hours of readings: a reading is scored
-only if it is at most 24 h older than the newest time seen, and its window
-reaches back another 24 h. Values are held as integers scaled by 10^4, so the
-mean and the variance numerator are exact; the rounding matches the batch rule
-in ``citygauge.operators.baseline``.
-
-State per sensor is bounded by 48 hours of that sensor's readings.
+Readings arrive in reading_id order and each is scored against those of its
+sensor that came before it. The state is keyed by sensor and hour: totals of
+every hour, and apart from them the hour's readings. A reading's 24-hour
+baseline is the totals of the 23 whole hours in it, plus whole minutes and single
+readings of the two hours that it cuts. So a batch loads the readings of few hours
+and writes back only the hours it changed, and scoring a reading costs the same
+however many readings its baseline holds.
+
+A reading is scored only if it is at most 24 h older than the newest time seen
+for its sensor, so hours that lie over 48 h back are dropped. Values are whole
+ten-thousandths and totals are exact; the rounding matches the batch rule in
+``citygauge.operators.baseline``.
 """
 
 from __future__ import annotations
 
-import bisect
 import math
+from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from citygauge.functions.expr import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from citygauge.session import ship_package
 
-MICROS_PER_DAY = 86_400_000_000
+HOURS = 24
 SCALE = 10_000
+MINUTES_PER_HOUR = 60
 
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("reading_id", T.LongType()),
-    T.StructField("sensor_id", T.LongType()),
-    T.StructField("reading_at", T.TimestampType()),
-    T.StructField("is_anomaly", T.BooleanType()),
-])
+OUTPUT_SCHEMA = "reading_id long, sensor_id long, reading_at timestamp, is_anomaly boolean"
+# Sums and sums of squares are whole numbers of any size, so they are kept as text.
+TOTAL_SCHEMA = "n long, s string, q string"
+READINGS_SCHEMA = "times array<long>, values array<long>"
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("times", T.ArrayType(T.LongType())),
-    T.StructField("values", T.ArrayType(T.LongType())),
-    T.StructField("newest", T.LongType()),
-])
 
+class Total:
+    """Count, sum and sum of squares of values."""
 
-def _round_half_up_div(num: int, den: int) -> int:
-    """num / den rounded half away from zero, for den > 0."""
-    q = (2 * abs(num) + den) // (2 * den)
-    return q if num >= 0 else -q
+    __slots__ = ("n", "q", "s")
 
+    def __init__(self, n: int = 0, s: int = 0, q: int = 0):
+        self.n, self.s, self.q = n, s, q
 
-def _std_scaled(n: int, s: int, q: int) -> int | None:
-    """Sample deviation of n values (sum s, sum of squares q, both scaled), rounded to 4 places, scaled."""
-    if n < 2:
-        return None
-    variance = float(n * q - s * s) / (float(n) * float(n - 1)) / 1e8
-    std = math.sqrt(max(variance, 0.0))
-    return int(Decimal(repr(std)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP) * SCALE)
+    def add(self, value: int) -> None:
+        self.n += 1
+        self.s += value
+        self.q += value * value
+
+    def merge(self, other: Total | None) -> None:
+        if other is not None:
+            self.n += other.n
+            self.s += other.s
+            self.q += other.q
 
 
-def is_anomalous(value: int, window: list[int]) -> bool:
-    """The batch rule on scaled integers: std > 0 and |value - mean| > 3 * std, on the rounded figures."""
-    n = len(window)
+def is_anomalous(value: int, baseline: Total) -> bool:
+    """The batch rule on whole ten-thousandths: std > 0 and |value - mean| > 3 * std, on the rounded figures."""
+    n, s = baseline.n, baseline.s
     if n < 2:
         return False
-    s = sum(window)
-    q = sum(x * x for x in window)
-    std = _std_scaled(n, s, q)
-    mean = _round_half_up_div(s, n)
-    return std is not None and std > 0 and abs(value - mean) > 3 * std
-
-
-def score_sensor(key, batches, state):
-    """applyInPandasWithState body: score one sensor's new readings in reading_id order."""
-    if state.exists:
-        times, values, newest = state.get
-        times, values = list(times), list(values)
-    else:
-        times, values, newest = [], [], None
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("reading_id", kind="stable")
-    flags = []
-    for t, v in zip(pdf["t_us"].tolist(), pdf["v_scaled"].tolist()):
-        too_late = newest is not None and t < newest - MICROS_PER_DAY
-        if too_late:
-            flags.append(False)
-        else:
-            lo = bisect.bisect_left(times, t - MICROS_PER_DAY)
-            hi = bisect.bisect_left(times, t)
-            flags.append(is_anomalous(v, values[lo:hi]))
-        newest = t if newest is None else max(newest, t)
-        if t >= newest - 2 * MICROS_PER_DAY:
-            pos = bisect.bisect_right(times, t)
-            times.insert(pos, t)
-            values.insert(pos, v)
-    keep_from = bisect.bisect_left(times, newest - 2 * MICROS_PER_DAY)
-    state.update((times[keep_from:], values[keep_from:], newest))
-    yield pd.DataFrame({"reading_id": pdf["reading_id"], "sensor_id": pdf["sensor_id"],
-                        "reading_at": pdf["reading_at"], "is_anomaly": flags})
+    variance = float(n * baseline.q - s * s) / (float(n) * float(n - 1)) / 1e8
+    std = int(Decimal(repr(math.sqrt(max(variance, 0.0)))).quantize(Decimal("0.0001"), ROUND_HALF_UP) * SCALE)
+    half_up = (2 * abs(s) + n) // (2 * n)
+    return std > 0 and abs(value - (half_up if s >= 0 else -half_up)) > 3 * std
+
+
+class SensorScorer(StatefulProcessor):
+    """Scores the readings of one sensor at a time, in reading_id order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.newest = handle.getValueState("newest", "at long")
+        self.stored_totals = handle.getMapState("totals", "hour long", TOTAL_SCHEMA)
+        self.stored_readings = handle.getMapState("readings", "hour long", READINGS_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        self.hours = {hour: Total(n, int(s), int(q)) for (hour,), (n, s, q) in self.stored_totals.iterator()}
+        self.opened: dict[int, tuple[list[int], list[int]]] = {}
+        self.minutes: dict[int, tuple[Total, list[tuple[int, int]]]] = {}
+        changed = set()
+        newest = self.newest.get()[0] if self.newest.exists() else None
+        arrived = pd.concat(list(rows), ignore_index=True).sort_values("reading_id", kind="stable")
+        flags = []
+        for at, value in zip(arrived["at"].tolist(), arrived["scaled"].tolist(), strict=True):
+            too_late = newest is not None and at < newest - HOURS * MICROS_PER_HOUR
+            flags.append(not too_late and is_anomalous(value, self.baseline(at)))
+            newest = at if newest is None else max(newest, at)
+            if at >= newest - 2 * HOURS * MICROS_PER_HOUR:
+                changed.add(self.add(at, value))
+        self.newest.update((newest,))
+        self.store(changed, (newest - 2 * HOURS * MICROS_PER_HOUR) // MICROS_PER_HOUR)
+        yield pd.DataFrame({"reading_id": arrived["reading_id"], "sensor_id": arrived["sensor_id"],
+                            "reading_at": arrived["reading_at"], "is_anomaly": flags})
+
+    def open(self, hour: int) -> None:
+        """Load the readings of ``hour`` by minute, if they are not loaded yet."""
+        if hour in self.opened:
+            return
+        self.opened[hour] = ([], [])
+        if hour in self.hours:
+            for at, value in zip(*self.stored_readings.getValue((hour,)), strict=True):
+                self.keep(hour, at, value)
+
+    def keep(self, hour: int, at: int, value: int) -> None:
+        times, values = self.opened[hour]
+        times.append(at)
+        values.append(value)
+        total, readings = self.minutes.setdefault(at // MICROS_PER_MINUTE, (Total(), []))
+        total.add(value)
+        readings.append((at, value))
+
+    def add(self, at: int, value: int) -> int:
+        hour = at // MICROS_PER_HOUR
+        self.open(hour)
+        self.keep(hour, at, value)
+        self.hours.setdefault(hour, Total()).add(value)
+        return hour
+
+    def baseline(self, at: int) -> Total:
+        """Totals of the readings in [at - 24 h, at)."""
+        found = Total()
+        hour, minute = at // MICROS_PER_HOUR, at // MICROS_PER_MINUTE
+        for whole in range(hour - HOURS + 1, hour):
+            found.merge(self.hours.get(whole))
+        self.open(hour)
+        self.open(hour - HOURS)
+        day_ago = minute - HOURS * MINUTES_PER_HOUR
+        for whole in (*range(hour * MINUTES_PER_HOUR, minute),
+                      *range(day_ago + 1, (hour - HOURS + 1) * MINUTES_PER_HOUR)):
+            found.merge(self.minutes[whole][0] if whole in self.minutes else None)
+        for part in (minute, day_ago):
+            for when, value in self.minutes.get(part, (None, ()))[1]:
+                if at - HOURS * MICROS_PER_HOUR <= when < at:
+                    found.add(value)
+        return found
+
+    def store(self, changed: set[int], oldest: int) -> None:
+        """Write the changed hours back and forget those before ``oldest``."""
+        for hour, total in self.hours.items():
+            if hour < oldest:
+                if self.stored_totals.containsKey((hour,)):
+                    self.stored_totals.removeKey((hour,))
+                    self.stored_readings.removeKey((hour,))
+            elif hour in changed:
+                self.stored_totals.updateValue((hour,), (total.n, str(total.s), str(total.q)))
+                self.stored_readings.updateValue((hour,), self.opened[hour])
+
+    def close(self) -> None:
+        pass
 
 
 def flag_anomalies_stream(readings: DataFrame) -> DataFrame:
     """A streaming DataFrame of (reading_id, sensor_id, reading_at, is_anomaly), one row per reading."""
     ship_package(readings.sparkSession)
-    prepared = readings.select(
-        "reading_id", "sensor_id", "reading_at",
-        F.unix_micros("reading_at").alias("t_us"),
-        (F.col("reading_value") * SCALE).cast("bigint").alias("v_scaled"))
-    return prepared.groupBy("sensor_id").applyInPandasWithState(
-        score_sensor, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    prepared = readings.select("reading_id", "sensor_id", "reading_at", F.unix_micros("reading_at").alias("at"),
+                               (F.col("reading_value") * SCALE).cast("bigint").alias("scaled"))
+    return prepared.groupBy("sensor_id").transformWithStateInPandas(SensorScorer(), OUTPUT_SCHEMA, "append", "none")
 
 
 def start_flagging(readings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -26,14 +26,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from citygauge.operators import ingest as ing
-from citygauge.operators.baseline import PART_TYPES, UNIT, anomaly_flag, baseline_sums, with_baseline_figures
+from citygauge.operators.baseline import (PART_TYPES, UNIT, anomaly_flag, baseline_sums, day_spans,
+                                          with_baseline_figures, within_days)
 from citygauge.session import ship_package
-from citygauge.sources.sinks import append_new, table_exists
+from citygauge.sources.sinks import append_new, same_partitions, table_exists
 from citygauge.sources.warehouse import Warehouse
 
 MICROS_PER_DAY = 86_400_000_000
 SCALE = 10_000
-MESSAGE_ID_MASK = (1 << 61) - 1
 
 WITHIN_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -44,6 +44,11 @@ WITHIN_SCHEMA = T.StructType([
 ])
 
 
+# Records of a partitioned queue take this bit in their message id, then offset and partition.
+RECORD_BIT = 1 << 61
+PARTITION_BITS = 10
+
+
 class _Fenwick:
     def __init__(self, size: int):
         self.n = [0] * (size + 1)
@@ -94,6 +99,9 @@ def score_in_order(new: DataFrame, history: DataFrame | None) -> DataFrame:
     carry = ["message_id", "reading_id", "raw_payload"]
     rows = new.select(*carry, "sensor_id", "reading_at", "reading_value", F.lit(True).alias("__new"))
     if history is not None:
+        # Only the days and sensors that baselines of this batch reach.
+        history = (within_days(history, day_spans(new, before=1))
+                   .join(new.select("sensor_id").distinct(), "sensor_id", "left_semi"))
         rows = rows.unionByName(history.select(
             *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in carry],
             "sensor_id", "reading_at", "reading_value", F.lit(False).alias("__new")))
@@ -123,22 +131,16 @@ class QueueIngest:
 
     def history(self, first_message_id: int) -> DataFrame | None:
         """Readings stored before the run plus those of messages below ``first_message_id``."""
-        path = self.wh.path("sensor_reading")
-        parts = [] if self.stored is None else [self.stored.select("sensor_id", "reading_at", "reading_value")]
-        if table_exists(self.wh.spark, path):
-            earlier = (self.wh.readings()
-                       .where((F.col("reading_id").bitwiseAND(F.lit(MESSAGE_ID_MASK)) < F.lit(first_message_id))
-                              | (F.col("reading_id") < F.lit(ing.MESSAGE_READING_TAG)))
-                       .select("sensor_id", "reading_at", "reading_value"))
-            parts.append(earlier)
-        if not parts:
+        earlier = self.wh.stored_readings(self.stored)
+        if earlier is None:
             return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        # Of this kind of message, later ones are stored only if this batch runs again.
+        first = ing.MESSAGE_READING_TAG | first_message_id
+        last = first | (RECORD_BIT - 1)
+        return earlier.where(~F.col("reading_id").between(first, last))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Ingest one micro-batch; may be called again for the same batch."""
         # The micro-batch is re-read from its source files if a cached block is lost.
         batch = batch.persist()
         try:
@@ -157,18 +159,20 @@ class QueueIngest:
         resolved = ing.resolve_codes(decoded.where(F.col("reject_reason").isNull()), self.sensors)
         new = resolved.where(F.col("sensor_id").isNotNull()).select(
             "message_id", ing.message_reading_id(F.col("message_id")).alias("reading_id"), "sensor_id",
-            "reading_at", "reading_value", "raw_payload", "enqueued_at")
-        scored = wh.materialize(score_in_order(new.drop("enqueued_at"), self.history(first)), f"scored-{batch_id}")
+            "reading_at", "reading_value", "raw_payload")
+        scored = wh.materialize(score_in_order(new, self.history(first)), f"scored-{batch_id}")
         alerts = ing.raise_alerts(scored, self.alert_types, self.threshold)
         typed = ing.anomaly_alert_type(self.alert_types).count() > 0
         outcome = (F.when(F.col("reject_reason") == ing.REASON_MALFORMED, "dead_letter")
                    .when(F.col("reject_reason").isNotNull() | F.col("reading_id").isNull(), "rejected")
                    .otherwise("accepted"))
         outcomes = (decoded.select("message_id", "reject_reason", "enqueued_at")
-                    .join(scored.select("message_id", "reading_id", "sensor_id", "is_anomaly"), "message_id", "left")
+                    .join(scored.select("message_id", "reading_id", "sensor_id", "is_anomaly", "reading_value",
+                                        "reading_at"), "message_id", "left")
                     .select("message_id", outcome.alias("outcome"), "reading_id", "sensor_id", "is_anomaly",
                             (F.coalesce(F.col("is_anomaly"), F.lit(False)) & F.lit(typed)).alias("alert_raised"),
-                            "enqueued_at"))
+                            "reading_value", "reading_at", "enqueued_at",
+                            F.to_date("enqueued_at").alias("arrival_date")))
         outcomes = wh.materialize(outcomes, f"outcomes-{batch_id}")
         wh.append_readings(scored.select(
             "reading_id", "sensor_id", "reading_value", "reading_at", "raw_payload", "is_anomaly",
@@ -178,9 +182,62 @@ class QueueIngest:
                                .select("message_id", "enqueued_at", "dequeue_count", "body",
                                        F.col("reject_reason").alias("reason")))
         touches = (outcomes.where(F.col("outcome") == "accepted").groupBy("sensor_id")
-                   .agg(F.max("enqueued_at").alias("updated_at"), F.max("message_id").alias("message_id")))
-        append_new(touches, wh.path("sensor_touch"), ["sensor_id", "message_id"])
-        append_new(outcomes.drop("enqueued_at"), wh.path("message_outcome"), ["message_id"])
+                   .agg(F.max("enqueued_at").alias("updated_at"), F.max("message_id").alias("message_id"))
+                   .withColumn("touch_date", F.to_date("updated_at")))
+        append_new(touches, wh.path("sensor_touch"), ["sensor_id", "message_id"], ["touch_date"])
+        append_new(outcomes.drop("enqueued_at"), wh.path("message_outcome"), ["message_id"], ["arrival_date"])
+
+
+class RecordIngest(QueueIngest):
+    """Ingest from a partitioned queue that may deliver a record more than once.
+
+    Partition and offset identify a record, and each is ingested once, however
+    deliveries fall into micro-batches. Every batch stores the range of offsets that
+    it took from each partition. A record beyond all ranges of its partition is new
+    without a lookup. Only for the others are landed records read, and only those of
+    the same arrival dates, since a copy has its record's time.
+    """
+
+    @property
+    def ranges(self) -> str:
+        return self.wh.path("offset_range")
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        """Records as messages, numbered by offset and then partition."""
+        number = (F.lit(RECORD_BIT).bitwiseOR(F.shiftleft("offset", PARTITION_BITS))
+                  .bitwiseOR(F.col("partition").cast("bigint")))
+        records = batch.dropDuplicates(["partition", "offset"]).select(
+            number.alias("message_id"), F.col("timestamp").alias("enqueued_at"), F.lit(1).alias("dequeue_count"),
+            F.col("value").alias("body"), F.lit(batch_id).cast("bigint").alias("batch_id"), "partition", "offset")
+        new = self.wh.materialize(self.unseen(records, batch_id), f"records-{batch_id}")
+        super()._process(new.drop("partition", "offset"), batch_id)
+        taken = (new.groupBy("batch_id", "partition")
+                 .agg(F.min("offset").alias("first"), F.max("offset").alias("last")))
+        append_new(taken, self.ranges, ["batch_id", "partition"])
+
+    def unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Records that no batch before ``batch_id`` has taken."""
+        wh = self.wh
+        if not table_exists(wh.spark, self.ranges):
+            return records
+        reached = (wh.spark.read.parquet(self.ranges).where(F.col("batch_id") < batch_id)
+                   .groupBy("partition").agg(F.max("last").alias("reached")))
+        marked = wh.materialize(records.join(reached, "partition", "left"), f"delivered-{batch_id}")
+        doubtful = marked.where(F.col("offset") <= F.col("reached")).withColumn("arrival_date", F.to_date("enqueued_at"))
+        landed = wh.spark.read.parquet(wh.path("bronze_message")).where(F.col("batch_id") < batch_id)
+        seen = doubtful.join(same_partitions(landed, doubtful, "arrival_date").select("message_id"), "message_id",
+                             "left_semi")
+        return marked.join(seen.select("message_id"), "message_id", "left_anti").select(*records.columns)
+
+
+def record_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The outcome of every ingested record, by partition and offset."""
+    number = F.col("message_id").bitwiseAND(F.lit(RECORD_BIT - 1))
+    found = warehouse.spark.read.parquet(warehouse.path("message_outcome"))
+    return found.where(F.col("message_id") >= RECORD_BIT).select(
+        number.bitwiseAND(F.lit((1 << PARTITION_BITS) - 1)).cast("int").alias("partition"),
+        F.shiftright(number, PARTITION_BITS).alias("offset"), "outcome", "sensor_id", "reading_value", "reading_at",
+        "is_anomaly", "alert_raised")
 
 
 def start_queue_ingest(messages: DataFrame, job: QueueIngest, checkpoint: str,

@@ -1,138 +1,90 @@
 """Hourly city-type snapshots maintained from the stream of readings.
 
-Each micro-batch appends its readings (joined to their sensor) to a silver
-table and advances an event-time watermark: the largest reading time seen,
-minus an allowed delay. Hour windows are emitted - computed from silver and
-upserted into the snapshot table - once the watermark passes their end.
-Readings that arrive for an hour already emitted (late readings, hours or
-days behind) trigger a repair of exactly the (city, type, hour) keys they
-touch. At the end of the input, ``flush`` emits the hours still open.
-
-The watermark is kept per batch id in a small table, and every write is keyed,
-so a replayed batch recomputes the same rows and a restart from the
-checkpoint resumes where the last committed batch ended.
+Two queries read the stream. One lands the readings by date. The other is a
+windowed aggregation: Spark keeps the figures of open hours as state and hands
+them over once the watermark has passed an hour's end, and they are upserted into
+the snapshot table.
+
+Readings that come after their hour has closed are left out there, and so are
+those dated in the future, which would close all hours before them. ``repair``
+finds them: on their days the snapshots count fewer readings than have landed.
+Only such days are read, and only hours that differ are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citygauge.operators.rollups import hourly_rollup
-from citygauge.sources.sinks import append_new, table_exists
+from citygauge.functions.expr import as_timestamp
+from citygauge.operators.baseline import day_spans, within_days
+from citygauge.operators.rollups import figures, hourly_from_partials
 from citygauge.sources.warehouse import Warehouse
 
-MICROS_PER_HOUR = 3_600_000_000
 KEYS = ["city_id", "sensor_type_id", "snapshot_hour"]
 
 
+def _by_hour(readings: DataFrame, hour: Column) -> DataFrame:
+    """Figures per city, type and ``hour`` that merge."""
+    aggregates = figures({"flagged": "is_anomaly"}).items()
+    return (readings.groupBy("city_id", "sensor_type_id", hour)
+            .agg(*[figure.alias(name) for name, (figure, _) in aggregates]))
+
+
 class HourlySnapshotStream:
-    def __init__(self, warehouse: Warehouse, sensors: DataFrame, delay_hours: float = 1.0):
+    """``delay`` is how long after its end an hour stays open; readings from ``not_after`` on wait for ``repair``."""
+
+    def __init__(self, warehouse: Warehouse, sensors: DataFrame, delay: str = "1 hour", not_after=None):
         self.wh = warehouse
         self.sensors = sensors.select("sensor_id", "city_id", "sensor_type_id")
-        self.delay = int(delay_hours * MICROS_PER_HOUR)
-
-    @property
-    def silver(self) -> str:
-        return self.wh.path("snapshot_input")
-
-    @property
-    def marks(self) -> str:
-        return self.wh.path("snapshot_watermark")
-
-    def watermark_before(self, batch_id: int) -> int | None:
-        """The watermark (epoch microseconds) after the batches before ``batch_id``."""
-        spark = self.wh.spark
-        if not table_exists(spark, self.marks):
-            return None
-        return (spark.read.parquet(self.marks).where(F.col("batch_id") < batch_id)
-                .agg(F.max("watermark_us")).first()[0])
-
-    def _emit(self, keys: DataFrame, lo_us: int | None, hi_us: int | None, computed_at) -> None:
-        """Recompute the snapshot rows of ``keys`` from silver and upsert them.
-
-        Silver is partitioned by reading_date; the semi join on the touched
-        dates lets dynamic partition pruning skip every other day, and the
-        semi join on touched hours drops rows before aggregation.
-        """
-        spark = self.wh.spark
-        keys = keys.persist()
-        try:
-            self._emit_keys(keys, lo_us, hi_us, computed_at)
-        finally:
-            keys.unpersist()
-
-    def _emit_keys(self, keys: DataFrame, lo_us: int | None, hi_us: int | None, computed_at) -> None:
-        spark = self.wh.spark
-        readings = spark.read.parquet(self.silver)
-        if lo_us is not None:
-            readings = readings.where(F.col("reading_at") >= F.timestamp_micros(F.lit(lo_us)))
-        if hi_us is not None:
-            readings = readings.where(F.col("reading_at") < F.timestamp_micros(F.lit(hi_us)))
-        dates = keys.select(F.to_date("snapshot_hour").alias("reading_date")).distinct()
-        hours = keys.select("snapshot_hour").distinct()
-        readings = (readings.join(dates, "reading_date", "left_semi")
-                    .withColumn("snapshot_hour", F.date_trunc("hour", "reading_at"))
-                    .join(hours, "snapshot_hour", "left_semi"))
-        rows = hourly_rollup(readings, self.sensors).join(keys, KEYS, "left_semi")
-        self.wh.upsert_snapshots(self.wh.materialize(rows, "emitted"), computed_at)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is re-read from its source files if a cached block is lost.
-        batch = batch.select("reading_id", "sensor_id", "reading_value", "reading_at", "is_anomaly").persist()
-        try:
-            self._process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        wh = self.wh
-        stats = batch.agg(F.max(F.unix_micros("reading_at")).alias("hi"),
-                          F.min(F.unix_micros("reading_at")).alias("lo")).first()
-        if stats["hi"] is None:
-            return
-        keyed = (batch.join(self.sensors, "sensor_id")
-                 .withColumn("reading_date", F.to_date("reading_at")))
-        append_new(keyed, self.silver, ["reading_id"], ["reading_date"])
-        old = self.watermark_before(batch_id)
-        new = max(old, stats["hi"] - self.delay) if old is not None else stats["hi"] - self.delay
-        hour = F.date_trunc("hour", "reading_at")
-        hour_end_us = F.unix_micros(hour) + F.lit(MICROS_PER_HOUR)
-        key_cols = ["city_id", "sensor_type_id", hour.alias("snapshot_hour")]
-        # Hours the watermark passes in this batch, from everything landed so far ...
-        silver = wh.spark.read.parquet(self.silver)
-        if old is not None:
-            silver = silver.where(F.col("reading_at") >= F.timestamp_micros(F.lit(old - MICROS_PER_HOUR)))
-        closing = (silver.where(F.col("reading_at") < F.timestamp_micros(F.lit(new)))
-                   .where((hour_end_us <= F.lit(new)) & ((hour_end_us > F.lit(old)) if old is not None else F.lit(True)))
-                   .select(*key_cols))
-        lo = None if old is None else old - MICROS_PER_HOUR
-        # ... plus hours already emitted that late readings of this batch touch, repaired in the same pass.
-        if old is not None:
-            late = keyed.where(hour_end_us <= F.lit(old)).select(*key_cols)
-            closing = closing.unionByName(late)
-            lo = min(lo, stats["lo"] - MICROS_PER_HOUR)
-        self._emit(closing.distinct(), lo, new, F.timestamp_micros(F.lit(new)))
-        mark = wh.spark.createDataFrame([(batch_id, new)], "batch_id long, watermark_us long")
-        append_new(mark, self.marks, ["batch_id"])
-
-    def flush(self) -> None:
-        """Emit every hour the watermark has not yet passed (end of input)."""
-        spark = self.wh.spark
-        if not table_exists(spark, self.silver):
+        self.delay = delay
+        self.not_after = not_after
+        self.landed = warehouse.path("snapshot_input")
+
+    def known(self, readings: DataFrame) -> DataFrame:
+        """Readings of known sensors with their city and type."""
+        return (readings.select("reading_id", "sensor_id", "reading_value", "reading_at", "is_anomaly")
+                .join(self.sensors, "sensor_id").withColumn("reading_date", F.to_date("reading_at")))
+
+    def hours(self, readings: DataFrame) -> DataFrame:
+        """The streaming figures per city, type and hour."""
+        timely = self.known(readings)
+        if self.not_after is not None:
+            timely = timely.where(F.col("reading_at") < as_timestamp(self.not_after))
+        return (_by_hour(timely.withWatermark("reading_at", self.delay), F.window("reading_at", "1 hour").alias("hour"))
+                .withColumn("snapshot_hour", F.col("hour.start")).drop("hour"))
+
+    def upsert(self, partials: DataFrame) -> None:
+        """Write the snapshots of complete hours, stamped with the end of their hour."""
+        rows = self.wh.materialize(hourly_from_partials(partials), "closed-hours")
+        if not rows.isEmpty():
+            self.wh.upsert_snapshots(rows, F.col("snapshot_hour") + F.expr("INTERVAL 1 HOUR"))
+
+    def repair(self, closed_by=None) -> None:
+        """Write the hours whose snapshot lacks landed readings, up to ``closed_by`` or, at the end of input, all."""
+        landed = self.wh.spark.read.parquet(self.landed)
+        held = (self.wh.snapshots().groupBy(F.col("snapshot_date").alias("reading_date"))
+                .agg(F.sum("reading_count").alias("held")))
+        behind = (landed.groupBy("reading_date").count().join(held, "reading_date", "left")
+                  .where(F.col("count") > F.coalesce("held", F.lit(0))))
+        spans = day_spans(behind, "reading_date")
+        if not spans:
             return
-        last = spark.read.parquet(self.marks).agg(F.max("watermark_us")).first()[0]
-        hour = F.date_trunc("hour", "reading_at")
-        open_keys = (spark.read.parquet(self.silver)
-                     .where(F.col("reading_at") >= F.timestamp_micros(F.lit(last - MICROS_PER_HOUR)))
-                     .where(F.unix_micros(hour) + F.lit(MICROS_PER_HOUR) > F.lit(last))
-                     .select("city_id", "sensor_type_id", hour.alias("snapshot_hour")).distinct())
-        self._emit(open_keys, last - MICROS_PER_HOUR, None, F.timestamp_micros(F.lit(last)))
+        complete = _by_hour(within_days(landed, spans), F.date_trunc("hour", "reading_at").alias("snapshot_hour"))
+        if closed_by is not None:
+            complete = complete.where(F.col("snapshot_hour") + F.expr("INTERVAL 1 HOUR") <= as_timestamp(closed_by))
+        written = self.wh.snapshots().select(*KEYS, F.col("reading_count").alias("n"))
+        self.upsert(complete.join(written, [*KEYS, "n"], "left_anti"))
 
 
 def start_snapshot_stream(readings: DataFrame, job: HourlySnapshotStream, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    writer = readings.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+                          available_now: bool = True) -> list[StreamingQuery]:
+    """Start both queries, each with a checkpoint of its own below ``checkpoint``."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    landing = (job.known(readings).writeStream.partitionBy("reading_date").trigger(**trigger)
+               .option("checkpointLocation", f"{checkpoint}/landing").start(job.landed))
+    closing = (job.hours(readings).writeStream.outputMode("append").trigger(**trigger)
+               .foreachBatch(lambda batch, _: job.upsert(batch))
+               .option("checkpointLocation", f"{checkpoint}/hours").start())
+    return [landing, closing]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citygauge.sources.schemas import READING_MESSAGE, SENSOR_READING
+from citygauge.sources.schemas import QUEUE_RECORD, READING_MESSAGE, SENSOR_READING
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
@@ -24,3 +24,8 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def reading_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Sensor readings as they land."""
     return file_stream(spark, path, SENSOR_READING, max_files_per_trigger)
+
+
+def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records of a partitioned queue (value, timestamp, partition, offset) as they are delivered."""
+    return file_stream(spark, path, QUEUE_RECORD, max_files_per_trigger)

@@ -13,9 +13,10 @@ from citygauge.sources.tables import Tables
 from citygauge.sources.warehouse import Warehouse
 from citygauge.streaming.anomalies import start_flagging
 from citygauge.streaming.bronze import land_raw_messages
-from citygauge.streaming.ingest import QueueIngest, start_queue_ingest
+from citygauge.streaming.ingest import QueueIngest, RecordIngest, record_outcomes, start_queue_ingest
 from citygauge.streaming.snapshots import HourlySnapshotStream, start_snapshot_stream
-from citygauge.streaming.sources import message_stream, reading_stream
+from citygauge.streaming.sources import message_stream, reading_stream, record_stream
+from helpers import frame, reading, sensor
 
 
 def split_into_files(df, id_col, out, parts):
@@ -90,8 +91,9 @@ def test_snapshot_stream_equals_rollup(spark, odd, scratch):
     split_into_files(t.sensor_reading, "reading_id", src, 3)
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     job = HourlySnapshotStream(wh, t.sensor)
-    start_snapshot_stream(reading_stream(spark, src, 1), job, os.path.join(scratch, "ck")).awaitTermination()
-    job.flush()
+    for query in start_snapshot_stream(reading_stream(spark, src, 1), job, os.path.join(scratch, "ck")):
+        query.awaitTermination()
+    job.repair()
     cols = ["city_id", "sensor_type_id", "snapshot_hour", "avg_value", "min_value", "max_value", "reading_count",
             "alert_count"]
     streamed = {tuple(r) for r in wh.snapshots().select(*cols).collect()}
@@ -141,3 +143,64 @@ def test_flag_stream_follows_arrival_order_rule(spark, odd, scratch):
     rows = [(r.reading_id, r.sensor_id, r.reading_value, (r.reading_at - epoch) // dt.timedelta(microseconds=1))
             for r in readings.select("reading_id", "sensor_id", "reading_value", "reading_at").collect()]
     assert streamed == stream_rule(rows)
+
+
+def test_snapshots_close_by_watermark_and_late_readings_are_repaired(spark, scratch):
+    """A reading dated a year ahead closes no hour, and one for a closed hour waits for the repair."""
+    sensors = frame(spark, "sensor", [sensor(1, "A")])
+    arrivals = [[reading(1, 1, 10, "2031-01-01 00:10:00"), reading(2, 1, 99, "2032-01-01 00:00:00")],
+                [reading(3, 1, 20, "2031-01-01 00:20:00"), reading(4, 1, 5, "2031-01-01 03:00:00"),
+                 reading(5, 7, 5, "2031-01-01 00:30:00")],
+                [reading(6, 1, 60, "2031-01-01 00:30:00"), reading(7, 1, 5, "2031-01-01 06:00:00", anomaly=True)]]
+    wh, src = Warehouse(spark, os.path.join(scratch, "wh")), os.path.join(scratch, "in")
+    job = HourlySnapshotStream(wh, sensors, not_after="2031-06-01 00:00:00")
+
+    def found():
+        return {(str(r.snapshot_hour)[:13], float(r.avg_value), r.reading_count, r.alert_count)
+                for r in wh.snapshots().collect()}
+
+    # The stream is stopped and started again between the second and the third arrival.
+    for part in (arrivals[:2], arrivals[2:]):
+        for rows in part:
+            frame(spark, "sensor_reading", rows).coalesce(1).write.mode("append").parquet(src)
+        for query in start_snapshot_stream(reading_stream(spark, src, 1), job, os.path.join(scratch, "ck")):
+            query.awaitTermination()
+    assert found() == {("2031-01-01 00", 15.0, 2, 0), ("2031-01-01 03", 5.0, 1, 0)}
+    job.repair(closed_by="2031-01-01 05:00:00")
+    closed = {("2031-01-01 00", 30.0, 3, 0), ("2031-01-01 03", 5.0, 1, 0)}
+    assert found() == closed
+    job.repair()
+    assert found() == closed | {("2031-01-01 06", 5.0, 1, 1), ("2032-01-01 00", 99.0, 1, 0)}
+
+
+def test_queue_records_are_ingested_once(spark, data_dir, scratch):
+    """Records delivered again, in the same batch or later, change nothing, also over a restart."""
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    stored = t.sensor_reading.where("reading_at < '2024-04-01'")
+    messages = t.reading_message.where("message_id <= 240")
+    folder = os.path.join(scratch, "messages")
+    messages.coalesce(1).write.parquet(folder)
+    plain = Warehouse(spark, os.path.join(scratch, "plain"))
+    start_queue_ingest(message_stream(spark, folder), QueueIngest(plain, t.sensor, stored, t.alert_type),
+                       os.path.join(scratch, "plain-ck")).awaitTermination()
+    expected = {(r.message_id % 3, r.message_id, r.outcome, r.sensor_id, r.is_anomaly, r.alert_raised)
+                for r in spark.read.parquet(plain.path("message_outcome")).collect()}
+
+    records = messages.selectExpr("body as value", "enqueued_at as timestamp", "cast(message_id % 3 as int) as partition",
+                                  "message_id as offset")
+    deliveries = [["offset <= 100", "offset between 60 and 80"], ["offset between 101 and 170", "offset % 7 = 0 and offset < 170"],
+                  ["offset > 170", "offset between 90 and 200"]]
+    folder, wh = os.path.join(scratch, "records"), Warehouse(spark, os.path.join(scratch, "wh"))
+    job = RecordIngest(wh, t.sensor, stored, t.alert_type)
+    for part in (deliveries[:2], deliveries[2:]):
+        for conditions in part:
+            both = records.where(conditions[0]).unionByName(records.where(conditions[1]))
+            both.coalesce(1).write.mode("append").parquet(folder)
+        start_queue_ingest(record_stream(spark, folder, 1), job, os.path.join(scratch, "ck")).awaitTermination()
+    found = record_outcomes(wh).collect()
+    assert {(r.partition, r.offset, r.outcome, r.sensor_id, r.is_anomaly, r.alert_raised) for r in found} == expected
+    assert len(found) == len(expected) and wh.readings().count() == plain.readings().count()
+    assert {r.offset for r in found if r.reading_at} == {r.offset for r in found if r.outcome == "accepted"}
+    # A batch that runs again after a failure ingests its records, not copies of them.
+    job.process(records.where("offset > 200"), 2)
+    assert record_outcomes(wh).count() == len(expected) and wh.readings().count() == plain.readings().count()
