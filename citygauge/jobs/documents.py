@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge.jobs import REPORT_AS_OF
+from citygauge.operators import archive
 from citygauge.operators import documents as docs
+from citygauge.operators import registry
 from citygauge.session import run_folder
 from citygauge.sources.tables import Tables, registry_columns
+from citygauge.sources.warehouse import Warehouse
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -83,3 +86,29 @@ def expire_events(spark: SparkSession, root: str, as_of=REPORT_AS_OF, seconds: i
      .partitionBy("event_date").parquet(f"{out}/sensor_event"))
     expired.write.mode("overwrite").parquet(f"{out}/sensor_event_expired")
     return spark.read.parquet(f"{out}/sensor_event").drop("event_date")
+
+
+def reconcile_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Codes on which the relational sensors and the registry documents disagree."""
+    t = Tables(spark, root)
+    return registry.reconcile_registry(t.sensor, t.sensor_type, t.city, t.sensor_registry)
+
+
+def neighbouring_sensors(spark: SparkSession, root: str, max_meters: float = 1000.0) -> DataFrame:
+    """Pairs of active registered sensors within a distance of each other."""
+    return registry.neighbouring_sensors(Tables(spark, root).sensor_registry, max_meters)
+
+
+def archive_cold_events(spark: SparkSession, root: str, as_of=REPORT_AS_OF, seconds: int = 2_592_000,
+                        warehouse: str | None = None) -> DataFrame:
+    """Move events past their retention from the event store to the readings, and return all archived readings.
+
+    A run that was cut off is finished first.
+    """
+    t = Tables(spark, root)
+    move = archive.EventArchive(Warehouse(spark, warehouse or run_folder(spark, "archive_cold_events")))
+    move.load(t.sensor_event)
+    move.finish()
+    move.plan(t.sensor, as_of, seconds)
+    move.finish()
+    return move.archived()

@@ -98,3 +98,9 @@ def sensor_status_history(spark: SparkSession, root: str, as_of=REPORT_AS_OF, st
     t = Tables(spark, root)
     return history.sensor_status_history(t.sensor, t.sensor_type, t.city, t.sensor_reading, t.alert, as_of,
                                          stale_minutes)
+
+
+def type_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the hourly means of two sensor types move together in each city."""
+    t = Tables(spark, root)
+    return history.type_correlation(t.sensor_reading, t.sensor, t.sensor_type)

@@ -28,6 +28,9 @@ JOBS = {
     "alert_response": views.alert_response,
     "alert_backlog": views.alert_backlog,
     "sensor_status_history": views.sensor_status_history,
+    "type_correlation": views.type_correlation,
+    "reconcile_registry": documents.reconcile_registry,
+    "neighbouring_sensors": documents.neighbouring_sensors,
     "hourly_trend": views.hourly_trend,
     "search_readings": views.search_readings,
     "search_readings_total": views.search_readings_total,
