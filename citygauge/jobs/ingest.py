@@ -36,8 +36,7 @@ def resolve_sensors(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_readings(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    decoded = ing.decode_messages(t.reading_message)
-    return ing.conform_readings(decoded, ing.resolve_sensors(decoded, t.sensor))
+    return ing.conform_readings(ing.decode_messages(t.reading_message), t.sensor)
 
 
 def dead_letter_messages(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -161,14 +161,12 @@ def bulk_reading_id(payload_id: Column, position: Column) -> Column:
             .bitwiseOR(position.cast("bigint")))
 
 
-def conform_readings(decoded: DataFrame, resolved: DataFrame) -> DataFrame:
+def conform_readings(decoded: DataFrame, sensors: DataFrame) -> DataFrame:
     """Accepted readings shaped like the reading table, with replay-stable ids and derived hour and date."""
-    accepted = resolved.where(F.col("reject_reason").isNull()).select("message_id", "sensor_id")
-    values = decoded.select("message_id", "reading_value", "reading_at", "raw_payload")
-    return accepted.join(values, "message_id").select(
-        "message_id", message_reading_id(F.col("message_id")).alias("reading_id"), "sensor_id", "reading_value",
-        "reading_at", F.hour("reading_at").alias("reading_hour"), F.to_date("reading_at").alias("reading_date"),
-        "raw_payload", F.lit(False).alias("is_anomaly"))
+    return message_readings(decoded, sensors).select(
+        "message_id", "reading_id", "sensor_id", "reading_value", "reading_at",
+        F.hour("reading_at").alias("reading_hour"), F.to_date("reading_at").alias("reading_date"), "raw_payload",
+        F.lit(False).alias("is_anomaly"))
 
 
 def anomaly_alert_type(alert_types: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citygauge.functions.expr import norm_code
@@ -62,49 +62,55 @@ MAX_LENGTH = {
 SEVERITY_RANGE = (1, 5)
 
 
-def _rows(df: DataFrame, table: str, constraint: str, column: str, pk: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
-                     F.lit(column).alias("column_name"), F.col(pk).cast("bigint").alias("row_id"))
-
-
-def _key_expr(df: DataFrame, column: str):
+def _key_expr(df: DataFrame, column: str) -> Column:
     col = F.col(column)
     return norm_code(col) if dict(df.dtypes)[column] == "string" else col
 
 
+def _row_violations(tables: dict[str, DataFrame], table: str) -> DataFrame:
+    """Violations that a row of ``table`` shows by itself or through the tables it refers to, from one scan."""
+    rows = tables[table]
+    checks = [(F.col(c).isNull(), "not_null", c) for c in NOT_NULL[table]]
+    checks += [(F.length(c) > limit, "length", c) for (t, c), limit in MAX_LENGTH.items() if t == table]
+    if table == "alert_type":
+        checks.append((~F.col("severity").between(*SEVERITY_RANGE), "range", "severity"))
+    for _, c, other, key in (k for k in FOREIGN_KEYS if k[0] == table):
+        known = tables[other].select(F.col(key).alias(f"key of {c}")).distinct()
+        rows = rows.join(known, F.col(c) == F.col(f"key of {c}"), "left")
+        checks.append((F.col(c).isNotNull() & F.col(f"key of {c}").isNull(), "foreign_key", c))
+    found = F.array_compact(F.array(*[
+        F.when(broken, F.struct(F.lit(name).alias("constraint_name"), F.lit(c).alias("column_name")))
+        for broken, name, c in checks]))
+    return rows.select(F.lit(table).alias("table_name"), F.inline(found),
+                       F.col(tables[table].columns[0]).cast("bigint").alias("row_id"))
+
+
+def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Values of ``keys`` without nulls that several rows share."""
+    return rows.dropna(subset=keys).groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every constraint violation across the relational tables, once per (table, constraint, column, row)."""
+    """Every constraint violation across the relational tables, once per (table, constraint, column, row).
+
+    A table is scanned once for all checks of single rows and once for repeated
+    primary keys, which are their own row ids.
+    """
+    def violations(rows: DataFrame, table: str, constraint: str, column: str, row_id: str) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
+                           F.lit(column).alias("column_name"), F.col(row_id).cast("bigint").alias("row_id"))
+
     parts = []
-    for table, cols in NOT_NULL.items():
-        df = tables[table]
-        pk = df.columns[0]
-        for col in cols:
-            parts.append(_rows(df.where(F.col(col).isNull()), table, "not_null", col, pk))
-        repeated = (df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("__n"))
-                    .where(F.col("__n") > 1).select(pk))
-        parts.append(_rows(df.join(repeated, pk, "left_semi"), table, "primary_key", pk, pk))
+    for table in NOT_NULL:
+        key = tables[table].columns[0]
+        parts += [_row_violations(tables, table),
+                  violations(_repeated(tables[table], [key]), table, "primary_key", key, key)]
     for table, cols in UNIQUE.items():
         df = tables[table]
-        keyed = df.select("*", *[_key_expr(df, c).alias(f"__u{i}") for i, c in enumerate(cols)])
         keys = [f"__u{i}" for i in range(len(cols))]
-        not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        repeated = (keyed.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-                    .where(F.col("__n") > 1).select(*keys))
-        parts.append(_rows(keyed.join(repeated, keys, "left_semi"), table, "unique", cols[0], df.columns[0]))
-    for table, col, ref_table, ref_col in FOREIGN_KEYS:
-        df = tables[table]
-        # Distinct referencing values first: the anti join then sees each value
-        # once, however many rows (or how skewed) reference it.
-        missing = (df.select(col).where(F.col(col).isNotNull()).distinct()
-                   .join(tables[ref_table].select(F.col(ref_col).alias(col)), col, "left_anti"))
-        parts.append(_rows(df.join(missing, col, "left_semi"), table, "foreign_key", col, df.columns[0]))
-    for (table, col), limit in MAX_LENGTH.items():
-        df = tables[table]
-        parts.append(_rows(df.where(F.length(col) > limit), table, "length", col, df.columns[0]))
-    alert_types = tables["alert_type"]
-    lo, hi = SEVERITY_RANGE
-    parts.append(_rows(alert_types.where(~F.col("severity").between(lo, hi)), "alert_type", "range", "severity",
-                       "alert_type_id"))
+        keyed = df.select("*", *[_key_expr(df, c).alias(k) for c, k in zip(cols, keys, strict=True)])
+        parts.append(violations(keyed.join(_repeated(keyed, keys), keys, "left_semi"), table, "unique", cols[0],
+                                df.columns[0]))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

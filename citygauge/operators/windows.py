@@ -8,7 +8,7 @@ per-key window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citygauge.functions.expr import MICROS_PER_DAY, MICROS_PER_MINUTE
@@ -77,9 +77,10 @@ def sequence_blocks(df: DataFrame, key: str, ts: str, tiebreak: str, value: str,
                 .drop("__b", "__local", "__local_s", "__off_n", "__off_s"))
     index = F.col("__pos") - 1
     block = F.floor(index / F.lit(block_rows)).cast("bigint")
-    home = numbered.withColumn("__block", block).withColumn("__halo", F.lit(False))
-    ahead = (home.where(index % block_rows >= block_rows - before)
-             .withColumn("__block", F.col("__block") + 1).withColumn("__halo", F.lit(True)))
-    behind = (home.where(index % block_rows < after)
-              .withColumn("__block", F.col("__block") - 1).withColumn("__halo", F.lit(True)))
-    return home.unionByName(ahead).unionByName(behind)
+    def copy(to: Column, halo: bool) -> Column:
+        return F.struct(to.alias("__block"), F.lit(halo).alias("__halo"))
+
+    # Each row goes to its own block, and to a neighbouring one if that reaches it.
+    copies = F.array(copy(block, False), F.when(index % block_rows >= block_rows - before, copy(block + 1, True)),
+                     F.when(index % block_rows < after, copy(block - 1, True)))
+    return numbered.select("*", F.inline(F.array_compact(copies)))

@@ -48,14 +48,21 @@ def search_readings(readings: DataFrame, sensors: DataFrame, types: DataFrame, c
     """One page of matching readings, newest first (ties by reading_id descending).
 
     The sort is a distributed top-k (each task keeps offset + size rows), so
-    the cost grows with the page number, not the table.
+    the cost grows with the page number, not the table. Payloads are large and take
+    no part in the search, so they are read afterwards, by a filter on the ids and
+    times of the page, which has MAX_PAGE_SIZE rows at most.
     """
     page, size = page_bounds(page, page_size)
     matches = _reading_matches(readings, sensors, types, cities, city_id, type_code, from_ts, to_ts, anomalies_only)
-    return (matches.select("reading_id", "sensor_code", "city_name", F.col("type_code").alias("sensor_type"),
-                           "unit", "reading_value", "reading_at", "is_anomaly", "raw_payload")
-            .orderBy(F.col("reading_at").desc(), F.col("reading_id").desc())
-            .offset((page - 1) * size).limit(size))
+    newest_first = [F.col("reading_at").desc(), F.col("reading_id").desc()]
+    found = (matches.select("reading_id", "reading_at").orderBy(*newest_first).offset((page - 1) * size).limit(size)
+             .select("reading_id", F.unix_micros("reading_at").alias("at")).collect())
+    times = [F.timestamp_micros(F.lit(edge([r["at"] for r in found], default=None)).cast("bigint")) for edge in (min, max)]
+    of_page = F.col("reading_id").isin([r["reading_id"] for r in found]) & F.col("reading_at").between(*times)
+    return (_reading_matches(readings.where(of_page), sensors, types, cities, city_id, type_code)
+            .select("reading_id", "sensor_code", "city_name", F.col("type_code").alias("sensor_type"),
+                    "unit", "reading_value", "reading_at", "is_anomaly", "raw_payload")
+            .orderBy(*newest_first).limit(size))
 
 
 def search_readings_total(readings: DataFrame, sensors: DataFrame, types: DataFrame, cities: DataFrame,
@@ -131,44 +138,28 @@ def _performance(readings: DataFrame, sensors: DataFrame, types: DataFrame, citi
         "peak_value", "total_packets", "anomalies", "unit")
 
 
-def recent_cutoff(perf_of, readings: DataFrame, needed: int, first_window_hours: int = 24):
-    """The latest hour H such that at least ``needed`` groups of ``perf_of(readings since H)`` exist.
+def recent_cutoff(readings: DataFrame, sensors: DataFrame, hours: int):
+    """The start of the ``hours``-th latest hour with readings of ``sensors``; None if there are no more than that.
 
-    Starts with the last ``first_window_hours`` before the newest reading and
-    doubles the window until enough groups are found (or the window covers
-    every reading). Each probe counts groups over a time-filtered scan, so
-    the full history is aggregated only when the recent tail is too thin.
-    Returns None when the whole table is needed.
+    One pass over two columns; each task keeps only the hours that it has seen.
     """
-    bounds = readings.agg(F.max(F.unix_micros("reading_at")).alias("hi"),
-                          F.min(F.unix_micros("reading_at")).alias("lo")).first()
-    if bounds["hi"] is None:
-        return None
-    hour_us = 3_600_000_000
-    newest_hour = bounds["hi"] // hour_us * hour_us
-    window = first_window_hours
-    while True:
-        cutoff = newest_hour - (window - 1) * hour_us
-        if cutoff <= bounds["lo"]:
-            return None
-        cut = F.timestamp_micros(F.lit(cutoff))
-        if perf_of(readings.where(F.col("reading_at") >= cut)).count() >= needed:
-            return cut
-        window *= 2
+    hour = F.date_trunc("hour", "reading_at").alias("hour")
+    latest = (readings.join(sensors.select("sensor_id"), "sensor_id", "left_semi").select(hour).distinct()
+              .orderBy(F.desc("hour")).limit(hours))
+    found = latest.agg(F.count("*"), F.min(F.unix_micros("hour"))).first()
+    return F.timestamp_micros(F.lit(found[1])) if found[0] == hours and hours > 0 else None
 
 
 def sensor_performance(readings: DataFrame, sensors: DataFrame, types: DataFrame, cities: DataFrame,
                        countries: DataFrame, limit: int = 100) -> DataFrame:
     """The ``limit`` most recent sensor-hours with mean, peak, packet and anomaly counts.
 
-    Only the recent tail of the readings is aggregated: groups of hours at or
-    after the cutoff sort before all older ones, so the top ``limit`` is exact.
+    Only the recent tail of the readings is aggregated: an hour with readings has a
+    group at least, so the latest ``limit`` hours hold the top ``limit`` groups.
     """
-    def perf_of(rows):
-        return _performance(rows, sensors, types, cities, countries, F.date_trunc("hour", "reading_at"))
-    cutoff = recent_cutoff(perf_of, readings, limit)
+    cutoff = recent_cutoff(readings, sensor_dim(sensors, types, cities, countries), limit)
     recent = readings if cutoff is None else readings.where(F.col("reading_at") >= cutoff)
-    perf = perf_of(recent)
+    perf = _performance(recent, sensors, types, cities, countries, F.date_trunc("hour", "reading_at"))
     return (perf.orderBy(F.col("reading_hour").desc(), "sensor_code", "sensor_id").limit(limit)
             .select("sensor_id", "sensor_code", "metric_type", "city_name", "country_name", "reading_hour",
                     "avg_value", "peak_value", "total_packets", "anomalies", "unit"))
