@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from .support import map_batches
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp
-    small span strike strong sub sup time tt u var wbr""".split())
+# Elements that end a line. All others, unknown ones too, run on within a word.
+BLOCKS = set("""address article aside blockquote body br button caption center dd details dialog dir div dl dt fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p
+    pre search section select summary table tbody td textarea tfoot th thead title tr ul""".split())
 CONTAINERS = set("article main section div td body blockquote center details".split())
 # Elements that are never part of an article.
 DROPPED = set("""script style noscript template head title nav footer aside button select textarea iframe svg canvas
@@ -33,6 +35,10 @@ DROPPED_WORDS = set("""ad ads advert adverts advertisement advertising banner br
     notice popup promo promotion related reply replies respond search share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split())
 HEADER_WORDS = {"header", "masthead", "banner"}
+# Words that say nothing about an element's purpose beside one of the above.
+FILLING_WORDS = set("""area articles bar block bottom box button buttons center container content form global group
+    holder icons inner items layout left links list main page panel posts right section site slot text top unit wrap
+    wrapper""".split())
 # Words of parts that can be longer than the article itself.
 LONG_WORDS = set("comment comments consent cookie cookies disqus replies reply respond".split())
 ARTICLE = {"article", "main"}
@@ -50,8 +56,14 @@ BARRIERS = {"ul", "ol", "dl", "table", "article", "main", "section", "div", "bod
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _words(name: str) -> set[str] | frozenset[str]:
-    return {w.lower() for w in NAME_PARTS.findall(name)} if name.strip() else frozenset()
+def _words(names: str) -> set[str]:
+    """Words of those names that tell what an element is for: "share-buttons" does, "shared-memory" does not."""
+    telling = set()
+    for name in names.split():
+        words = {w.lower() for w in NAME_PARTS.findall(name)}
+        if words <= DROPPED_WORDS | HEADER_WORDS | FILLING_WORDS:
+            telling |= words
+    return telling
 
 
 class Element:
@@ -104,7 +116,7 @@ class _Tree(HTMLParser):
             return
         if tag in CLOSES:
             self._close(CLOSES[tag], BARRIERS - CLOSES[tag])
-        elif tag not in INLINE and tag not in VOID:
+        elif tag in BLOCKS and tag not in VOID:
             self._close({"p"}, BARRIERS)
         element = Element(tag, attributes, self.at)
         self.at.parts.append(element)
@@ -118,7 +130,7 @@ class _Tree(HTMLParser):
             self.at = self.at.parent
 
     def handle_endtag(self, tag):
-        self._close({tag}, {"article", "main", "body"} - {tag} if tag in INLINE or tag == "p" else set())
+        self._close({tag}, {"article", "main", "body"} - {tag} if tag not in BLOCKS or tag == "p" else set())
 
     def handle_data(self, data):
         self.at.parts.append(data)
@@ -128,7 +140,7 @@ def _never_text(element: Element) -> bool:
     return element.tag not in WHOLE and (element.tag in DROPPED or element.hidden)
 
 
-def _names(element: Element) -> set[str] | frozenset[str]:
+def _names(element: Element) -> set[str]:
     """Words that tell what an element is for. The id of a heading or section often just repeats its title."""
     ids = element.id_words
     if ids & (DROPPED_WORDS | HEADER_WORDS):
@@ -143,7 +155,7 @@ def _beside_article(element: Element) -> bool:
     if element.tag in WHOLE:
         return False
     names = _names(element)
-    if names & DROPPED_WORDS:
+    if names & DROPPED_WORDS and element.tag not in HEADINGS:
         return True
     if element.tag == "header" or names & HEADER_WORDS:
         return not element.within(ARTICLE)
@@ -155,7 +167,7 @@ def _dropped(elements: list[Element], body: Element) -> set[Element]:
     """Elements that are no part of the article, with all below them.
 
     A name such as "has-sidebar" can also belong to a frame around the article.
-    An element that holds the marked article, or most of the text, is therefore kept.
+    An element that holds the marked article, or blocks with most of the text, is therefore kept.
     """
     never = set()
     for element in elements:  # parents come before their children
@@ -175,7 +187,8 @@ def _dropped(elements: list[Element], body: Element) -> set[Element]:
             never.add(element)
 
     def frame(element: Element) -> bool:
-        return element in frames or (2 * element.prose > whole.prose
+        blocks = any(isinstance(p, Element) and p.tag in BLOCKS for p in element.parts)
+        return element in frames or (blocks and 2 * element.prose > whole.prose
                                      and (article is None or article in element.above()))
 
     dropped = set()
@@ -219,7 +232,7 @@ def _texts(element: Element, dropped: set[Element]) -> str:
         if isinstance(at, str):
             out.append(at)
         elif at is element or at not in dropped:
-            inline = at.tag in INLINE
+            inline = at.tag not in BLOCKS
             stack += [*([] if inline else [" "]), *reversed(at.parts), *([] if inline else [" "])]
     return " ".join("".join(out).split())
 

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -209,6 +210,26 @@ def test_main_text_looks_into_frames_with_telling_names(tag):
     assert main_text(page) == f"Title {first} Search {second}"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("inside, text", [
+    ('<div id="related-work"><p>Other work.</p></div>', "Other work."),
+    ('<div class="search-results"><p>Found.</p></div>', "Found."),
+    ('<table class="social-statistics"><tr><td>12<td>13</table>', "12 13"), ('<h2 class="related">Kin</h2>', "Kin"),
+    ('<p>caf<img src="x">eteria, wo<x-y>rd</x-y>s<br>end</p>', "cafeteria, words end"),
+    ('<div class="share-buttons">Share this</div><div id="comments"><p>Nice one!</p></div>', "")])
+def test_main_text_keeps_what_belongs_to_the_article(tag, inside, text):
+    first, second = prose(1, 60), prose(2, 60)
+    page = f"""<body><nav><a href=x>Menu</a></nav><div class="ad">Buy now.</div><{tag}><h1>Title</h1><p>{first}</p>{inside}
+        <p>{second}</p></{tag}><footer>End</footer></body>"""
+    assert main_text(page) == " ".join(["Title", first, *([text] if text else []), second])
+
+
+def test_main_text_does_not_depend_on_the_article_tag(data_dir):
+    pages = pq.read_table(f"{data_dir}/sf0.1/pages.parquet", columns=["html"])["html"].to_pylist()
+    for html in pages[::5] + [p for p in pages if len(p) < 1500]:
+        assert main_text(html) == main_text(html.replace("<article", "<div").replace("</article", "</div"))
+
+
 def test_filters_reject_rows_not_ids(spark, documents):
     item = "one two three four five six seven eight nine ten eleven twelve"
     clean = [(None, prose(1)), (None, prose(2)), (7, prose(3)), *((100 + n, prose(100 + n)) for n in range(60))]
