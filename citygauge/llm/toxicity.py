@@ -99,20 +99,27 @@ def _vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
 
 
 class BlockMaxIndex:
-    """Unit vectors of labelled examples, searched exactly by cosine."""
+    """Unit vectors of labelled examples, searched exactly by cosine. Examples with equal vectors are one entry."""
 
     def __init__(self, vectors: list[tuple], labels: list[int], doc_ids: list[int], rarity: np.ndarray, block: int):
         self.rarity, self.block = rarity, block
-        weighted = [self.weigh(*v) for v in vectors]
-        # Examples with the same leading terms share blocks, which keeps the blocks' bounds tight.
-        order = sorted(range(len(vectors)), key=lambda i: ([-w for w in sorted(-weighted[i][1])[:1]],
-                                                           weighted[i][0][np.argsort(-weighted[i][1])].tolist(), doc_ids[i]))
-        self.labels = np.array([labels[i] for i in order], float)
-        self.doc_ids = np.array([doc_ids[i] for i in order], np.int64)
-        terms = np.concatenate([weighted[i][0] for i in order] or [np.empty(0, np.int64)])
-        weights = np.concatenate([weighted[i][1] for i in order] or [np.empty(0)])
-        rows = np.repeat(np.arange(len(order)), [len(weighted[i][0]) for i in order])
-        self.blocks = -(-len(order) // block)
+        equal: dict[tuple, list[int]] = {}
+        for i, vector in enumerate(vectors):
+            terms, weights = self.weigh(*vector)
+            equal.setdefault((tuple(terms.tolist()), tuple(weights.round(9).tolist())), []).append(i)
+        # Entries with the same leading terms share blocks, which keeps the blocks' bounds tight.
+        entries = sorted(equal, key=lambda e: (-max(e[1]), [e[0][n] for n in np.argsort(-np.array(e[1]), kind="stable")], e))
+        self.entry = np.zeros(len(vectors), np.int64)
+        for row, e in enumerate(entries):
+            self.entry[equal[e]] = row
+        self.sizes = np.bincount(self.entry, minlength=len(entries))
+        self.toxic = np.bincount(self.entry, np.array(labels, float), len(entries))
+        shown = [min(equal[e], key=doc_ids.__getitem__) for e in entries]
+        self.examples = [(doc_ids[i], labels[i]) for i in shown]
+        terms = np.array([t for e in entries for t in e[0]], np.int64)
+        weights = np.array([w for e in entries for w in e[1]])
+        rows = np.repeat(np.arange(len(entries)), [len(e[0]) for e in entries])
+        self.blocks = -(-len(entries) // block)
         inverted = np.lexsort((terms, rows // block))  # within each block by term
         self.terms, self.rows, self.weights = terms[inverted], rows[inverted] % block, weights[inverted]
         self.edges = np.searchsorted(rows[inverted] // block, np.arange(self.blocks + 1))
@@ -125,37 +132,42 @@ class BlockMaxIndex:
         weights = (1 + np.log(np.asarray(counts, float))) * self.rarity[terms]
         return terms, weights / (np.sqrt((weights**2).sum()) or 1.0)
 
-    def nearest(self, terms, counts, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` nearest examples that share a term.
+    def nearest(self, terms, counts, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Entries and cosines of the ``k`` nearest examples that share a term, nearest first.
 
-        Of several examples with the cosine of the last place, those found first stay.
+        All examples with the cosine of the last place are among them, so the
+        choice does not depend on any order. One example of entry ``without`` is left out.
         """
         terms, weights = self.weigh(terms, counts)
         bound = weights @ self.maxima[terms]
         query = np.zeros(len(self.rarity))
         query[terms] = weights
-        rows, cosines = np.empty(0, np.int64), np.empty(0)
+        rows, cosines, last = np.empty(0, np.int64), np.empty(0), 0.0
         for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(rows) == k and bound[block] <= cosines[-1] + 1e-9:
+            if bound[block] <= 0 or bound[block] < last - 1e-7:
                 break
             part = slice(self.edges[block], self.edges[block + 1])
-            score = np.bincount(self.rows[part], query[self.terms[part]] * self.weights[part])
-            hit = np.flatnonzero(score)
+            score = np.bincount(self.rows[part], query[self.terms[part]] * self.weights[part]).round(7)
+            hit = np.flatnonzero(score >= max(last, 1e-7))
             rows, cosines = np.append(rows, hit + block * self.block), np.append(cosines, score[hit])
-            best = np.argsort(-cosines.round(9), kind="stable")[:k]
-            rows, cosines = rows[best], cosines[best]
+            order = np.lexsort((rows, -cosines))
+            rows, cosines = rows[order], cosines[order]
+            reached = np.cumsum(self.sizes[rows] - (rows == without)) >= k
+            if reached.any():
+                last = cosines[np.argmax(reached)]
+                rows, cosines = rows[cosines >= last], cosines[cosines >= last]
         return rows, cosines
 
-    def share(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+    def share(self, rows: np.ndarray, cosines: np.ndarray, without: int = -1, label: int = 0) -> float:
         """Share of toxic ones among the neighbours, nearer ones counting more."""
         weights = 1 / (1.1 - np.minimum(cosines, 1.0))
-        return round(float((weights * self.labels[rows]).sum() / weights.sum()), 2) if len(rows) else 0.0
+        every = (weights * (self.sizes[rows] - (rows == without))).sum()
+        return round(float((weights * (self.toxic[rows] - label * (rows == without))).sum() / every), 2) if every else 0.0
 
-    def vote_without(self, terms, counts, k: int, doc_id: int) -> float:
+    def vote_without(self, terms, counts, k: int, example: int, label: int) -> float:
         """The vote on an example by the others."""
-        rows, cosines = self.nearest(terms, counts, k + 1)
-        others = self.doc_ids[rows] != doc_id
-        return self.share(rows[others], cosines[others])
+        own = self.entry[example]
+        return self.share(*self.nearest(terms, counts, k, own), own, label)
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +211,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, settings: Settings = Set
     index = BlockMaxIndex([(r["terms"], r["counts"]) for r in telling], [r["toxic"] for r in telling],
                           [r["doc_id"] for r in telling], rarity, settings.block)
     k = settings.neighbours
-    votes = np.array([index.vote_without(r["terms"], r["counts"], k, r["doc_id"]) for r in telling])
+    votes = np.array([index.vote_without(r["terms"], r["counts"], k, n, r["toxic"]) for n, r in enumerate(telling)])
     steps, rates = _calibration(votes, np.array([r["toxic"] for r in telling], float))
     shared = spark.sparkContext.broadcast(index)
 
@@ -211,7 +223,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, settings: Settings = Set
             if not len(rows):
                 return plain, []
             at = max(0, int(np.searchsorted(steps, index.share(rows, cosines), "right")) - 1)
-            return float(rates[at]), [{"doc_id": int(index.doc_ids[r]), "cosine": float(c), "toxic": int(index.labels[r])}
+            return float(rates[at]), [{"doc_id": index.examples[r][0], "cosine": float(c), "toxic": index.examples[r][1]}
                                       for r, c in zip(rows[:3], cosines[:3], strict=True)]
 
         for batch in source:

@@ -159,15 +159,29 @@ def test_toxicity_finds_unseen_texts(spark, documents):
     assert {r.score for r in toxicity.toxicity_scores(documents(*ODD), labels.limit(0)).collect()} == {0.0}
 
 
-def test_nearest_examples_are_exact():
+@pytest.mark.parametrize("terms, held, most", [(30, 4, 5), (6, 2, 3)])
+def test_nearest_examples_are_exact(terms, held, most):
+    """Also with many equal vectors, where all that tie for the last place are found."""
     rng = np.random.default_rng(4)
-    vectors = [(np.sort(rng.choice(30, 4, replace=False)), rng.integers(1, 5, 4)) for _ in range(500)]
-    index = toxicity.BlockMaxIndex(vectors, [0] * 500, list(range(500)), rng.random(30) + 1, 16)
-    dense = np.zeros((500, 30))
-    for n, (terms, counts) in enumerate(vectors):
-        dense[n, terms] = index.weigh(terms, counts)[1]
+    vectors = [(np.sort(rng.choice(terms, held, replace=False)), rng.integers(1, most, held)) for _ in range(500)]
+    labels = rng.integers(0, 2, 500).tolist()
+    rarity = rng.random(terms) + 1
+    index = toxicity.BlockMaxIndex(vectors, labels, list(range(500)), rarity, 16)
+    order = rng.permutation(500)
+    shuffled = toxicity.BlockMaxIndex([vectors[n] for n in order], [labels[n] for n in order], rng.permutation(500).tolist(),
+                                      rarity, 16)
+    dense = np.zeros((500, terms))
+    for n, (at, counts) in enumerate(vectors):
+        dense[n, at] = index.weigh(at, counts)[1]
     for n in range(0, 500, 25):
-        assert index.nearest(*vectors[n], 10)[1] == pytest.approx(np.sort(dense @ dense[n])[::-1][:10])
+        rows, cosines = index.nearest(*vectors[n], 10)
+        expected = np.sort(dense @ dense[n])[::-1]
+        expected = expected[expected >= expected[9] - 1e-7]
+        assert np.repeat(cosines, index.sizes[rows]) == pytest.approx(expected, abs=1e-6)
+        assert index.share(rows, cosines) == shuffled.share(*shuffled.nearest(*vectors[n], 10))
+        others = [m for m in range(500) if m != n]
+        alone = toxicity.BlockMaxIndex([vectors[m] for m in others], [labels[m] for m in others], others, rarity, 16)
+        assert index.vote_without(*vectors[n], 10, n, labels[n]) == alone.share(*alone.nearest(*vectors[n], 10))
 
 
 def test_shards_are_even_and_stable(documents, scratch):
