@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew
-# handling for the hot sensor, ANSI arithmetic, and stream state in RocksDB, which
-# keyed map state needs and which holds it outside the executors' heap.
+# handling for the hot sensor, ANSI arithmetic, stream state in RocksDB, which
+# keyed map state needs and which holds it outside the executors' heap, and small
+# batches for Python workers, whose memory then does not depend on how long rows are.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,7 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
