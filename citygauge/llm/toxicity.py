@@ -135,8 +135,9 @@ class BlockMaxIndex:
     def nearest(self, terms, counts, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Entries and cosines of the ``k`` nearest examples that share a term, nearest first.
 
-        All examples with the cosine of the last place are among them, so the
-        choice does not depend on any order. One example of entry ``without`` is left out.
+        Of several entries with the cosine of the last place, those in the first blocks
+        searched stay. That order is one of vectors, so ids make no difference. One example
+        of entry ``without`` is left out.
         """
         terms, weights = self.weigh(terms, counts)
         bound = weights @ self.maxima[terms]
@@ -144,7 +145,7 @@ class BlockMaxIndex:
         query[terms] = weights
         rows, cosines, last = np.empty(0, np.int64), np.empty(0), 0.0
         for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or bound[block] < last - 1e-7:
+            if bound[block] <= 0 or last and bound[block] <= last + 1e-7:
                 break
             part = slice(self.edges[block], self.edges[block + 1])
             score = np.bincount(self.rows[part], query[self.terms[part]] * self.weights[part]).round(7)
