@@ -57,6 +57,11 @@ def exact_mean(total: Column, count: Column, scale: int) -> Column:
     return F.round(quotient, scale).cast(T.DecimalType(38, scale))
 
 
+def rounded_decimal(value: Column, scale: int) -> Column:
+    """A double as it is written, rounded half away from zero; null if it is no number or 10^20 and above."""
+    return F.round(value.cast("string").try_cast(T.DecimalType(38, 18)), scale)
+
+
 def pct(part: Column, whole: Column, scale: int) -> Column:
     """``100 * part / whole`` rounded half up, null when ``whole`` is 0."""
     quotient = F.try_divide(part.cast(T.DecimalType(20, 0)) * F.lit(100), whole.cast(T.DecimalType(20, 0)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygauge.jobs import REPORT_AS_OF
-from citygauge.operators import archive
+from citygauge.operators import archive, measures
 from citygauge.operators import documents as docs
 from citygauge.operators import registry
 from citygauge.session import run_folder
@@ -99,6 +99,11 @@ def neighbouring_sensors(spark: SparkSession, root: str, max_meters: float = 100
     return registry.neighbouring_sensors(Tables(spark, root).sensor_registry, max_meters)
 
 
+def daily_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Daily figures per city for every measurement inside the events."""
+    return measures.daily_measures(Tables(spark, root).sensor_event)
+
+
 def archive_cold_events(spark: SparkSession, root: str, as_of=REPORT_AS_OF, seconds: int = 2_592_000,
                         warehouse: str | None = None) -> DataFrame:
     """Move events past their retention from the event store to the readings, and return all archived readings.

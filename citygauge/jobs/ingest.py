@@ -16,6 +16,7 @@ from citygauge.operators import ingest as ing
 from citygauge.operators.baseline import flag_anomalies as flag_stored
 from citygauge.operators.rollups import (SNAPSHOT_COLUMNS, daily_from_partials, hourly_from_partials, hourly_rollup,
                                          merge_figures)
+from citygauge.operators.thresholds import threshold_alerts
 from citygauge.session import run_folder
 from citygauge.sources.tables import Tables
 from citygauge.sources.warehouse import Warehouse
@@ -60,6 +61,16 @@ def raise_alerts(spark: SparkSession, root: str, threshold=None, warehouse: str
     return alerts
 
 
+def raise_threshold_alerts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Raise alerts for the stored readings above their sensor's critical level and append them."""
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "raise_threshold_alerts", warehouse)
+    alerts = wh.materialize(threshold_alerts(wh.stored_readings(t.sensor_reading), t.sensor, t.sensor_registry,
+                                             t.alert_type), "threshold-alerts")
+    wh.append_alerts(alerts)
+    return alerts.drop("alert_resolved_at", "notes")
+
+
 def touch_sensors(spark: SparkSession, root: str, as_of=REPORT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Stamp updated_at on sensors with accepted messages and rewrite the sensor table."""
     t = Tables(spark, root)

@@ -1,4 +1,4 @@
-"""Data-quality job over the relational tables."""
+"""Data-quality jobs over the relational tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citygauge.operators.quality import NOT_NULL, check_constraints as check
 from citygauge.operators.quality import duplicate_readings as duplicates
+from citygauge.operators.proximity import sensor_drift as drift
 from citygauge.sources.tables import Tables
 
 
@@ -17,3 +18,9 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_readings(spark: SparkSession, root: str) -> DataFrame:
     """Repeated ingests of one message in the reading table."""
     return duplicates(Tables(spark, root).sensor_reading)
+
+
+def sensor_drift(spark: SparkSession, root: str, max_meters: float = 1000.0) -> DataFrame:
+    """How far sensors move away from same-type sensors near them, to find those that need recalibration."""
+    t = Tables(spark, root)
+    return drift(t.sensor_reading, t.sensor, max_meters)

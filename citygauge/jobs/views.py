@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citygauge.jobs import REPORT_AS_OF
-from citygauge.plans import history, serving, views
+from citygauge.plans import forecast, history, serving, views
+from citygauge.plans.overview import CITY_OVERVIEW
 from citygauge.session import run_folder
 from citygauge.sources.sinks import write_json_records
 from citygauge.sources.tables import Tables
@@ -43,6 +44,13 @@ def register_views(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> list[s
     return list(found)
 
 
+def city_overview(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """One dashboard row per city, from the four views; they stay available by name."""
+    register_views(spark, root, as_of)
+    t = Tables(spark, root)
+    return spark.sql(CITY_OVERVIEW, alerts=t.alert, sensors=t.sensor)
+
+
 def hourly_trend(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return views.hourly_trend(t.sensor_reading, t.sensor, t.sensor_type, t.city)
@@ -104,3 +112,9 @@ def type_correlation(spark: SparkSession, root: str) -> DataFrame:
     """How closely the hourly means of two sensor types move together in each city."""
     t = Tables(spark, root)
     return history.type_correlation(t.sensor_reading, t.sensor, t.sensor_type)
+
+
+def forecast_hourly(spark: SparkSession, root: str, as_of=REPORT_AS_OF, hours: int = 24) -> DataFrame:
+    """Expected hourly mean of every city and sensor type for the coming hours."""
+    t = Tables(spark, root)
+    return forecast.forecast_hourly(t.sensor_reading, t.sensor, as_of, hours)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citygauge.functions.expr import norm_code, since
+from citygauge.functions.expr import norm_code, rounded_decimal, since
 from citygauge.sources import schemas
 from citygauge.sources.sinks import read_or_empty, table_exists
 from citygauge.sources.warehouse import Warehouse
@@ -38,10 +38,9 @@ def sensor_of_code(sensors: DataFrame) -> DataFrame:
 
 def as_readings(events: DataFrame, sensors: DataFrame) -> DataFrame:
     """``events`` with sensor_id and reading_value; either is null for an event that fits no reading."""
-    exact = F.col("value").cast("string").try_cast(T.DecimalType(38, 18))
     coded = events.withColumn("code", norm_code("metadata.sensor_code"))
     return (coded.join(sensor_of_code(sensors), "code", "left").drop("code")
-            .withColumn("reading_value", F.round(exact, 4).try_cast(schemas.MEASURE)))
+            .withColumn("reading_value", rounded_decimal(F.col("value"), 4).try_cast(schemas.MEASURE)))
 
 
 class EventArchive:

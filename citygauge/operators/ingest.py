@@ -169,9 +169,9 @@ def conform_readings(decoded: DataFrame, sensors: DataFrame) -> DataFrame:
         F.lit(False).alias("is_anomaly"))
 
 
-def anomaly_alert_type(alert_types: DataFrame) -> DataFrame:
-    """The lowest alert_type_id named ANOMALY_DETECTED (ignoring case and trailing spaces); no row if none."""
-    return (alert_types.where(norm_code("type_name") == ANOMALY_ALERT_TYPE)
+def alert_type_named(alert_types: DataFrame, name: str) -> DataFrame:
+    """The lowest alert_type_id called ``name`` (ignoring case and trailing spaces); no row if none."""
+    return (alert_types.where(norm_code("type_name") == name)
             .agg(F.min("alert_type_id").alias("alert_type_id"))
             .where(F.col("alert_type_id").isNotNull()))
 
@@ -184,7 +184,7 @@ def raise_alerts(flagged: DataFrame, alert_types: DataFrame, threshold=None) ->
     given one, else mean + 3 * std (also for low outliers).
     """
     # The alert type is a single-row aggregate, joined on a constant key.
-    kind = F.broadcast(anomaly_alert_type(alert_types).withColumn("__k", F.lit(1)))
+    kind = F.broadcast(alert_type_named(alert_types, ANOMALY_ALERT_TYPE).withColumn("__k", F.lit(1)))
     hits = flagged.where(F.col("is_anomaly")).withColumn("__k", F.lit(1)).join(kind, "__k")
     limit = (F.lit(threshold).cast(MEASURE) if threshold is not None
              else capped_measure(F.col("baseline_mean") + F.lit(3) * F.col("baseline_std")))
@@ -226,7 +226,7 @@ def score_and_alert(new: DataFrame, stored: DataFrame | None, alert_types: DataF
     if stage is not None:
         scored = stage(scored, "scored")
     alerts = raise_alerts(scored.where(~F.col("__stored")), alert_types, threshold)
-    has_type = anomaly_alert_type(alert_types).select(F.lit(True).alias("__typed"), F.lit(1).alias("__k"))
+    has_type = alert_type_named(alert_types, ANOMALY_ALERT_TYPE).select(F.lit(True).alias("__typed"), F.lit(1).alias("__k"))
     with_flag = (scored.withColumn("__k", F.lit(1)).join(F.broadcast(has_type), "__k", "left")
                  .withColumn("alert_raised", F.col("is_anomaly") & F.coalesce(F.col("__typed"), F.lit(False)))
                  .drop("__k", "__typed", "__stored"))

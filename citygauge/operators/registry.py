@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citygauge.functions.expr import EARTH_RADIUS_M, haversine_m, norm_code
+from citygauge.functions.expr import norm_code
+from citygauge.operators.proximity import near_pairs
 from citygauge.sources.tables import registry_columns
 
 
@@ -49,26 +48,9 @@ def reconcile_registry(sensors: DataFrame, types: DataFrame, cities: DataFrame,
 
 
 def neighbouring_sensors(registry: DataFrame, max_meters: float = 1000.0) -> DataFrame:
-    """Pairs of active registered sensors at most ``max_meters`` apart, with their distance.
-
-    Places are put into cubes of space whose side is the longest straight line
-    between neighbours. Neighbours therefore lie in the same or in adjoining cubes,
-    also across the poles and the 180th meridian, and only those are compared.
-    """
-    degrees = F.col("lng").between(-180, 180) & F.col("lat").between(-90, 90)
+    """Pairs of active registered sensors at most ``max_meters`` apart, with their distance."""
     places = (registry_columns(registry.where(F.col("is_active") & F.col("sensor_code").isNotNull()))
-              .where(degrees).select("sensor_code", "lng", "lat").distinct())
-    # A little wider, so that rounding loses no pair at the limit.
-    side = 2 * EARTH_RADIUS_M * math.sin(min(max_meters / EARTH_RADIUS_M, math.pi) / 2) * (1 + 1e-9) + 0.01
-    lng, lat = F.radians("lng"), F.radians("lat")
-    axes = {"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)}
-    cubes = places.select("*", *[F.floor(axis * (EARTH_RADIUS_M / side)).alias(name) for name, axis in axes.items()])
-    around = cubes.select(F.col("sensor_code").alias("sensor_b"), F.col("lng").alias("lng_b"), F.col("lat").alias("lat_b"),
-                          "x", "y", "z")
-    for axis in axes:
-        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
-    near = (cubes.withColumnRenamed("sensor_code", "sensor_a").join(around, list(axes))
-            .where(F.col("sensor_a") < F.col("sensor_b"))
-            .withColumn("meters", haversine_m(F.col("lng"), F.col("lat"), F.col("lng_b"), F.col("lat_b")))
-            .where(F.col("meters") <= max_meters))
-    return near.groupBy("sensor_a", "sensor_b").agg((F.min("meters") / 1000).alias("distance_km"))
+              .select("sensor_code", "lng", "lat").distinct())
+    near = near_pairs(places, "sensor_code", max_meters)
+    return (near.groupBy(F.col("sensor_code_a").alias("sensor_a"), F.col("sensor_code_b").alias("sensor_b"))
+            .agg((F.min("meters") / 1000).alias("distance_km")))

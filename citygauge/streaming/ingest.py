@@ -162,7 +162,7 @@ class QueueIngest:
             "reading_at", "reading_value", "raw_payload")
         scored = wh.materialize(score_in_order(new, self.history(first)), f"scored-{batch_id}")
         alerts = ing.raise_alerts(scored, self.alert_types, self.threshold)
-        typed = ing.anomaly_alert_type(self.alert_types).count() > 0
+        typed = ing.alert_type_named(self.alert_types, ing.ANOMALY_ALERT_TYPE).count() > 0
         outcome = (F.when(F.col("reject_reason") == ing.REASON_MALFORMED, "dead_letter")
                    .when(F.col("reject_reason").isNotNull() | F.col("reading_id").isNull(), "rejected")
                    .otherwise("accepted"))

@@ -49,6 +49,7 @@ JOBS = {
     "active_sensors": documents.active_sensors,
     "expire_events": documents.expire_events,
     "search_sensors": documents.search_sensors,
+    "daily_measures": documents.daily_measures,
     "refresh_hourly_snapshot": rollups.refresh_hourly_snapshot,
     "refresh_daily_summary": rollups.refresh_daily_summary,
     "daily_summary_history": rollups.daily_summary_history,
@@ -62,6 +63,7 @@ JOBS = {
     "bulk_ingest_rollup": ingest.bulk_ingest_rollup,
     "bulk_ingest_arrival_stamped": ingest.bulk_ingest_arrival_stamped,
     "raise_alerts": ingest.raise_alerts,
+    "raise_threshold_alerts": ingest.raise_threshold_alerts,
     "touch_sensors": ingest.touch_sensors,
     "city_documents": reports.city_documents,
     "event_facets": documents.event_facets,
@@ -73,6 +75,7 @@ JOBS = {
     "resolve_alert_requests": ingest.resolve_alert_requests,
     "resolve_alerts": ingest.resolve_alerts,
     "check_constraints": quality.check_constraints,
+    "sensor_drift": quality.sensor_drift,
     "duplicate_readings": quality.duplicate_readings,
     "sensor_uptime": rollups.sensor_uptime,
 }
