@@ -23,6 +23,8 @@ from .support import leave_out, stage, with_row_key
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Windows in one broadcast; each takes a few hundred bytes.
 BLOCK_WINDOWS = 100_000
+# Words of a document that are compared together; each of their places carries them along.
+STRETCH_WORDS = 256
 
 
 def words(text: Column) -> Column:
@@ -67,6 +69,24 @@ def _rarest(split: DataFrame, windows: DataFrame, width: int, blocks: int) -> Da
     return ranked.select("item_id", "window", "best.shingle", "best.offset")
 
 
+def _stretches(split: DataFrame, margin: int) -> DataFrame:
+    """(row, doc_id, n_words, base, skipped, near): each document in stretches that begin at word ``base``.
+
+    ``near`` holds a stretch's words and up to ``margin`` more on each side,
+    ``skipped`` being the number of words before it. A text of twice the length
+    thus gives twice the work. A document without words is one empty stretch.
+    """
+    size = F.size("words")
+    bases = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(STRETCH_WORDS))
+
+    def cut(base: Column) -> Column:
+        skipped = F.greatest(base - margin, F.lit(0))
+        return F.struct(base.alias("base"), skipped.alias("skipped"),
+                        F.slice("words", skipped + 1, base + STRETCH_WORDS + margin - skipped).alias("near"))
+
+    return split.select("row", "doc_id", size.alias("n_words"), F.inline(F.transform(bases, cut)))
+
+
 def occurrences(docs: DataFrame, items: DataFrame, window_words: int = 10, shingle_words: int = 2, text: str = "text",
                 doc_id: str = "doc_id", item_text: str = "text", item_id: str = "item_id") -> DataFrame:
     """(row, doc_id, start, length, item_id): every place where a window of an item occurs in a document.
@@ -79,26 +99,30 @@ def occurrences(docs: DataFrame, items: DataFrame, window_words: int = 10, shing
     split = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                         words(F.col(text)).alias("words"))
     sizes = {r["width"]: r["count"] for r in windows.groupBy("width").count().collect()}
+    stretches = _stretches(split, window_words)
     found = None
     for width in sorted({*sizes, shingle_words}):
         blocks = sizes.get(width, 0) // BLOCK_WINDOWS + 1
         prefixes = stage(_rarest(split, windows.where(F.col("width") == width), width, blocks), "benchmark-prefixes")
         for block in range(blocks):
             part = prefixes.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
-            shingles = _shingles(F.col("words"), width)
+            shingles = F.slice(_shingles(F.col("near"), width), F.col("base") - F.col("skipped") + 1, STRETCH_WORDS)
             if found is None:
                 # The mark at the end of each document; it matches the one entry without an offset.
                 mark = part.sparkSession.range(1).select(
                     F.lit(None).cast("string").alias("item_id"), F.array().cast("array<string>").alias("window"),
                     F.lit(None).cast("long").alias("shingle"), F.lit(None).cast("int").alias("offset"))
-                part, shingles = part.unionByName(mark), F.concat(shingles, F.array(F.lit(None).cast("long")))
-            placed = split.select("row", "doc_id", "words", F.posexplode(shingles).alias("at", "found"))
-            start, length = F.col("at") - F.col("offset"), F.size("window")
-            inside = (start >= 0) & (start + length <= F.size("words"))
-            same = F.slice("words", F.greatest(start + 1, F.lit(1)), length) == F.col("window")
+                ends = F.col("base") + STRETCH_WORDS >= F.col("n_words")
+                part, shingles = part.unionByName(mark), F.concat(shingles, F.array_repeat(
+                    F.lit(None).cast("long"), F.when(ends, 1).otherwise(0)))
+            placed = stretches.select("row", "doc_id", "n_words", "base", "skipped", "near",
+                                      F.posexplode(shingles).alias("at", "found"))
+            start, length = F.col("base") + F.col("at") - F.col("offset"), F.size("window")
+            inside = (start >= 0) & (start + length <= F.col("n_words"))
+            same = F.slice("near", F.greatest(start - F.col("skipped") + 1, F.lit(1)), length) == F.col("window")
             hits = placed.join(F.broadcast(part), F.col("found").eqNullSafe(F.col("shingle"))
                                & (F.col("offset").isNull() | (inside & same)))
-            hits = hits.select("row", "doc_id", F.when(F.col("offset").isNull(), F.size("words")).otherwise(start)
+            hits = hits.select("row", "doc_id", F.when(F.col("offset").isNull(), F.col("n_words")).otherwise(start)
                                .alias("start"), length.alias("length"), "item_id")
             found = hits if found is None else found.union(hits)
     return found
