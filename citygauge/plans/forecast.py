@@ -63,7 +63,7 @@ def forecast_hourly(readings: DataFrame, sensors: DataFrame, as_of, hours: int =
         within = _ratio(scatter, count - cells)
         by_chance = (cells - parents) * within
         between = _ratio(apart - by_chance, count - overlap)
-        return F.when((count >= 2 * cells) & (apart > CLEAR * by_chance), between).otherwise(0.0), within
+        return F.when((count >= 4 * cells) & (apart > CLEAR * by_chance), between).otherwise(0.0), within
 
     week_between, week_within = components(F.col("week_scatter"), F.col("week_apart"), F.col("week_cells"),
                                            F.col("day_cells"), total(n * n / day_n))
