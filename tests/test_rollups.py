@@ -69,3 +69,10 @@ def test_uptime(spark):
     sensors, rows = sample(spark)
     out = rollups.sensor_uptime(sensors, rows, ts("2024-04-30 10:00:00"), ts("2024-04-30 10:45:00")).collect()
     assert [(r.sensor_id, r.expected_slots, r.observed_slots, r.uptime_pct) for r in out] == [(1, 3, 1, dec("33.33"))]
+
+
+def test_uptime_keeps_the_slots_out_of_the_driver(spark):
+    sensors, rows = frame(spark, "sensor", [sensor(1, "A")]), frame(spark, "sensor_reading", [])
+    out = rollups.sensor_uptime(sensors, rows, ts("2024-04-30 10:00:00"), ts("2024-04-30 10:45:00"))
+    outer = [x for x in out._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in x]
+    assert outer and all("SortMergeJoin" in x for x in outer)
