@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citygauge.operators import ingest as ing
 from citygauge.operators.baseline import (PART_TYPES, UNIT, anomaly_flag, baseline_sums, day_spans,
                                           with_baseline_figures, within_days)
-from citygauge.session import ship_package
+from citygauge.session import ship_package, task_count
 from citygauge.sources.sinks import append_new, same_partitions, table_exists
 from citygauge.sources.warehouse import Warehouse
 
@@ -155,7 +155,9 @@ class QueueIngest:
         first = batch.agg(F.min("message_id")).first()[0]
         if first is None:
             return
-        decoded = ing.decode(batch).where(~F.col("dropped"))
+        # A batch may arrive in a single partition, and decoding is what takes the time: it is spread out, and done once.
+        spread = batch.repartition(task_count(wh.spark), "message_id")
+        decoded = wh.materialize(ing.decode(spread).where(~F.col("dropped")), f"decoded-{batch_id}")
         resolved = ing.resolve_codes(decoded.where(F.col("reject_reason").isNull()), self.sensors)
         new = resolved.where(F.col("sensor_id").isNotNull()).select(
             "message_id", ing.message_reading_id(F.col("message_id")).alias("reading_id"), "sensor_id",

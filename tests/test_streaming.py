@@ -204,3 +204,11 @@ def test_queue_records_are_ingested_once(spark, data_dir, scratch):
     # A batch that runs again after a failure ingests its records, not copies of them.
     job.process(records.where("offset > 200"), 2)
     assert record_outcomes(wh).count() == len(expected) and wh.readings().count() == plain.readings().count()
+
+
+def test_a_batch_in_one_partition_is_decoded_by_many_tasks(spark, data_dir, scratch):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    QueueIngest(wh, t.sensor, None, t.alert_type).process(t.reading_message.where("message_id <= 200").coalesce(1), 0)
+    (decoded,) = [d for d in os.listdir(wh.path("_stage")) if d.startswith("decoded-0-")]
+    assert len([f for f in os.listdir(f"{wh.path('_stage')}/{decoded}") if f.endswith(".parquet")]) > 1
