@@ -9,39 +9,40 @@ at the first uncommitted batch.
 
 Messages arrive in message_id order. A reading's baseline holds the readings
 stored before the run, the readings of earlier batches, and the readings of
-its own batch with a lower message_id. The last part is a two-dimensional
-condition (lower id, time in range), computed per sensor with a Fenwick tree
-over the batch's times; its size is bounded by the micro-batch size.
+its own batch with a lower message_id. Spark sorts the readings by sensor and time,
+and one pass over them totals the stored ones of the last 24 hours. The last part is
+a two-dimensional condition (lower id, time in range), computed per sensor with a
+Fenwick tree over the batch's times; its size is bounded by the micro-batch size.
 """
 
 from __future__ import annotations
 
 import bisect
+from collections import deque
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from citygauge.operators import ingest as ing
-from citygauge.operators.baseline import (PART_TYPES, UNIT, anomaly_flag, baseline_sums, day_spans,
-                                          with_baseline_figures, within_days)
+from citygauge.operators.baseline import (PART_TYPES, UNIT, anomaly_flag, day_spans, with_baseline_figures,
+                                          within_days)
 from citygauge.session import ship_package, task_count
 from citygauge.sources.sinks import append_new, same_partitions, table_exists
 from citygauge.sources.warehouse import Warehouse
 
 MICROS_PER_DAY = 86_400_000_000
 SCALE = 10_000
+ROWS_PER_FRAME = 10_000
 
-WITHIN_SCHEMA = T.StructType([
-    T.StructField("message_id", T.LongType()),
-    T.StructField("w_n", T.LongType()),
-    T.StructField("w_s", T.DecimalType(30, 4)),
-    T.StructField("w_q1", T.DecimalType(38, 0)),
-    T.StructField("w_q0", T.DecimalType(38, 0)),
-])
+SUMS_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
+                            *[T.StructField(f"baseline_{c}", kind) for c, kind in PART_TYPES.items()]])
 
 
 # Records of a partitioned queue take this bit in their message id, then offset and partition.
@@ -74,48 +75,76 @@ class _Fenwick:
         return n, s, q
 
 
-def within_batch_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one sensor's batch rows: totals over rows with a lower message_id and time in [t - 24 h, t)."""
-    pdf = pdf.sort_values("message_id", kind="stable")
-    times = sorted(set(pdf["t_us"].tolist()))
+def _stored_sums(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """For one sensor's rows in time order: each new row with the totals of the stored ones in [t - 24 h, t)."""
+    window = deque()
+    n = s = q = 0
+    for t, together in groupby(rows, itemgetter(1)):
+        while window and window[0][0] < t - MICROS_PER_DAY:
+            v = window.popleft()[1]
+            n, s, q = n - 1, s - v, q - v * v
+        stored = []
+        for _, _, v, message_id in together:
+            if message_id is None:
+                stored.append(v)
+            else:
+                yield message_id, t, v, n, s, q
+        for v in stored:
+            window.append((t, v))
+            n, s, q = n + 1, s + v, q + v * v
+
+
+def _sensor_sums(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """The baseline totals of one sensor's new rows: stored rows, and new ones with a lower message_id."""
+    new = sorted(_stored_sums(rows), key=itemgetter(0))
+    times = sorted({row[1] for row in new})
     tree = _Fenwick(len(times))
-    ns, ss, qs = [], [], []
-    for t, v in zip(pdf["t_us"].tolist(), pdf["v_scaled"].tolist()):
-        lo = bisect.bisect_left(times, t - MICROS_PER_DAY)
-        hi = bisect.bisect_left(times, t)
-        n_hi, s_hi, q_hi = tree.prefix(hi)
-        n_lo, s_lo, q_lo = tree.prefix(lo)
-        ns.append(n_hi - n_lo)
-        ss.append(Decimal(s_hi - s_lo).scaleb(-4))
-        qs.append([Decimal(part) for part in divmod(q_hi - q_lo, UNIT)])
-        tree.add(bisect.bisect_left(times, t), v)
-    return pd.DataFrame({"message_id": pdf["message_id"].tolist(), "w_n": ns, "w_s": ss,
-                         "w_q1": [q[0] for q in qs], "w_q0": [q[1] for q in qs]})
+    for message_id, t, v, n, s, q in new:
+        at = bisect.bisect_left(times, t)
+        n_hi, s_hi, q_hi = tree.prefix(at)
+        n_lo, s_lo, q_lo = tree.prefix(bisect.bisect_left(times, t - MICROS_PER_DAY))
+        q1, q0 = divmod(q + q_hi - q_lo, UNIT)
+        yield message_id, n + n_hi - n_lo, Decimal(s + s_hi - s_lo).scaleb(-4), Decimal(q1), Decimal(q0)
+        tree.add(at, v)
+
+
+def sums_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Baseline totals of the new rows among rows sorted by sensor and time.
+
+    Of a sensor, its new rows and a day of its stored ones are held at a time.
+    """
+    def unpack(pdf: pd.DataFrame) -> Iterator[tuple]:
+        ids = [m if new else None for m, new in zip(pdf["message_id"].tolist(), pdf["is_new"].tolist(), strict=True)]
+        return zip(pdf["sensor_id"].tolist(), pdf["t_us"].tolist(), pdf["v_scaled"].tolist(), ids, strict=True)
+
+    sensors = groupby(chain.from_iterable(map(unpack, batches)), itemgetter(0))
+    for part in batched(chain.from_iterable(_sensor_sums(rows) for _, rows in sensors), ROWS_PER_FRAME):
+        yield pd.DataFrame(part, columns=SUMS_SCHEMA.fieldNames())
 
 
 def score_in_order(new: DataFrame, history: DataFrame | None) -> DataFrame:
     """Score new readings against ``history`` plus new readings with a lower message_id."""
-    ship_package(new.sparkSession)
-    carry = ["message_id", "reading_id", "raw_payload"]
-    rows = new.select(*carry, "sensor_id", "reading_at", "reading_value", F.lit(True).alias("__new"))
+    spark = new.sparkSession
+    ship_package(spark)
+
+    def figures(rows: DataFrame, message_id: Column, is_new: bool) -> DataFrame:
+        return rows.where(F.col("reading_at").isNotNull()).select(
+            "sensor_id", F.unix_micros("reading_at").alias("t_us"),
+            F.coalesce((F.col("reading_value") * SCALE).cast("bigint"), F.lit(0)).alias("v_scaled"),
+            message_id.alias("message_id"), F.lit(is_new).alias("is_new"))
+
+    rows = figures(new, F.col("message_id"), True)
     if history is not None:
         # Only the days and sensors that baselines of this batch reach.
         history = (within_days(history, day_spans(new, before=1))
                    .join(new.select("sensor_id").distinct(), "sensor_id", "left_semi"))
-        rows = rows.unionByName(history.select(
-            *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in carry],
-            "sensor_id", "reading_at", "reading_value", F.lit(False).alias("__new")))
-    stored_part = baseline_sums(rows, carry, target=F.col("__new"), history=~F.col("__new"))
-    batch_part = (new.select("message_id", "sensor_id", F.unix_micros("reading_at").alias("t_us"),
-                             (F.col("reading_value") * SCALE).cast("bigint").alias("v_scaled"))
-                  .groupBy("sensor_id").applyInPandas(within_batch_sums, WITHIN_SCHEMA))
-    combined = stored_part.join(batch_part, "message_id").select(
-        *carry, "sensor_id", "reading_at", "reading_value",
-        *[(F.col(f"baseline_{c}") + F.col(f"w_{c}")).cast(kind).alias(f"baseline_{c}")
-          for c, kind in PART_TYPES.items()])
-    figures = with_baseline_figures(combined)
-    return figures.withColumn("is_anomaly", anomaly_flag(F.col("reading_value"), F.col("baseline_mean"),
-                                                         F.col("baseline_std")))
+        rows = rows.unionByName(figures(history, F.lit(0).cast("bigint"), False))
+    sums = (rows.repartition(task_count(spark), "sensor_id").sortWithinPartitions("sensor_id", "t_us")
+            .mapInPandas(sums_in_order, SUMS_SCHEMA))
+    scored = with_baseline_figures(new.select("message_id", "reading_id", "raw_payload", "sensor_id", "reading_at",
+                                              "reading_value").join(sums, "message_id"))
+    return scored.withColumn("is_anomaly", anomaly_flag(F.col("reading_value"), F.col("baseline_mean"),
+                                                        F.col("baseline_std")))
 
 
 class QueueIngest:
