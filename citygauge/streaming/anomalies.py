@@ -1,12 +1,15 @@
 """Streaming anomaly scoring with per-sensor state.
 
 Readings arrive in reading_id order and each is scored against those of its
-sensor that came before it. The state is keyed by sensor and hour: totals of
-every hour, and apart from them the hour's readings. A reading's 24-hour
-baseline is the totals of the 23 whole hours in it, plus whole minutes and single
-readings of the two hours that it cuts. So a batch loads the readings of few hours
-and writes back only the hours it changed, and scoring a reading costs the same
-however many readings its baseline holds.
+sensor that came before it. A reading's 24-hour baseline is the totals of the 23
+whole hours in it, plus whole minutes and single readings of the two hours that it
+cuts, so scoring a reading costs the same however many readings its baseline holds.
+
+Each access to state takes longer than scoring a reading. Readings of hours with few
+of them are therefore one value per sensor, read and written once in a batch. Busy
+hours have entries of their own, keyed by sensor and hour: their totals, and apart
+from them their readings. Of these a batch loads few and writes back only those it
+changed.
 
 A reading is scored only if it is at most 24 h older than the newest time seen
 for its sensor, so hours that lie over 48 h back are dropped. Values are whole
@@ -37,6 +40,9 @@ OUTPUT_SCHEMA = "reading_id long, sensor_id long, reading_at timestamp, is_anoma
 # Sums and sums of squares are whole numbers of any size, so they are kept as text.
 TOTAL_SCHEMA = "n long, s string, q string"
 READINGS_SCHEMA = "times array<long>, values array<long>"
+RECENT_SCHEMA = f"newest long, {READINGS_SCHEMA}, busy array<long>"
+# An hour with more readings is busy.
+FEW = 60
 
 
 class Total:
@@ -74,16 +80,20 @@ class SensorScorer(StatefulProcessor):
     """Scores the readings of one sensor at a time, in reading_id order."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.newest = handle.getValueState("newest", "at long")
+        self.recent = handle.getValueState("recent", RECENT_SCHEMA)
         self.stored_totals = handle.getMapState("totals", "hour long", TOTAL_SCHEMA)
         self.stored_readings = handle.getMapState("readings", "hour long", READINGS_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        self.hours = {hour: Total(n, int(s), int(q)) for (hour,), (n, s, q) in self.stored_totals.iterator()}
+        newest, times, values, busy = self.recent.get() or (None, (), (), ())
+        self.busy = set(busy)
+        self.hours = {hour: Total(n, int(s), int(q))
+                      for (hour,), (n, s, q) in (self.stored_totals.iterator() if self.busy else ())}
         self.opened: dict[int, tuple[list[int], list[int]]] = {}
         self.minutes: dict[int, tuple[Total, list[tuple[int, int]]]] = {}
+        for at, value in zip(times, values, strict=True):
+            self.add(at, value)
         changed = set()
-        newest = self.newest.get()[0] if self.newest.exists() else None
         arrived = pd.concat(list(rows), ignore_index=True).sort_values("reading_id", kind="stable")
         flags = []
         for at, value in zip(arrived["at"].tolist(), arrived["scaled"].tolist(), strict=True):
@@ -92,8 +102,7 @@ class SensorScorer(StatefulProcessor):
             newest = at if newest is None else max(newest, at)
             if at >= newest - 2 * HOURS * MICROS_PER_HOUR:
                 changed.add(self.add(at, value))
-        self.newest.update((newest,))
-        self.store(changed, (newest - 2 * HOURS * MICROS_PER_HOUR) // MICROS_PER_HOUR)
+        self.store(changed, newest)
         yield pd.DataFrame({"reading_id": arrived["reading_id"], "sensor_id": arrived["sensor_id"],
                             "reading_at": arrived["reading_at"], "is_anomaly": flags})
 
@@ -102,7 +111,7 @@ class SensorScorer(StatefulProcessor):
         if hour in self.opened:
             return
         self.opened[hour] = ([], [])
-        if hour in self.hours:
+        if hour in self.busy:
             for at, value in zip(*self.stored_readings.getValue((hour,)), strict=True):
                 self.keep(hour, at, value)
 
@@ -130,25 +139,34 @@ class SensorScorer(StatefulProcessor):
         self.open(hour)
         self.open(hour - HOURS)
         day_ago = minute - HOURS * MINUTES_PER_HOUR
-        for whole in (*range(hour * MINUTES_PER_HOUR, minute),
-                      *range(day_ago + 1, (hour - HOURS + 1) * MINUTES_PER_HOUR)):
-            found.merge(self.minutes[whole][0] if whole in self.minutes else None)
+        for cut, whole_minutes in ((hour, range(hour * MINUTES_PER_HOUR, minute)),
+                                   (hour - HOURS, range(day_ago + 1, (hour - HOURS + 1) * MINUTES_PER_HOUR))):
+            for whole in whole_minutes if cut in self.hours else ():
+                found.merge(self.minutes[whole][0] if whole in self.minutes else None)
         for part in (minute, day_ago):
             for when, value in self.minutes.get(part, (None, ()))[1]:
                 if at - HOURS * MICROS_PER_HOUR <= when < at:
                     found.add(value)
         return found
 
-    def store(self, changed: set[int], oldest: int) -> None:
-        """Write the changed hours back and forget those before ``oldest``."""
+    def store(self, changed: set[int], newest: int) -> None:
+        """Write back what has changed and forget the hours over 48 h before ``newest``."""
+        oldest = (newest - 2 * HOURS * MICROS_PER_HOUR) // MICROS_PER_HOUR
+        times, values, busy = [], [], []
         for hour, total in self.hours.items():
             if hour < oldest:
-                if self.stored_totals.containsKey((hour,)):
+                if hour in self.busy:
                     self.stored_totals.removeKey((hour,))
                     self.stored_readings.removeKey((hour,))
-            elif hour in changed:
-                self.stored_totals.updateValue((hour,), (total.n, str(total.s), str(total.q)))
-                self.stored_readings.updateValue((hour,), self.opened[hour])
+            elif hour in self.busy or total.n > FEW:
+                busy.append(hour)
+                if hour in changed:
+                    self.stored_totals.updateValue((hour,), (total.n, str(total.s), str(total.q)))
+                    self.stored_readings.updateValue((hour,), self.opened[hour])
+            else:
+                times += self.opened[hour][0]
+                values += self.opened[hour][1]
+        self.recent.update((newest, times, values, busy))
 
     def close(self) -> None:
         pass

@@ -11,7 +11,7 @@ from citygauge.operators.baseline import flag_anomalies
 from citygauge.operators.rollups import hourly_rollup
 from citygauge.sources.tables import Tables
 from citygauge.sources.warehouse import Warehouse
-from citygauge.streaming.anomalies import start_flagging
+from citygauge.streaming.anomalies import SensorScorer, Total, is_anomalous, start_flagging
 from citygauge.streaming.bronze import land_raw_messages
 from citygauge.streaming.ingest import QueueIngest, RecordIngest, record_outcomes, start_queue_ingest
 from citygauge.streaming.snapshots import HourlySnapshotStream, start_snapshot_stream
@@ -206,6 +206,71 @@ def test_queue_records_are_ingested_once(spark, data_dir, scratch):
     assert record_outcomes(wh).count() == len(expected) and wh.readings().count() == plain.readings().count()
 
 
+class CountedState(dict):
+    """A state of one sensor in memory that counts accesses."""
+
+    uses = 0
+
+    def _used(self, result):
+        self.uses += 1
+        return result
+
+    def get(self):
+        return self._used(dict.get(self, None))
+
+    def update(self, value):
+        self._used(self.__setitem__(None, value))
+
+    def iterator(self):
+        return self._used(iter(list(self.items())))
+
+    def getValue(self, key):
+        return self._used(self[key])
+
+    def updateValue(self, key, value):
+        self._used(self.__setitem__(key, value))
+
+    def removeKey(self, key):
+        self._used(self.pop(key))
+
+
+def test_scoring_reads_and_writes_little_state():
+    """Two accesses a batch for a sensor with few readings; busy hours have entries until they are too old."""
+    import pandas as pd
+
+    class Handle:
+        def getValueState(self, name, schema):
+            return CountedState()
+
+        def getMapState(self, name, key, schema):
+            return CountedState()
+
+    minute = 60_000_000
+    for step, per_batch in ((37 * minute, 2), (minute // 3, None)):
+        scorer = SensorScorer()
+        scorer.init(Handle())
+        rows = [(i, 1, (i * i) % 17 * 10_000 + (900_000 if i % 50 == 49 else 0), i * step) for i in range(10_000)]
+        rows = rows[:400] if per_batch else rows
+        flags, maps = {}, (scorer.stored_totals, scorer.stored_readings)
+        for first in range(0, len(rows), len(rows) // 4):
+            part = pd.DataFrame(rows[first:first + len(rows) // 4], columns=["reading_id", "sensor_id", "scaled", "at"])
+            for out in scorer.handleInputRows((1,), iter([part.assign(reading_at=part["at"])]), None):
+                flags |= dict(zip(out["reading_id"].tolist(), out["is_anomaly"].tolist(), strict=True))
+        assert any(flags.values())
+        if per_batch:
+            from decimal import Decimal
+            assert flags == stream_rule([(i, s, Decimal(v).scaleb(-4), t) for i, s, v, t in rows])
+            assert scorer.recent.uses == 4 * per_batch and sum(m.uses for m in maps) == 0
+        else:
+            assert all(0 < len(m) <= 49 for m in maps)
+            sums = [(0, 0)]
+            for _, _, v, _ in rows:
+                sums.append((sums[-1][0] + v, sums[-1][1] + v * v))
+            for i, _, v, _ in rows:
+                (s, q), (s0, q0) = sums[i], sums[max(0, i - 24 * 60 * 3)]
+                assert flags[i] == is_anomalous(v, Total(min(i, 24 * 60 * 3), s - s0, q - q0))
+
+
 def test_a_batch_in_one_partition_is_decoded_by_many_tasks(spark, data_dir, scratch):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
