@@ -13,20 +13,24 @@ Only such days are read, and only hours that differ are written.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citygauge.functions.expr import as_timestamp
 from citygauge.operators.baseline import day_spans, within_days
-from citygauge.operators.rollups import figures, hourly_from_partials
+from citygauge.operators.rollups import figures, hourly_from_complete
 from citygauge.sources.warehouse import Warehouse
 
 KEYS = ["city_id", "sensor_type_id", "snapshot_hour"]
+# ``repair`` takes more tasks for more readings, so what one task holds does not grow with the table.
+READINGS_PER_TASK = 500_000
 
 
 def _by_hour(readings: DataFrame, hour: Column) -> DataFrame:
-    """Figures per city, type and ``hour`` that merge."""
+    """One row of figures per city, type and ``hour``."""
     aggregates = figures({"flagged": "is_anomaly"}).items()
     return (readings.groupBy("city_id", "sensor_type_id", hour)
             .agg(*[figure.alias(name) for name, (figure, _) in aggregates]))
@@ -55,9 +59,9 @@ class HourlySnapshotStream:
         return (_by_hour(timely.withWatermark("reading_at", self.delay), F.window("reading_at", "1 hour").alias("hour"))
                 .withColumn("snapshot_hour", F.col("hour.start")).drop("hour"))
 
-    def upsert(self, partials: DataFrame) -> None:
+    def upsert(self, complete: DataFrame) -> None:
         """Write the snapshots of complete hours, stamped with the end of their hour."""
-        rows = self.wh.materialize(hourly_from_partials(partials), "closed-hours")
+        rows = self.wh.materialize(hourly_from_complete(complete), "closed-hours")
         if not rows.isEmpty():
             self.wh.upsert_snapshots(rows, F.col("snapshot_hour") + F.expr("INTERVAL 1 HOUR"))
 
@@ -71,11 +75,15 @@ class HourlySnapshotStream:
         spans = day_spans(behind, "reading_date")
         if not spans:
             return
-        complete = _by_hour(within_days(landed, spans), F.date_trunc("hour", "reading_at").alias("snapshot_hour"))
+        due = within_days(landed, spans)
+        tasks = max(self.wh.spark.sparkContext.defaultParallelism, math.ceil(due.count() / READINGS_PER_TASK))
+        dealt = due.withColumn("snapshot_hour", F.date_trunc("hour", "reading_at")).repartition(tasks, *KEYS)
+        complete = _by_hour(dealt, F.col("snapshot_hour"))
         if closed_by is not None:
             complete = complete.where(F.col("snapshot_hour") + F.expr("INTERVAL 1 HOUR") <= as_timestamp(closed_by))
-        written = self.wh.snapshots().select(*KEYS, F.col("reading_count").alias("n"))
-        self.upsert(complete.join(written, [*KEYS, "n"], "left_anti"))
+        # Joined by the keys alone, the hours stay in the tasks that gathered them.
+        written = self.wh.snapshots().select(*KEYS, F.col("reading_count").alias("written"))
+        self.upsert(complete.join(written, KEYS, "left").where(~F.col("n").eqNullSafe(F.col("written"))))
 
 
 def start_snapshot_stream(readings: DataFrame, job: HourlySnapshotStream, checkpoint: str,

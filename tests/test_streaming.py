@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from citygauge.operators import ingest as ing
 from citygauge.operators.baseline import flag_anomalies
-from citygauge.operators.rollups import hourly_rollup
+from citygauge.operators.rollups import SNAPSHOT_COLUMNS, hourly_rollup
 from citygauge.sources.tables import Tables
 from citygauge.sources.warehouse import Warehouse
+from citygauge.streaming import snapshots
 from citygauge.streaming.anomalies import SensorScorer, Total, is_anomalous, start_flagging
 from citygauge.streaming.bronze import land_raw_messages
 from citygauge.streaming.ingest import QueueIngest, RecordIngest, record_outcomes, start_queue_ingest
@@ -277,3 +278,18 @@ def test_a_batch_in_one_partition_is_decoded_by_many_tasks(spark, data_dir, scra
     QueueIngest(wh, t.sensor, None, t.alert_type).process(t.reading_message.where("message_id <= 200").coalesce(1), 0)
     (decoded,) = [d for d in os.listdir(wh.path("_stage")) if d.startswith("decoded-0-")]
     assert len([f for f in os.listdir(f"{wh.path('_stage')}/{decoded}") if f.endswith(".parquet")]) > 1
+
+
+def test_repair_takes_more_tasks_for_more_readings(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "READINGS_PER_TASK", 10)
+    sensors = frame(spark, "sensor", [sensor(1, "A")])
+    rows = frame(spark, "sensor_reading", [reading(i, 1, i, f"2031-01-{1 + i // 24:02d} {i % 24:02d}:{m}:00")
+                                           for i in range(240) for m in (10, 20)])
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    job = HourlySnapshotStream(wh, sensors)
+    job.known(rows).write.partitionBy("reading_date").parquet(job.landed)
+    job.repair()
+    (staged,) = [d for d in os.listdir(wh.path("_stage")) if d.startswith("closed-hours-")]
+    assert len([f for f in os.listdir(f"{wh.path('_stage')}/{staged}") if f.endswith(".parquet")]) > 30
+    assert {tuple(r) for r in wh.snapshots().select(*SNAPSHOT_COLUMNS).collect()} == {
+        tuple(r) for r in hourly_rollup(rows, sensors).collect()}
